@@ -36,11 +36,11 @@ def flag_membership(df: DataFrame, column: str, keys: DataFrame, key_column: str
     A left join against the distinct keys, so the row count never changes.
     """
     hits = (keys.where(F.col(key_column).isNotNull())
-            .select(F.col(key_column).alias("__key")).distinct()
-            .withColumn("__hit", F.lit(True)))
-    joined = df.join(hits, df[column] == hits["__key"], "left")
-    return (joined.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False)))
-            .drop("__key", "__hit"))
+            .select(F.col(key_column).alias("__fm_key")).distinct()
+            .withColumn("__fm_hit", F.lit(True)))
+    joined = df.join(hits, df[column] == hits["__fm_key"], "left")
+    return (joined.withColumn(flag, F.coalesce(F.col("__fm_hit"), F.lit(False)))
+            .drop("__fm_key", "__fm_hit"))
 
 
 def lookup(df: DataFrame, dim: DataFrame, left_key: str, right_key: str,
