@@ -38,19 +38,19 @@ def assign_identity(df: DataFrame, order_by: Sequence[str | Column], id_col: str
               .checkpoint(eager=True))
     part = F.spark_partition_id()
     positioned = frozen.select(
-        "*", part.alias("__part"),
-        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("__pos"))
-    counts = positioned.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+        "*", part.alias("__ai_part"),
+        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("__ai_pos"))
+    counts = positioned.groupBy("__ai_part").agg(F.count(F.lit(1)).alias("__ai_n"))
     # One row per partition: a single-task running sum is bounded by the
     # partition count, not by the data.
-    running = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(running), F.lit(0))
-                            .alias("__offset"))
-    numbered = positioned.join(F.broadcast(offsets), "__part")
+    running = Window.orderBy("__ai_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__ai_part", F.coalesce(F.sum("__ai_n").over(running), F.lit(0))
+                            .alias("__ai_offset"))
+    numbered = positioned.join(F.broadcast(offsets), "__ai_part")
     return (numbered
-            .withColumn(id_col, (F.lit(start) + F.lit(step) * (F.col("__offset") + F.col("__pos")))
+            .withColumn(id_col, (F.lit(start) + F.lit(step) * (F.col("__ai_offset") + F.col("__ai_pos")))
                         .cast("bigint"))
-            .drop("__part", "__pos", "__offset"))
+            .drop("__ai_part", "__ai_pos", "__ai_offset"))
 
 
 def last_issued(df: DataFrame, key: str) -> int | None:

@@ -3,12 +3,13 @@
 Jobs that must survive lost executors cut their lineage with
 ``DataFrame.checkpoint()`` or write intermediate tables; both go under the
 folder the cluster names in ``spark.checkpoint.dir``.  That folder is read
-from the session and never invented here: a deployment names it, and tests
-set one of their own.
+from the session: a deployment names it, tests set one of their own, and
+only a single-machine session falls back to a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,9 +45,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     Uses the context's checkpoint directory, else ``spark.checkpoint.dir``
-    from the session configuration (and installs it on the context).  Raises
-    when neither is set, because a machine-local default would not survive
-    the loss of an executor on a cluster.
+    from the session configuration (and installs it on the context).  When
+    neither is set, a single-machine ``local`` session gets a fresh temporary
+    folder (the machine is the whole cluster there); any other master raises,
+    because a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,9 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for "
-            "checkpoints and job state")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for "
+                "checkpoints and job state")
+        configured = tempfile.mkdtemp(prefix="lodgemart-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
