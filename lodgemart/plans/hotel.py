@@ -228,7 +228,10 @@ def payment_deficits(payments: DataFrame, bookings: DataFrame, rooms: DataFrame,
     """
     costs = booking_costs(bookings.select("id", "room_id", "entry_date", "exit_date"),
                           room_prices(rooms, structures))
-    enriched = lookup(distinct_rows(payments), costs, "booking_id", "id", ["booking_total_cost"])
+    # Payments per booking are few, so clustering on booking_id is skew-free
+    # and serves both the de-duplication and the join to costs.
+    enriched = lookup(distinct_rows(payments, "booking_id"), costs, "booking_id", "id",
+                      ["booking_total_cost"])
     return enriched.select(
         "confirmation_id", "booking_id", "client_id", "amount_paid", "date_of_payment",
         F.col("booking_total_cost").alias("booking_cost"),
@@ -254,7 +257,7 @@ FROM pay p LEFT JOIN costed c ON c.id = p.booking_id
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """``booking_id -> payments, amount_paid_total`` over distinct rows."""
-    return (distinct_rows(payments)
+    return (distinct_rows(payments, "booking_id")
             .groupBy("booking_id")
             .agg(F.count(F.lit(1)).alias("payments"),
                  money(F.coalesce(F.sum("amount_paid"), F.lit(0))).alias("amount_paid_total")))
@@ -300,7 +303,8 @@ FROM costed c LEFT JOIN tot t ON t.booking_id = c.id
 
 def payments_after_entry(payments: DataFrame, bookings: DataFrame) -> DataFrame:
     """Payments made after check-in, with the calendar days late."""
-    pay = distinct_rows(payments).select("confirmation_id", "booking_id", "date_of_payment")
+    pay = distinct_rows(payments, "booking_id").select("confirmation_id", "booking_id",
+                                                       "date_of_payment")
     b = bookings.select(F.col("id").alias("bid"), "entry_date")
     joined = pay.join(b, pay["booking_id"] == b["bid"], "inner")
     return (joined.where(F.col("date_of_payment") > F.col("entry_date"))
