@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +34,16 @@ def assign_identity(df: DataFrame, order_by: Sequence[str | Column], id_col: str
     start = seed if last is None else last + step
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frozen = (df.repartitionByRange(parts, *order)
-              .sortWithinPartitions(*order)
-              .checkpoint(eager=True))
+    # Range partitioning samples its input in one job and shuffles it in
+    # another; caching the input for that span computes it once.  A lost
+    # cache block is recomputed from the (deterministic) plan.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        frozen = (source.repartitionByRange(parts, *order)
+                  .sortWithinPartitions(*order)
+                  .checkpoint(eager=True))
+    finally:
+        source.unpersist()
     part = F.spark_partition_id()
     positioned = frozen.select(
         "*", part.alias("__ai_part"),

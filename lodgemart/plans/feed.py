@@ -46,21 +46,19 @@ OUTPUT_COLUMNS = ["feed_id", "order_id", "customer_id", "product_id", "product_q
                   "payment_means", "order_date", "delivery_date"]
 
 
-def _typed_value(v: Column, key: str, dtype: T.DataType) -> tuple[Column, Column, Column]:
-    """(present, JSON-null, value or NULL, wrong type) for one payload key."""
-    path = f"$.{key}"
-    raw = F.variant_get(v, path, "variant")
+def _typed_value(raw: Column, dtype: T.DataType) -> tuple[Column, Column, Column, Column]:
+    """(present, JSON null, value or NULL, wrong type) of one extracted key."""
     present = raw.isNotNull()
     is_null = F.coalesce(F.is_variant_null(raw), F.lit(False))
     kind = F.schema_of_variant(raw)
     if isinstance(dtype, (T.LongType, T.IntegerType)):
-        value = F.try_variant_get(v, path, dtype.simpleString())
+        value = F.try_variant_get(raw, "$", dtype.simpleString())
         ok = kind.isin(list(INTEGER_VARIANTS)) & value.isNotNull()
     elif isinstance(dtype, T.StringType):
-        value = F.try_variant_get(v, path, "string")
+        value = F.try_variant_get(raw, "$", "string")
         ok = kind == "STRING"
     else:
-        text = F.try_variant_get(v, path, "string")
+        text = F.try_variant_get(raw, "$", "string")
         value = text.try_cast("timestamp_ntz")
         ok = (kind == "STRING") & text.rlike(TIMESTAMP_TEXT) & value.isNotNull()
     wrong = present & ~is_null & ~F.coalesce(ok, F.lit(False))
@@ -69,29 +67,36 @@ def _typed_value(v: Column, key: str, dtype: T.DataType) -> tuple[Column, Column
 
 def judge_feed(feed: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct feed rows with their parsed, defaulted values and ``reasons``
-    (sorted; empty for an accepted row)."""
+    (sorted; empty for an accepted row).
+
+    The payload is parsed once per row and each key extracted once, in
+    separate projections, before the checks read them.
+    """
     rows = distinct_rows(feed.select("feed_id", "received_at", "source", "payload"))
-    v = F.try_parse_json(F.col("payload"))
+    parsed = rows.select("*", F.try_parse_json(F.col("payload")).alias("__v"))
     text = F.trim(F.col("payload"))
-    one_object = (F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-                  & text.startswith("{") & text.endswith("}"))
+    keys = [f.name for f in FEED_PAYLOAD_SCHEMA.fields]
+    extracted = parsed.select(
+        "feed_id", "received_at", "source", "payload",
+        (F.coalesce(F.schema_of_variant(F.col("__v")).startswith("OBJECT"), F.lit(False))
+         & text.startswith("{") & text.endswith("}")).alias("__object"),
+        *[F.variant_get(F.col("__v"), f"$.{k}", "variant").alias(f"__raw_{k}") for k in keys])
     cols, tags = {}, []
     for field in FEED_PAYLOAD_SCHEMA.fields:
-        present, is_null, value, wrong = _typed_value(v, field.name, field.dataType)
+        present, is_null, value, wrong = _typed_value(F.col(f"__raw_{field.name}"), field.dataType)
         if field.name == "payment_means":
             value = F.when(~present, F.lit(DEFAULT_PAYMENT_MEANS)).otherwise(value)
         elif field.name == "order_date":
             value = F.when(~present, F.col("received_at")).otherwise(value)
-        cols[field.name] = value.cast(field.dataType)
+        cols[field.name] = F.when(F.col("__object"), value).cast(field.dataType)
         tags.append(F.when(wrong, F.lit(f"type:{field.name}")))
         if field.name in REQUIRED_KEYS:
             tags.append(F.when(~present | is_null, F.lit(f"not_null:{field.name}")))
-    parsed = rows.select("feed_id", "received_at", "source", "payload",
-                         one_object.alias("__object"),
-                         *[c.alias(n) for n, c in cols.items()],
-                         F.array(*tags).alias("__tags"))
-    parsed = flag_membership(parsed, "customer_id", customers, "customer_id", "__cust_ok")
-    parsed = flag_membership(parsed, "product_id", products, "product_id", "__prod_ok")
+    typed = extracted.select("feed_id", "received_at", "source", "payload", "__object",
+                             *[c.alias(n) for n, c in cols.items()],
+                             F.array_compact(F.array(*tags)).alias("__tags"))
+    typed = flag_membership(typed, "customer_id", customers, "customer_id", "__cust_ok")
+    typed = flag_membership(typed, "product_id", products, "product_id", "__prod_ok")
     extra = [
         F.when(F.col("customer_id").isNotNull() & ~F.col("__cust_ok"), F.lit("foreign_key:customer_id")),
         F.when(F.col("product_id").isNotNull() & ~F.col("__prod_ok"), F.lit("foreign_key:product_id")),
@@ -100,10 +105,7 @@ def judge_feed(feed: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     ]
     reasons = F.when(~F.col("__object"), F.array(F.lit("malformed"))).otherwise(
         F.array_sort(F.array_compact(F.concat(F.col("__tags"), F.array(*extra)))))
-    nulls = {n: F.when(F.col("__object"), F.col(n)).cast(t.dataType)
-             for n, t in ((f.name, f) for f in FEED_PAYLOAD_SCHEMA.fields)}
-    return parsed.select("feed_id", "received_at", "source", "payload",
-                         *[c.alias(n) for n, c in nulls.items()], reasons.alias("reasons"))
+    return typed.select("feed_id", "received_at", "source", "payload", *keys, reasons.alias("reasons"))
 
 
 def number_accepted(judged: DataFrame, last_order_id: int) -> DataFrame:
