@@ -223,7 +223,9 @@ def run_ingest_order_feed(feed: DataFrame, orders: DataFrame, customers: DataFra
     already appended), ``orders`` (appended orders, one folder per batch),
     ``quarantine`` and ``identity`` (the last issued order id, kept apart
     from the data).  Feed ids already loaded are skipped, so a rerun
-    appends nothing twice; a failed batch rerun overwrites its own folders.
+    appends nothing twice.  A failed batch is rerun under the same
+    ``batch_id`` before any later batch runs; the rerun ignores its own
+    earlier output and overwrites its own folders, so it issues the same ids.
     """
     spark = feed.sparkSession
     state = state_dir.rstrip("/")
