@@ -12,7 +12,7 @@ results in DuckDB SQL over tables of the same names, for tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgemart import DEFAULT_AS_OF
@@ -650,3 +650,59 @@ UNION ALL
 SELECT c.booking_id, 'unknown_booking', c.initiator, c.reason
 FROM cancelled_bookings c WHERE NOT EXISTS (SELECT 1 FROM bookings b WHERE b.id = c.booking_id)
 """
+
+
+# --------------------------------------------------------------------------
+# Payment ledger
+# --------------------------------------------------------------------------
+
+def payment_ledger(payments: DataFrame, bookings: DataFrame, rooms: DataFrame,
+                   structures: DataFrame) -> DataFrame:
+    """Every distinct payment with the booking's paid total up to and
+    including it and the balance left after it.
+
+    The cumulative view beside the per-row deficit: payments of a booking
+    are taken in payment order (undated payments first, ties by
+    confirmation id).  The window is partitioned by booking, and a booking
+    has only a handful of payments, so no partition grows with the data.
+    """
+    costs = booking_costs(bookings.select("id", "room_id", "entry_date", "exit_date"),
+                          room_prices(rooms, structures))
+    pays = distinct_rows(payments, "booking_id")
+    order = Window.partitionBy("booking_id").orderBy(
+        F.col("date_of_payment").asc_nulls_first(), F.col("confirmation_id").asc()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = pays.select(
+        "confirmation_id", "booking_id", "date_of_payment", "amount_paid",
+        money(F.coalesce(F.sum("amount_paid").over(order), F.lit(0))).alias("paid_to_date"),
+        F.row_number().over(Window.partitionBy("booking_id").orderBy(
+            F.col("date_of_payment").asc_nulls_first(), F.col("confirmation_id").asc()))
+        .cast("int").alias("payment_number"))
+    enriched = lookup(running, costs, "booking_id", "id", ["booking_total_cost"])
+    return enriched.select(
+        "confirmation_id", "booking_id", "payment_number", "date_of_payment", "amount_paid",
+        "paid_to_date", F.col("booking_total_cost").alias("booking_cost"),
+        money(F.col("booking_total_cost") - F.col("paid_to_date")).alias("balance_after"))
+
+
+def payment_ledger_query(spark: SparkSession, base: str) -> DataFrame:
+    return payment_ledger(
+        read_table(spark, base, "booking_payments"),
+        read_table(spark, base, "bookings", ["id", "room_id", "entry_date", "exit_date"]),
+        read_table(spark, base, "rooms", ["id", "structure_id"]),
+        read_table(spark, base, "room_structures", ["structure_id", "day_price"]))
+
+
+PAYMENT_LEDGER_SQL = "WITH" + _COST_CTE + """,
+pay AS (SELECT DISTINCT * FROM booking_payments),
+run AS (
+  SELECT confirmation_id, booking_id, date_of_payment, amount_paid,
+    CAST(row_number() OVER w AS INTEGER) AS payment_number,
+    CAST(coalesce(sum(amount_paid) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)
+         AS DECIMAL(19,4)) AS paid_to_date
+  FROM pay WINDOW w AS (PARTITION BY booking_id ORDER BY date_of_payment NULLS FIRST, confirmation_id))
+SELECT r.confirmation_id, r.booking_id, r.payment_number, r.date_of_payment, r.amount_paid, r.paid_to_date,
+       c.booking_total_cost AS booking_cost,
+       CAST(c.booking_total_cost - r.paid_to_date AS DECIMAL(19,4)) AS balance_after
+FROM run r LEFT JOIN costed c ON c.id = r.booking_id
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("overlapping_bookings", hotel.overlapping_bookings_query, hotel.OVERLAPPING_BOOKINGS_SQL),
     ("cancellation_summary", hotel.cancellation_summary_query, hotel.CANCELLATION_SUMMARY_SQL),
     ("cancellation_log_gaps", hotel.cancellation_log_gaps_query, hotel.CANCELLATION_LOG_GAPS_SQL),
+    ("payment_ledger", hotel.payment_ledger_query, hotel.PAYMENT_LEDGER_SQL),
 ]
 
 
