@@ -117,3 +117,23 @@ def nights_clipped(entry: Column, exit_: Column, first: Column, last: Column) ->
     lo = F.greatest(F.to_date(entry), first)
     hi = F.least(F.date_sub(F.to_date(exit_), 1), last)
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
+
+
+def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) -> DataFrame:
+    """Set columns on the rows where ``cond`` is true, as one SQL UPDATE.
+
+    Every right-hand side sees the old values (one projection), and a row
+    whose condition is NULL is left unchanged.
+    """
+    hit = F.coalesce(cond, F.lit(False))
+    return df.withColumns({
+        c: F.when(hit, value.cast(df.schema[c].dataType)).otherwise(F.col(c))
+        for c, value in assignments.items()})
+
+
+def delete_where(df: DataFrame, cond: Column | None = None) -> DataFrame:
+    """Rows left after deleting those where ``cond`` is true; rows where it
+    is NULL stay, and no condition deletes every row."""
+    if cond is None:
+        return df.limit(0)
+    return df.where(~F.coalesce(cond, F.lit(False)))

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart import DEFAULT_AS_OF
-from lodgemart.functions.columns import add_years, as_of_literal, concat_text
+from lodgemart.functions.columns import add_years, concat_text
 from lodgemart.operators.identity import assign_identity
+from lodgemart.operators.loading import apply_defaults
 from lodgemart.operators.relational import top_k
+from lodgemart.schema import CUSTOMERS
 
 CONTACT_COLUMNS = ["first_name", "middle_name", "last_name", "gender", "date_of_birth",
                    "phone_number", "email_address"]
@@ -25,8 +27,7 @@ def load_customers(contacts: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     omitted sign-up date takes its default, the load's clock.  Text is
     copied as given."""
     numbered = assign_identity(contacts, ["source_key"], "customer_id", seed=1, step=1)
-    return numbered.select("customer_id", *CONTACT_COLUMNS,
-                           as_of_literal(as_of).alias("sign_up_date"))
+    return apply_defaults(numbered.select("customer_id", *CONTACT_COLUMNS), CUSTOMERS, as_of)
 
 
 def derive_customers(contacts: DataFrame, last_id: int, n: int | None = 1,
@@ -43,5 +44,4 @@ def derive_customers(contacts: DataFrame, last_id: int, n: int | None = 1,
         add_years(F.col("date_of_birth"), 1).alias("date_of_birth"), "phone_number",
         concat_text(F.lit("1"), F.col("email_address")).alias("email_address"))
     numbered = assign_identity(variants, ["source_key"], "customer_id", seed=1, step=1, last=last_id)
-    return numbered.select("customer_id", *CONTACT_COLUMNS,
-                           as_of_literal(as_of).alias("sign_up_date"))
+    return apply_defaults(numbered.select("customer_id", *CONTACT_COLUMNS), CUSTOMERS, as_of)
