@@ -9,6 +9,11 @@ partition's row count gives it an offset (a running sum over one row per
 partition), and a row's id is ``start + step * (offset + position)``, where
 ``position`` is its index inside its partition.  Only the per-partition
 counts -- one row per partition -- are combined globally.
+
+When a cheap bounded count proves the input holds at most
+``SINGLE_TASK_ROWS`` rows, one ordered window numbers it instead: the group
+is bounded, the order is unique so the numbering is deterministic, and no
+checkpoint is needed.
 """
 
 from __future__ import annotations
@@ -21,6 +26,9 @@ from pyspark.sql import functions as F
 
 from lodgemart.session import checkpoint_root
 
+# Inputs proven to be at most this many rows are numbered in one task.
+SINGLE_TASK_ROWS = 1_000_000
+
 
 def assign_identity(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
                     seed: int = 1, step: int = 1, last: int | None = None,
@@ -29,10 +37,19 @@ def assign_identity(df: DataFrame, order_by: Sequence[str | Column], id_col: str
 
     ``order_by`` must be unique per row; ids are ``seed, seed + step, ...``,
     or continue after ``last`` (the last id already issued) when given.
+    ``num_partitions`` forces the distributed path with that many ranges.
     """
-    checkpoint_root(df.sparkSession)
     start = seed if last is None else last + step
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    if num_partitions is None and df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
+        rank = F.row_number().over(Window.orderBy(*order))
+        return df.withColumn(id_col, (F.lit(start) + F.lit(step) * (rank - 1)).cast("bigint"))
+    return _assign_distributed(df, order, id_col, start, step, num_partitions)
+
+
+def _assign_distributed(df: DataFrame, order: list[Column], id_col: str, start: int, step: int,
+                        num_partitions: int | None) -> DataFrame:
+    checkpoint_root(df.sparkSession)
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning samples its input in one job and shuffles it in
     # another; caching the input for that span computes it once.  A lost
