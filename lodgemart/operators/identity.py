@@ -11,9 +11,10 @@ partition), and a row's id is ``start + step * (offset + position)``, where
 counts -- one row per partition -- are combined globally.
 
 When a cheap bounded count proves the input holds at most
-``SINGLE_TASK_ROWS`` rows, one ordered window numbers it instead: the group
-is bounded, the order is unique so the numbering is deterministic, and no
-checkpoint is needed.
+``SINGLE_TASK_ROWS`` rows, one ordered window numbers it instead (the group
+is bounded and the order unique, so the numbering is deterministic), which
+saves the range sampling.  Either way the numbered rows are checkpointed, so
+later steps do not recompute the input.
 """
 
 from __future__ import annotations
@@ -39,21 +40,30 @@ def assign_identity(df: DataFrame, order_by: Sequence[str | Column], id_col: str
     or continue after ``last`` (the last id already issued) when given.
     ``num_partitions`` forces the distributed path with that many ranges.
     """
+    checkpoint_root(df.sparkSession)
     start = seed if last is None else last + step
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    if num_partitions is None and df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
+    if num_partitions is not None:
+        return _assign_distributed(df, order, id_col, start, step, num_partitions)
+    # The size check and the numbering both read the input; caching it for
+    # that span computes it once.  A lost cache block is recomputed from the
+    # (deterministic) plan.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if source.limit(SINGLE_TASK_ROWS + 1).count() > SINGLE_TASK_ROWS:
+            return _assign_distributed(source, order, id_col, start, step, None)
         rank = F.row_number().over(Window.orderBy(*order))
-        return df.withColumn(id_col, (F.lit(start) + F.lit(step) * (rank - 1)).cast("bigint"))
-    return _assign_distributed(df, order, id_col, start, step, num_partitions)
+        return (source.withColumn(id_col, (F.lit(start) + F.lit(step) * (rank - 1)).cast("bigint"))
+                .checkpoint(eager=True))
+    finally:
+        source.unpersist()
 
 
 def _assign_distributed(df: DataFrame, order: list[Column], id_col: str, start: int, step: int,
                         num_partitions: int | None) -> DataFrame:
-    checkpoint_root(df.sparkSession)
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning samples its input in one job and shuffles it in
-    # another; caching the input for that span computes it once.  A lost
-    # cache block is recomputed from the (deterministic) plan.
+    # another; caching the input for that span computes it once.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         frozen = (source.repartitionByRange(parts, *order)
