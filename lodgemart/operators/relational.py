@@ -17,16 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame, cluster_by: str | None = None) -> DataFrame:
+def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows repeated exactly count once.
 
-    With ``cluster_by`` the rows are hash-partitioned on that column first:
-    copies share it, so the de-duplication needs no other shuffle, and a
-    following join or aggregate on the same column reuses the partitioning.
-    Use it only for a column without hot values.
+    The shuffle hashes whole rows, so it stays balanced even when one key
+    (a booking, a product) holds a large share of the rows.
     """
-    if cluster_by:
-        df = df.repartition(cluster_by)
     return df.dropDuplicates()
 
 

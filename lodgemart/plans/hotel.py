@@ -12,7 +12,7 @@ results in DuckDB SQL over tables of the same names, for tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart import DEFAULT_AS_OF
@@ -23,6 +23,7 @@ from lodgemart.functions.status import availability_status, booking_status
 from lodgemart.operators.relational import (
     distinct_rows, latest_per_key, lookup, nights_clipped,
 )
+from lodgemart.operators.running import running_totals
 from lodgemart.sources.tables import read_table
 
 
@@ -228,10 +229,7 @@ def payment_deficits(payments: DataFrame, bookings: DataFrame, rooms: DataFrame,
     """
     costs = booking_costs(bookings.select("id", "room_id", "entry_date", "exit_date"),
                           room_prices(rooms, structures))
-    # Payments per booking are few, so clustering on booking_id is skew-free
-    # and serves both the de-duplication and the join to costs.
-    enriched = lookup(distinct_rows(payments, "booking_id"), costs, "booking_id", "id",
-                      ["booking_total_cost"])
+    enriched = lookup(distinct_rows(payments), costs, "booking_id", "id", ["booking_total_cost"])
     return enriched.select(
         "confirmation_id", "booking_id", "client_id", "amount_paid", "date_of_payment",
         F.col("booking_total_cost").alias("booking_cost"),
@@ -257,7 +255,7 @@ FROM pay p LEFT JOIN costed c ON c.id = p.booking_id
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """``booking_id -> payments, amount_paid_total`` over distinct rows."""
-    return (distinct_rows(payments, "booking_id")
+    return (distinct_rows(payments)
             .groupBy("booking_id")
             .agg(F.count(F.lit(1)).alias("payments"),
                  money(F.coalesce(F.sum("amount_paid"), F.lit(0))).alias("amount_paid_total")))
@@ -303,7 +301,7 @@ FROM costed c LEFT JOIN tot t ON t.booking_id = c.id
 
 def payments_after_entry(payments: DataFrame, bookings: DataFrame) -> DataFrame:
     """Payments made after check-in, with the calendar days late."""
-    pay = distinct_rows(payments, "booking_id").select("confirmation_id", "booking_id",
+    pay = distinct_rows(payments).select("confirmation_id", "booking_id",
                                                        "date_of_payment")
     b = bookings.select(F.col("id").alias("bid"), "entry_date")
     joined = pay.join(b, pay["booking_id"] == b["bid"], "inner")
@@ -663,25 +661,21 @@ def payment_ledger(payments: DataFrame, bookings: DataFrame, rooms: DataFrame,
 
     The cumulative view beside the per-row deficit: payments of a booking
     are taken in payment order (undated payments first, ties by
-    confirmation id).  The window is partitioned by booking, and a booking
-    has only a handful of payments, so no partition grows with the data.
+    confirmation id).  The running totals are skew-safe (see
+    ``running_totals``): a booking with a huge number of payments is split
+    over many tasks rather than sorted in one.
     """
     costs = booking_costs(bookings.select("id", "room_id", "entry_date", "exit_date"),
                           room_prices(rooms, structures))
-    pays = distinct_rows(payments, "booking_id")
-    order = Window.partitionBy("booking_id").orderBy(
-        F.col("date_of_payment").asc_nulls_first(), F.col("confirmation_id").asc()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = pays.select(
-        "confirmation_id", "booking_id", "date_of_payment", "amount_paid",
-        money(F.coalesce(F.sum("amount_paid").over(order), F.lit(0))).alias("paid_to_date"),
-        F.row_number().over(Window.partitionBy("booking_id").orderBy(
-            F.col("date_of_payment").asc_nulls_first(), F.col("confirmation_id").asc()))
-        .cast("int").alias("payment_number"))
+    order = [F.col("date_of_payment").asc_nulls_first(), F.col("confirmation_id").asc_nulls_first(),
+             F.col("amount_paid").asc_nulls_first(), F.col("client_id").asc_nulls_first()]
+    running = running_totals(distinct_rows(payments), "booking_id", order, "amount_paid",
+                             "payment_number", "paid_to_date")
     enriched = lookup(running, costs, "booking_id", "id", ["booking_total_cost"])
     return enriched.select(
-        "confirmation_id", "booking_id", "payment_number", "date_of_payment", "amount_paid",
-        "paid_to_date", F.col("booking_total_cost").alias("booking_cost"),
+        "confirmation_id", "booking_id", F.col("payment_number").cast("int").alias("payment_number"),
+        "date_of_payment", "amount_paid", money(F.col("paid_to_date")).alias("paid_to_date"),
+        F.col("booking_total_cost").alias("booking_cost"),
         money(F.col("booking_total_cost") - F.col("paid_to_date")).alias("balance_after"))
 
 
@@ -700,7 +694,8 @@ run AS (
     CAST(row_number() OVER w AS INTEGER) AS payment_number,
     CAST(coalesce(sum(amount_paid) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)
          AS DECIMAL(19,4)) AS paid_to_date
-  FROM pay WINDOW w AS (PARTITION BY booking_id ORDER BY date_of_payment NULLS FIRST, confirmation_id))
+  FROM pay WINDOW w AS (PARTITION BY booking_id ORDER BY date_of_payment NULLS FIRST,
+                        confirmation_id NULLS FIRST, amount_paid NULLS FIRST, client_id NULLS FIRST))
 SELECT r.confirmation_id, r.booking_id, r.payment_number, r.date_of_payment, r.amount_paid, r.paid_to_date,
        c.booking_total_cost AS booking_cost,
        CAST(c.booking_total_cost - r.paid_to_date AS DECIMAL(19,4)) AS balance_after
