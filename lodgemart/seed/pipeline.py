@@ -66,7 +66,9 @@ def seed_shop(contacts: DataFrame, addresses: DataFrame, states: DataFrame, coun
     products = _write(prod_tagged.drop("violations"), out_dir, "products")
     _write(prod_tagged.where(F.size("violations") > 0), out_dir, "products_violations")
 
-    orders, orders_bad = split_orders(generate_orders(customers, as_of, ids, bump), customers, products)
+    # Orders go to every loaded customer id; those whose customer was
+    # quarantined then fail their reference and are quarantined too.
+    orders, orders_bad = split_orders(generate_orders(base, as_of, ids, bump), customers, products)
     orders = _write(orders, out_dir, "shop_orders")
     _write(orders_bad, out_dir, "shop_orders_quarantine")
     after_orders = apply_deltas(products, "product_id", "quantity", orders.select(
