@@ -12,6 +12,8 @@ results in DuckDB SQL over tables of the same names, for tests.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -701,3 +703,89 @@ SELECT r.confirmation_id, r.booking_id, r.payment_number, r.date_of_payment, r.a
        CAST(c.booking_total_cost - r.paid_to_date AS DECIMAL(19,4)) AS balance_after
 FROM run r LEFT JOIN costed c ON c.id = r.booking_id
 """
+
+
+# --------------------------------------------------------------------------
+# Booking lead times and repricing
+# --------------------------------------------------------------------------
+
+def booking_lead_times(bookings: DataFrame) -> DataFrame:
+    """How far ahead bookings are placed, per entry month.
+
+    Over bookings with both a placement and an entry date: lead = calendar
+    days from the placement day to the entry day.  One row per entry month:
+    bookings, average, least and greatest lead, and ``late_placements``,
+    bookings recorded as placed after their entry day.
+    """
+    lead = calendar_days(F.col("booking_placement_date"), F.col("entry_date"))
+    valid = bookings.where(F.col("booking_placement_date").isNotNull() & F.col("entry_date").isNotNull())
+    return (valid.select(month_start(F.col("entry_date")).alias("month"), lead.alias("lead"))
+            .groupBy("month")
+            .agg(F.count(F.lit(1)).alias("bookings"),
+                 F.avg("lead").cast("double").alias("avg_lead_days"),
+                 F.min("lead").cast("int").alias("min_lead_days"),
+                 F.max("lead").cast("int").alias("max_lead_days"),
+                 F.count(F.when(F.col("lead") < 0, 1)).alias("late_placements")))
+
+
+def booking_lead_times_query(spark: SparkSession, base: str) -> DataFrame:
+    return booking_lead_times(read_table(spark, base, "bookings",
+                                         ["booking_placement_date", "entry_date"]))
+
+
+BOOKING_LEAD_TIMES_SQL = """
+WITH l AS (SELECT CAST(date_trunc('month', entry_date) AS DATE) AS month,
+                  date_diff('day', CAST(booking_placement_date AS DATE), CAST(entry_date AS DATE)) AS lead
+           FROM bookings WHERE booking_placement_date IS NOT NULL AND entry_date IS NOT NULL)
+SELECT month, count(*) AS bookings, CAST(avg(lead) AS DOUBLE) AS avg_lead_days,
+       CAST(min(lead) AS INTEGER) AS min_lead_days, CAST(max(lead) AS INTEGER) AS max_lead_days,
+       count(*) FILTER (WHERE lead < 0) AS late_placements
+FROM l GROUP BY month
+"""
+
+
+def uniform_day_prices(structures: DataFrame, factor: str = "1.05") -> DataFrame:
+    """New day prices for every structure: today's price times ``factor``,
+    rounded to the money scale."""
+    return structures.select("structure_id", money(F.round(
+        F.col("day_price") * F.lit(Decimal(str(factor))), 4)).alias("day_price"))
+
+
+def restate_booking_costs(bookings: DataFrame, rooms: DataFrame, structures: DataFrame,
+                          new_prices: DataFrame) -> DataFrame:
+    """Bookings whose total cost changes under new structure day prices.
+
+    Costs follow current prices, so a price change restates every past
+    booking of the structure.  ``new_prices`` holds ``(structure_id,
+    day_price)`` with unique ids; ids unknown to ``structures`` are ignored.
+    One row per booking with both costs known and different.
+    """
+    old = booking_costs(bookings.select("id", "room_id", "entry_date", "exit_date"),
+                        room_prices(rooms, structures))
+    changed = (new_prices.select("structure_id", F.col("day_price").alias("new_price"))
+               .join(structures.select("structure_id"), "structure_id", "inner"))
+    per_room = rooms.select(F.col("id").alias("rid"), "structure_id").join(changed, "structure_id", "inner")
+    joined = old.join(per_room, old["room_id"] == per_room["rid"], "inner")
+    new_cost = money(F.col("new_price") * F.col("nights"))
+    return (joined.where(F.col("booking_total_cost").isNotNull() & new_cost.isNotNull()
+                         & (F.col("booking_total_cost") != new_cost))
+            .select("id", "structure_id", F.col("booking_total_cost").alias("old_cost"),
+                    new_cost.alias("new_cost")))
+
+
+def restate_booking_costs_query(spark: SparkSession, base: str, factor: str = "1.05") -> DataFrame:
+    structures = read_table(spark, base, "room_structures", ["structure_id", "day_price"])
+    return restate_booking_costs(
+        read_table(spark, base, "bookings", ["id", "room_id", "entry_date", "exit_date"]),
+        read_table(spark, base, "rooms", ["id", "structure_id"]), structures,
+        uniform_day_prices(structures, factor))
+
+
+RESTATE_BOOKING_COSTS_SQL = "WITH" + _COST_CTE + """,
+np AS (SELECT structure_id, CAST(round(day_price * 1.05, 4) AS DECIMAL(19,4)) AS new_price
+       FROM room_structures),
+j AS (SELECT c.id, r.structure_id, c.booking_total_cost AS old_cost,
+             CAST(np.new_price * c.nights AS DECIMAL(19,4)) AS new_cost
+      FROM costed c JOIN rooms r ON c.room_id = r.id JOIN np ON np.structure_id = r.structure_id)
+SELECT * FROM j WHERE old_cost IS NOT NULL AND new_cost IS NOT NULL AND old_cost <> new_cost
+"""

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgemart import DEFAULT_AS_OF
-from lodgemart.functions.columns import as_of_literal, money, month_start, year_boundaries
+from lodgemart.functions.columns import (
+    as_of_literal, money, month_start, norm_label, year_boundaries,
+)
 from lodgemart.functions.status import order_status
 from lodgemart.operators.relational import apply_deltas, distinct_rows, lookup, top_k
 from lodgemart.schema import MONEY
@@ -425,3 +427,33 @@ SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, product_id) AS
 FROM s QUALIFY rank <= 10
 """
 
+
+
+def payment_means_mix(orders: DataFrame) -> DataFrame:
+    """Share of distinct orders per payment means, per order month.
+
+    Payment means are grouped without surrounding blanks, in lower case (so
+    ' Transfer' and 'transfer' are one); orders without one form their own
+    NULL group.  ``share`` is the group's orders over the month's orders.
+    """
+    o = distinct_rows(orders.select(*ORDER_COLUMNS)).where(F.col("order_date").isNotNull())
+    per = (o.groupBy(month_start(F.col("order_date")).alias("month"),
+                     norm_label(F.col("payment_means")).alias("payment_means"))
+           .agg(F.count(F.lit(1)).alias("orders")))
+    # The window sees one row per (month, payment means): a handful per month.
+    month_total = F.sum("orders").over(Window.partitionBy("month"))
+    return per.select("month", "payment_means", "orders",
+                      (F.col("orders") / month_total).cast("double").alias("share"))
+
+
+def payment_means_mix_query(spark: SparkSession, base: str) -> DataFrame:
+    return payment_means_mix(read_table(spark, base, "shop_orders"))
+
+
+PAYMENT_MEANS_MIX_SQL = """
+WITH p AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+                  lower(trim(payment_means)) AS payment_means, count(*) AS orders
+           FROM (SELECT DISTINCT * FROM shop_orders) WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT month, payment_means, orders, CAST(orders AS DOUBLE) / sum(orders) OVER (PARTITION BY month) AS share
+FROM p
+"""

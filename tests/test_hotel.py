@@ -21,6 +21,8 @@ CASES = [
     ("cancellation_summary", hotel.cancellation_summary_query, hotel.CANCELLATION_SUMMARY_SQL),
     ("cancellation_log_gaps", hotel.cancellation_log_gaps_query, hotel.CANCELLATION_LOG_GAPS_SQL),
     ("payment_ledger", hotel.payment_ledger_query, hotel.PAYMENT_LEDGER_SQL),
+    ("booking_lead_times", hotel.booking_lead_times_query, hotel.BOOKING_LEAD_TIMES_SQL),
+    ("restate_booking_costs", hotel.restate_booking_costs_query, hotel.RESTATE_BOOKING_COSTS_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     ("cancel_unpaid_bookings", sweep.cancel_unpaid_bookings_query, sweep.CANCEL_UNPAID_BOOKINGS_SQL),
     ("daily_unpaid_sweep", sweep.daily_unpaid_sweep_query, sweep.DAILY_UNPAID_SWEEP_SQL),
     ("sweep_backfill", sweep.sweep_backfill_query, sweep.SWEEP_BACKFILL_SQL),
+    ("payment_means_mix", shop.payment_means_mix_query, shop.PAYMENT_MEANS_MIX_SQL),
 ]
 
 
