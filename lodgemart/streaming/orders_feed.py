@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lodgemart.plans.feed import (
     INGEST_ORDER_FEED_SQL, OUTPUT_COLUMNS, judge_feed, last_order_id, number_accepted,
 )
+from lodgemart.operators.relational import apply_deltas
 from lodgemart.schema import ORDER_FEED
 from lodgemart.session import scratch_folder
 from lodgemart.sources.tables import read_table, table_path
@@ -58,6 +59,14 @@ def stream_order_feed(spark: SparkSession, feed_path: str, orders: DataFrame, cu
     return accepted, quarantine
 
 
+def stock_after_feed(spark: SparkSession, products: DataFrame, work_dir: str) -> DataFrame:
+    """Products with every committed feed batch's ordered quantities
+    deducted (no floor at zero)."""
+    deltas = read_batches(spark, f"{work_dir.rstrip('/')}/stock_deltas", "product_id long, delta long")
+    return apply_deltas(products.select("product_id", "quantity"), "product_id", "quantity",
+                        deltas.select("product_id", "delta"))
+
+
 def stream_order_feed_query(spark: SparkSession, base: str) -> DataFrame:
     accepted, _ = stream_order_feed(
         spark, table_path(base, "order_feed"), read_table(spark, base, "shop_orders", ["order_id"]),

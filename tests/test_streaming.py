@@ -130,4 +130,9 @@ def test_stream_order_feed_keeps_ids_across_restarts(spark, scratch_dir):
     assert all(first_ids[r.feed_id] == r.order_id for r in rows if r.feed_id in first_ids)
     want = feed.ingest_order_feed_query(spark, base)
     assert same(got.drop("order_id"), want.drop("order_id"))
+    stock = {r.product_id: r.quantity for r in orders_feed.stock_after_feed(spark, tables[2], work).collect()}
+    sold = {}
+    for r in rows:
+        sold[r.product_id] = sold.get(r.product_id, 0) + r.product_quantity
+    assert stock == {r.product_id: r.quantity - sold.get(r.product_id, 0) for r in tables[2].collect()}
     assert quarantine.select("feed_id").distinct().count() == feed.order_feed_quarantine_query(spark, base).count()
