@@ -10,6 +10,8 @@ one input snapshot and one ``as_of``, so a retry reproduces the same state.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,25 +184,53 @@ SELECT id AS booking_id, entry_date, cancel_date FROM hits
 
 def run_sweep_backfill(bookings: DataFrame, payments: DataFrame, bookings_out: str,
                        log_table: str, first_day: str = "2025-01-01",
-                       last_day: str = "2025-06-15") -> DataFrame:
-    """Write the backfilled log, one folder per run day, and the bookings as
-    the last run leaves them.  Each run day's log folder is replaced whole,
-    so a restarted backfill converges to the same state."""
+                       last_day: str = "2025-06-15", chunk_days: int = 31,
+                       progress: str | None = None) -> DataFrame:
+    """Backfill with resume: write the log, one folder per run day, and the
+    bookings as the last run leaves them.
+
+    The range is processed in chunks of ``chunk_days``.  After each chunk
+    its log days, a snapshot of the bookings state and a progress marker
+    are written (``progress``, default ``<log_table>_progress``).  A rerun
+    after a stop starts at the first day not yet done, from the state the
+    last finished chunk saved; the result is that of one uninterrupted run,
+    since the closed form of ``sweep_backfill`` holds on any sub-range given
+    the state at its start.  Returns the whole log.
+    """
     spark = bookings.sparkSession
-    cancelled = sweep_backfill(bookings, payments, first_day, last_day)
-    log_rows = cancelled.select("booking_id", F.lit(MANAGEMENT).alias("initiator"),
-                                F.lit(UNPAID).alias("reason"), "cancel_date",
-                                F.to_date("cancel_date").alias("run_day"))
+    progress = progress or f"{log_table.rstrip('/')}_progress"
+    states = f"{bookings_out.rstrip('/')}_states"
+    day = dt.date.fromisoformat(first_day)
+    end = dt.date.fromisoformat(last_day)
+    state = bookings
+    try:
+        done = spark.read.parquet(progress).agg(F.max("done_through")).first()[0]
+    except Exception:
+        done = None
+    if done is not None:
+        day = max(day, done + dt.timedelta(days=1))
+        state = spark.read.parquet(f"{states}/through={done.isoformat()}")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        log_rows.write.mode("overwrite").partitionBy("run_day").parquet(log_table)
+        while day <= end:
+            chunk_end = min(end, day + dt.timedelta(days=chunk_days - 1))
+            cancelled = sweep_backfill(state, payments, day.isoformat(), chunk_end.isoformat())
+            cancelled = cancelled.checkpoint(eager=True)
+            (cancelled.select("booking_id", F.lit(MANAGEMENT).alias("initiator"),
+                              F.lit(UNPAID).alias("reason"), "cancel_date",
+                              F.to_date("cancel_date").alias("run_day"))
+             .write.mode("overwrite").partitionBy("run_day").parquet(log_table))
+            flagged = flag_membership(state, "id", cancelled, "booking_id", "__gone")
+            null_ts = F.lit(None).cast("timestamp_ntz")
+            swept = flagged.select(
+                *[F.when(F.col("__gone"), null_ts).otherwise(F.col(c)).alias(c)
+                  if c in ("entry_date", "exit_date") else F.col(c) for c in state.columns])
+            state = write_snapshot(swept, f"{states}/through={chunk_end.isoformat()}")
+            (spark.range(1).select(F.lit(chunk_end).alias("done_through"))
+             .write.mode("overwrite").parquet(f"{progress}/through={chunk_end.isoformat()}"))
+            day = chunk_end + dt.timedelta(days=1)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    flagged = flag_membership(bookings, "id", cancelled, "booking_id", "__gone")
-    null_ts = F.lit(None).cast("timestamp_ntz")
-    swept = flagged.select(
-        *[F.when(F.col("__gone"), null_ts).otherwise(F.col(c)).alias(c)
-          if c in ("entry_date", "exit_date") else F.col(c) for c in bookings.columns])
-    write_snapshot(swept, bookings_out)
+    write_snapshot(state, bookings_out)
     return spark.read.parquet(log_table)

@@ -87,8 +87,17 @@ def test_backfill_writes_each_run_day(spark, scratch_dir):
     b, p = read_table(spark, base, "bookings"), read_table(spark, base, "booking_payments")
     log_t = os.path.join(scratch_dir, "log")
     log = sweep.run_sweep_backfill(b, p, os.path.join(scratch_dir, "b"), log_t)
-    n_first = log.count()
+    rows = sorted((r.booking_id, r.cancel_date) for r in log.collect())
     days = {r.run_day for r in log.select("run_day").distinct().collect()}
-    again = sweep.run_sweep_backfill(b, p, os.path.join(scratch_dir, "b2"), log_t)
-    assert n_first == again.count() == sweep.sweep_backfill(b, p).count()
+    want = sorted((r.booking_id, r.cancel_date) for r in sweep.sweep_backfill(b, p).collect())
+    assert rows == want
+    # A stop after the first chunks, then a resume, ends in the same state.
+    log2 = os.path.join(scratch_dir, "log2")
+    sweep.run_sweep_backfill(b, p, os.path.join(scratch_dir, "b2"), log2, last_day="2025-02-20",
+                             chunk_days=10)
+    resumed = sweep.run_sweep_backfill(b, p, os.path.join(scratch_dir, "b2"), log2, chunk_days=10)
+    assert sorted((r.booking_id, r.cancel_date) for r in resumed.collect()) == want
+    left = spark.read.parquet(os.path.join(scratch_dir, "b2"))
+    assert sorted(tuple(r) for r in left.collect()) == sorted(
+        tuple(r) for r in spark.read.parquet(os.path.join(scratch_dir, "b")).collect())
     assert all(str(d) >= "2025-01-01" and str(d) <= "2025-06-15" for d in days)
