@@ -46,8 +46,13 @@ def missing_required_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     frames = []
     for spec in ALL_TABLES:
         cols = list(spec.not_null)
-        counts = distinct_rows(tables[spec.name]).agg(
-            *[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in cols])
+        # Rows with every value present count zero everywhere, so only rows
+        # missing something are de-duplicated.
+        any_null = F.lit(False)
+        for c in cols:
+            any_null = any_null | F.col(c).isNull()
+        gaps = distinct_rows(tables[spec.name].where(any_null))
+        counts = gaps.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in cols])
         stacked = counts.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("null_rows"))
             for c in cols])).alias("s"))
@@ -201,9 +206,11 @@ def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     frames = []
     for spec in ALL_TABLES:
         for fk in spec.foreign_keys:
-            child = distinct_rows(tables[spec.name]).where(F.col(fk.column).isNotNull())
-            parent = tables[fk.parent].select(F.col(fk.parent_column).alias("__pk")).distinct()
-            orphans = child.join(parent, child[fk.column] == parent["__pk"], "left_anti")
+            # Anti-join first, then de-duplicate only the orphan rows: the
+            # same set as de-duplicating the whole child table first.
+            child = tables[spec.name].where(F.col(fk.column).isNotNull())
+            parent = tables[fk.parent].select(F.col(fk.parent_column).alias("__pk"))
+            orphans = distinct_rows(child.join(parent, child[fk.column] == parent["__pk"], "left_anti"))
             frames.append(orphans.groupBy(fk.column).agg(F.count(F.lit(1)).alias("child_rows"))
                           .select(F.lit(spec.name).alias("child_table"),
                                   F.lit(fk.column).alias("child_column"),
@@ -432,9 +439,11 @@ def restrict_deletes(tables: Mapping[str, DataFrame], deletions: DataFrame) -> D
             if fk.on_delete != "no_action":
                 continue
             keys = (deletions.where(F.col("parent_table") == fk.parent)
-                    .select(F.col("key").alias("__del")).distinct())
-            child = distinct_rows(tables[spec.name]).select(fk.column)
-            hits = child.join(keys, child[fk.column] == keys["__del"], "inner")
+                    .select(F.col("key").alias("__del")))
+            child = tables[spec.name]
+            # Only referring rows are de-duplicated.
+            hits = distinct_rows(child.join(keys, child[fk.column] == keys["__del"], "left_semi"))
+            hits = hits.select(F.col(fk.column).alias("__del"))
             frames.append(hits.groupBy("__del").agg(F.count(F.lit(1)).alias("child_rows")).select(
                 F.lit(fk.parent).alias("parent_table"), F.col("__del").cast("bigint").alias("parent_key"),
                 F.lit(spec.name).alias("child_table"), F.col("child_rows").cast("bigint")))
