@@ -86,9 +86,3 @@ def _assign_distributed(df: DataFrame, order: list[Column], id_col: str, start:
             .withColumn(id_col, (F.lit(start) + F.lit(step) * (F.col("__ai_offset") + F.col("__ai_pos")))
                         .cast("bigint"))
             .drop("__ai_part", "__ai_pos", "__ai_offset"))
-
-
-def last_issued(df: DataFrame, key: str) -> int | None:
-    """Greatest key stored (the last id a sequence issued), or None."""
-    row = df.agg(F.max(key).alias("m")).first()
-    return None if row is None or row["m"] is None else int(row["m"])

@@ -26,13 +26,6 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def key_set(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
-    """Distinct non-NULL values of ``column`` (optionally renamed)."""
-    name = alias or column
-    return (df.where(F.col(column).isNotNull())
-            .select(F.col(column).alias(name)).distinct())
-
-
 def flag_membership(df: DataFrame, column: str, keys: DataFrame, key_column: str,
                     flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``df[column]`` is among ``keys``.
@@ -59,13 +52,6 @@ def lookup(df: DataFrame, dim: DataFrame, left_key: str, right_key: str,
     return df.join(picked, df[left_key] == picked["__lk"], "left").drop("__lk")
 
 
-def sum_by_key(df: DataFrame, key: str, value: Column | str, name: str) -> DataFrame:
-    """``key -> sum(value)`` over rows with a non-NULL key."""
-    value = F.col(value) if isinstance(value, str) else value
-    return (df.where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.sum(value).cast("bigint").alias(name)))
-
-
 def apply_deltas(balances: DataFrame, key: str, balance: str, deltas: DataFrame,
                  delta: str = "delta") -> DataFrame:
     """Add signed quantities to a per-key balance.
