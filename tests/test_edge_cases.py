@@ -134,3 +134,22 @@ def test_stock_batches(spark):
     assert got == {1: 105, 2: -4}
     step = shop.restock_products(shop.deduct_ordered_stock(products, orders), purchases)
     assert {r.product_id: r.quantity for r in step.collect()} == got
+
+
+def test_fifty_orders_against_fifty_products(spark):
+    from lodgemart.seed.orders import generate_orders, split_orders
+
+    customers = spark.range(1, 301).select(F.col("id").alias("customer_id"))
+    products = spark.range(1, 51).select(F.col("id").alias("product_id"))
+    orders = generate_orders(customers, "2024-03-10 10:30:00")
+    rows = orders.collect()
+    assert sorted(r.product_id for r in rows) == list(range(2, 52))
+    assert sorted(r.order_id for r in rows) == list(range(100, 150))
+    assert {r.product_quantity for r in rows} == {2}
+    assert {str(r.order_date) for r in rows} == {"2024-03-03 10:30:00"}
+    assert {str(r.delivery_date) for r in rows} == {"2024-03-24 10:30:00"}
+    _, bad = split_orders(orders, customers, products)
+    assert [(r.product_id, r.violations) for r in bad.collect()] == [(51, ["foreign_key:product_id"])]
+    bumped = generate_orders(customers, "2024-03-10 10:30:00", ids=(100, 110), bump=(105, 120))
+    assert {r.customer_id: r.product_quantity for r in bumped.collect()} == {
+        c: (3 if c >= 105 else 2) for c in range(100, 111)}
