@@ -394,13 +394,12 @@ FROM guests g LEFT JOIN per p ON p.client_id = g.id LEFT JOIN paid q ON q.client
 
 def monthly_room_revenue(bookings: DataFrame, rooms: DataFrame, structures: DataFrame) -> DataFrame:
     """Bookings, nights and revenue per entry month and room type."""
-    prices = room_prices(rooms, structures).where(F.col("structure_id").isNotNull()
-                                                  & F.col("room_type").isNotNull())
+    # Only rooms whose structure exists count: inner joins on both hops.
+    prices = (rooms.select(F.col("id").alias("rid"), "structure_id")
+              .join(structures.select("structure_id", "room_type", "day_price"), "structure_id", "inner"))
     valid = bookings.where(F.col("entry_date").isNotNull() & F.col("exit_date").isNotNull()
                            & (F.col("entry_date") < F.col("exit_date")))
-    joined = valid.join(prices.select("room_id", "room_type", "day_price")
-                        .withColumnRenamed("room_id", "rid"),
-                        valid["room_id"] == F.col("rid"), "inner")
+    joined = valid.join(prices, valid["room_id"] == prices["rid"], "inner")
     nights = calendar_days(F.col("entry_date"), F.col("exit_date"))
     return (joined.select(month_start(F.col("entry_date")).alias("month"),
                           norm_label(F.col("room_type")).alias("room_type"),
