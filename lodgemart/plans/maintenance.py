@@ -343,3 +343,62 @@ def run_renumber_bookings(bookings: DataFrame, payments: DataFrame, log: DataFra
     mapping.agg(F.max("new_id").alias("last_id")).select(
         F.lit("bookings").alias("table_name"), "last_id").write.mode("overwrite").parquet(out["identity"])
     return mapping
+
+
+# --------------------------------------------------------------------------
+# Duplicate guests
+# --------------------------------------------------------------------------
+
+def guest_identity_key(guests: DataFrame) -> DataFrame:
+    """``id, __name, __phone``: last name without surrounding blanks in
+    lower case, and the phone number's digits only (formats vary)."""
+    return guests.select(
+        "id", F.lower(F.trim(F.col("last_name"))).alias("__name"),
+        F.regexp_replace(F.col("phone_number"), r"[^0-9]", "").alias("__phone"))
+
+
+def duplicate_guests(guests: DataFrame) -> DataFrame:
+    """Guest records that are another record of the same person.
+
+    Two guests match when their last names agree (case and surrounding
+    blanks ignored) and their phone numbers have the same digits.  Each
+    matching guest maps to the smallest id of its group: one row per guest
+    that is not the one kept, ``(id, kept_id, group_size)``.  The
+    placeholder guest is never merged.  One grouped minimum and one join:
+    no pairs of guests are formed.
+    """
+    keyed = (guest_identity_key(guests.where(F.col("id") != DELETED_GUEST_ID))
+             .where(F.col("__name").isNotNull() & (F.length("__phone") > 0)))
+    groups = (keyed.groupBy("__name", "__phone")
+              .agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("group_size"))
+              .where(F.col("group_size") > 1))
+    return (keyed.join(groups, ["__name", "__phone"], "inner")
+            .where(F.col("id") != F.col("kept_id"))
+            .select("id", "kept_id", F.col("group_size").cast("bigint").alias("group_size")))
+
+
+def duplicate_guests_query(spark: SparkSession, base: str) -> DataFrame:
+    return duplicate_guests(read_table(spark, base, "guests"))
+
+
+DUPLICATE_GUESTS_SQL = """
+WITH k AS (SELECT id, lower(trim(last_name)) AS n, regexp_replace(phone_number, '[^0-9]', '', 'g') AS p
+           FROM guests WHERE id <> -1),
+g AS (SELECT n, p, min(id) AS kept_id, count(*) AS group_size FROM k
+      WHERE n IS NOT NULL AND length(p) > 0 GROUP BY n, p HAVING count(*) > 1)
+SELECT k.id, g.kept_id, CAST(g.group_size AS BIGINT) AS group_size
+FROM k JOIN g ON k.n = g.n AND k.p = g.p WHERE k.id <> g.kept_id
+"""
+
+
+def run_merge_duplicate_guests(guests: DataFrame, bookings: DataFrame, payments: DataFrame,
+                               out: dict[str, str]) -> DataFrame:
+    """Merge duplicate guests: write guests without the merged records, and
+    bookings and payments pointing at the kept records.  Returns the map."""
+    merged = duplicate_guests(guests).checkpoint(eager=True)
+    key_map = merged.select(F.col("id").alias("old_id"), F.col("kept_id").alias("new_id"))
+    guests.join(merged.select(F.col("id").alias("__gone")), F.col("id") == F.col("__gone"),
+                "left_anti").write.mode("overwrite").parquet(out["guests"])
+    update_cascade(bookings, "client_id", key_map).write.mode("overwrite").parquet(out["bookings"])
+    update_cascade(payments, "client_id", key_map).write.mode("overwrite").parquet(out["booking_payments"])
+    return merged

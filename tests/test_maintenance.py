@@ -16,6 +16,7 @@ CASES = [
     ("rekey_products", m.rekey_products_query, m.REKEY_PRODUCTS_SQL),
     ("identity_state", m.identity_state_query, m.IDENTITY_STATE_SQL),
     ("renumber_bookings", m.renumber_bookings_query, m.RENUMBER_BOOKINGS_SQL),
+    ("duplicate_guests", m.duplicate_guests_query, m.DUPLICATE_GUESTS_SQL),
 ]
 
 
@@ -59,3 +60,14 @@ def test_renumbering_does_not_depend_on_partitioning(spark):
     many = {r.old_id: r.new_id for r in m.renumber_bookings(b.repartition(13)).collect()}
     assert one == many
     assert sorted(one.values()) == list(range(100, 100 + 3 * len(one), 3))
+
+
+def test_duplicate_guests_on_made_up_rows(spark):
+    # Made-up guests: three records of one person in different formats.
+    g = spark.createDataFrame(
+        [(1, "Ann", "Lee", "555-0100", None), (2, "Ann", " lee ", "(555) 0100", None),
+         (3, "A.", "LEE", "5550100", None), (4, "Bob", "Lee", "555-0199", None),
+         (-1, "Deleted", "Lee", "555-0100", None)],
+        "id long, first_name string, last_name string, phone_number string, email_address string")
+    got = sorted(tuple(r) for r in m.duplicate_guests(g).collect())
+    assert got == [(2, 1, 3), (3, 1, 3)]

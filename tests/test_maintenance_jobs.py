@@ -119,3 +119,14 @@ def test_incremental_sweep_job_writes_bookings_and_log(spark, scratch_dir):
     logged = {r.booking_id for r in spark.read.parquet(log_t).collect()}
     already = {r.booking_id for r in log.collect()}
     assert logged == {r.id for r in cancelled.collect()} - already
+
+
+def test_merge_duplicate_guests_repoints_children(spark, scratch_dir):
+    guests, bookings, payments = read(spark, "guests", "bookings", "booking_payments")
+    out = {n: os.path.join(scratch_dir, n) for n in ("guests", "bookings", "booking_payments")}
+    merged = {r.id: r.kept_id for r in m.run_merge_duplicate_guests(guests, bookings, payments, out).collect()}
+    left = {r.id for r in spark.read.parquet(out["guests"]).collect()}
+    assert not left & set(merged)
+    for r in spark.read.parquet(out["bookings"]).collect():
+        assert r.client_id not in merged
+    assert spark.read.parquet(out["bookings"]).count() == bookings.count()
