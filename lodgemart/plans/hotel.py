@@ -25,7 +25,9 @@ from lodgemart.functions.status import availability_status, booking_status
 from lodgemart.operators.relational import (
     distinct_rows, latest_per_key, lookup, nights_clipped,
 )
+from lodgemart.operators.intervals import interval_overlaps
 from lodgemart.operators.running import running_totals
+from lodgemart.schema import DELETED_GUEST_ID
 from lodgemart.sources.tables import read_table
 
 
@@ -541,38 +543,11 @@ FROM cal c LEFT JOIN n ON n.night = c.night GROUP BY c.night
 
 
 def overlapping_bookings(bookings: DataFrame) -> DataFrame:
-    """Pairs of stays of one room that overlap in time.
-
-    A range join without comparing every pair of a room's bookings: the
-    earlier stay ``a`` (by entry, then id) is expanded over the days it
-    covers, the later stay ``b`` is placed on the day it starts, and they
-    are equi-joined on (room, day).  The pair overlaps exactly when ``a``
-    covers ``b``'s entry, so each pair is found once, on ``b``'s entry day.
-    The work per (room, day) is bounded by the stays that cover that day.
-    """
-    stays = bookings.where(F.col("entry_date").isNotNull() & F.col("exit_date").isNotNull()
-                           & (F.col("entry_date") < F.col("exit_date")))
-    covering = stays.select(
-        F.col("room_id").alias("a_room"), F.col("id").alias("a_id"),
-        F.col("entry_date").alias("a_entry"), F.col("exit_date").alias("a_exit"),
-        F.explode(F.sequence(F.to_date("entry_date"), F.to_date("exit_date"))).alias("a_day"))
-    starting = stays.select(
-        F.col("room_id").alias("b_room"), F.col("id").alias("b_id"),
-        F.col("entry_date").alias("b_entry"), F.col("exit_date").alias("b_exit"),
-        F.to_date("entry_date").alias("b_day"))
-    earlier = ((F.col("a_entry") < F.col("b_entry"))
-               | ((F.col("a_entry") == F.col("b_entry")) & (F.col("a_id") < F.col("b_id"))))
-    pairs = covering.join(
-        starting,
-        (F.col("a_room") == F.col("b_room")) & (F.col("a_day") == F.col("b_day"))
-        & earlier & (F.col("b_entry") < F.col("a_exit")),
-        "inner")
-    return pairs.select(
-        F.col("a_room").alias("room_id"),
-        F.least("a_id", "b_id").alias("first_booking_id"),
-        F.greatest("a_id", "b_id").alias("second_booking_id"),
-        F.col("b_entry").alias("overlap_start"),
-        F.least("a_exit", "b_exit").alias("overlap_end"))
+    """Pairs of stays of one room that overlap in time (a range join on
+    (room, day), see ``interval_overlaps``; no all-pairs comparison)."""
+    pairs = interval_overlaps(bookings, "room_id", "id", "entry_date", "exit_date")
+    return pairs.select("room_id", F.col("first_id").alias("first_booking_id"),
+                        F.col("second_id").alias("second_booking_id"), "overlap_start", "overlap_end")
 
 
 def overlapping_bookings_query(spark: SparkSession, base: str) -> DataFrame:
@@ -788,3 +763,38 @@ j AS (SELECT c.id, r.structure_id, c.booking_total_cost AS old_cost,
       FROM costed c JOIN rooms r ON c.room_id = r.id JOIN np ON np.structure_id = r.structure_id)
 SELECT * FROM j WHERE old_cost IS NOT NULL AND new_cost IS NOT NULL AND old_cost <> new_cost
 """
+
+
+def guest_stay_overlaps(bookings: DataFrame) -> DataFrame:
+    """Guests holding two stays at once -- a likely double booking or a
+    shared account.
+
+    Pairs of bookings of one guest whose stays overlap (touching ends do
+    not), with both rooms; the placeholder guest of deleted accounts is left
+    out, since its bookings belong to many people.
+    """
+    guests_only = bookings.where(F.col("client_id") != DELETED_GUEST_ID)
+    pairs = interval_overlaps(guests_only, "client_id", "id", "entry_date", "exit_date")
+    rooms_of = bookings.select(F.col("id").alias("__bid"), F.col("room_id").alias("__room"))
+    first = rooms_of.select(F.col("__bid").alias("first_id"), F.col("__room").alias("first_room_id"))
+    second = rooms_of.select(F.col("__bid").alias("second_id"), F.col("__room").alias("second_room_id"))
+    return (pairs.join(first, "first_id", "left").join(second, "second_id", "left")
+            .select("client_id", F.col("first_id").alias("first_booking_id"),
+                    F.col("second_id").alias("second_booking_id"), "first_room_id", "second_room_id",
+                    "overlap_start", "overlap_end"))
+
+
+def guest_stay_overlaps_query(spark: SparkSession, base: str) -> DataFrame:
+    return guest_stay_overlaps(read_table(spark, base, "bookings",
+                                          ["id", "room_id", "client_id", "entry_date", "exit_date"]))
+
+
+GUEST_STAY_OVERLAPS_SQL = """
+WITH s AS (SELECT * FROM bookings WHERE entry_date IS NOT NULL AND exit_date IS NOT NULL
+           AND entry_date < exit_date AND client_id IS NOT NULL AND client_id <> -1)
+SELECT a.client_id, a.id AS first_booking_id, b.id AS second_booking_id, a.room_id AS first_room_id,
+       b.room_id AS second_room_id, greatest(a.entry_date, b.entry_date) AS overlap_start,
+       least(a.exit_date, b.exit_date) AS overlap_end
+FROM s a JOIN s b ON a.client_id = b.client_id AND a.id < b.id
+ AND a.entry_date < b.exit_date AND b.entry_date < a.exit_date
+"""

@@ -23,6 +23,7 @@ CASES = [
     ("payment_ledger", hotel.payment_ledger_query, hotel.PAYMENT_LEDGER_SQL),
     ("booking_lead_times", hotel.booking_lead_times_query, hotel.BOOKING_LEAD_TIMES_SQL),
     ("restate_booking_costs", hotel.restate_booking_costs_query, hotel.RESTATE_BOOKING_COSTS_SQL),
+    ("guest_stay_overlaps", hotel.guest_stay_overlaps_query, hotel.GUEST_STAY_OVERLAPS_SQL),
 ]
 
 
