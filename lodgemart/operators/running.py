@@ -68,3 +68,52 @@ def running_totals(df: DataFrame, key: str, order: Sequence[Column], value: str,
                         .cast("bigint"))
             .withColumn(sum_col, F.col("__rt_s") + F.when(first, F.col("__carry_s")).otherwise(0))
             .drop("__rt_part", "__rt_n", "__rt_s", "__first", "__carry_n", "__carry_s"))
+
+
+def previous_per_key(df: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str],
+                     prefix: str = "previous_", num_partitions: int | None = None) -> DataFrame:
+    """Add ``prefix + c`` for each of ``columns``: the value on the row just
+    before this one within its key, in ``order`` (NULL for a key's first
+    row).  ``order`` lists plain columns, sorted ascending with NULLs first,
+    and must be unique within a key.
+
+    Skew-safe like ``running_totals``: only a partition's first row can need
+    a row from another partition, namely the previous non-empty partition's
+    last row, found from one summary row per partition.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ascending = [o.asc_nulls_first() for o in order]
+    sort = [F.col(key).asc_nulls_first(), *ascending]
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        frozen = (source.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
+                  .checkpoint(eager=True))
+    finally:
+        source.unpersist()
+    tagged = frozen.withColumn("__pp_part", F.spark_partition_id())
+    local = Window.partitionBy("__pp_part", key).orderBy(*ascending)
+    with_local = tagged.select(
+        "*", F.row_number().over(local).alias("__pp_rn"),
+        *[F.lag(c).over(local).alias(f"__pp_lag_{c}") for c in columns])
+    rank = F.struct(F.col(key).isNotNull(), F.col(key), *order)
+    ends = tagged.groupBy("__pp_part").agg(
+        F.min_by(F.col(key), rank).alias("__pp_first"),
+        F.max_by(F.struct(F.col(key).alias("k"), *[F.col(c).alias(c) for c in columns]), rank)
+        .alias("__pp_last"))
+    # One row per non-empty partition: the window below is bounded by the
+    # partition count.
+    before = Window.orderBy("__pp_part")
+    carry = ends.select(
+        "__pp_part", "__pp_first",
+        F.lag(F.col("__pp_last")).over(before).alias("__pp_prev"))
+    joined = with_local.join(F.broadcast(carry), "__pp_part", "left")
+    continues = ((F.col("__pp_rn") == 1) & F.col(key).eqNullSafe(F.col("__pp_first"))
+                 & F.col("__pp_prev").isNotNull() & F.col(key).eqNullSafe(F.col("__pp_prev.k")))
+    out = joined
+    for c in columns:
+        out = out.withColumn(prefix + c, F.when(continues, F.col(f"__pp_prev.{c}"))
+                             .otherwise(F.col(f"__pp_lag_{c}")))
+    return out.drop("__pp_part", "__pp_rn", "__pp_first", "__pp_prev",
+                    *[f"__pp_lag_{c}" for c in columns])

@@ -26,7 +26,7 @@ from lodgemart.operators.relational import (
     distinct_rows, latest_per_key, lookup, nights_clipped,
 )
 from lodgemart.operators.intervals import interval_overlaps
-from lodgemart.operators.running import running_totals
+from lodgemart.operators.running import previous_per_key, running_totals
 from lodgemart.schema import DELETED_GUEST_ID
 from lodgemart.sources.tables import read_table
 
@@ -798,3 +798,45 @@ SELECT a.client_id, a.id AS first_booking_id, b.id AS second_booking_id, a.room_
 FROM s a JOIN s b ON a.client_id = b.client_id AND a.id < b.id
  AND a.entry_date < b.exit_date AND b.entry_date < a.exit_date
 """
+
+
+def room_turnaround(bookings: DataFrame, cleaning_minutes: int = 180) -> DataFrame:
+    """Time between one stay's exit and the next stay's entry in each room.
+
+    Stays are bookings with both dates and entry before exit, taken per room
+    in entry order (ties by id).  One row per stay that has a previous stay
+    in its room: the previous booking and its exit, the turnaround in
+    minutes (negative when the stays overlap) and ``short_turnaround`` when
+    it is under ``cleaning_minutes``.  The previous stay is found skew-safe
+    (``previous_per_key``), so a room with a great many stays is not one task.
+    """
+    stays = bookings.where(F.col("room_id").isNotNull() & F.col("entry_date").isNotNull()
+                           & F.col("exit_date").isNotNull() & (F.col("entry_date") < F.col("exit_date")))
+    ordered = previous_per_key(stays.select("id", "room_id", "entry_date", "exit_date"), "room_id",
+                               [F.col("entry_date"), F.col("id")], ["id", "exit_date"])
+    minutes = (F.timestamp_diff("MICROSECOND", F.col("previous_exit_date"), F.col("entry_date"))
+               / F.lit(60_000_000.0))
+    return (ordered.where(F.col("previous_id").isNotNull())
+            .select("room_id", F.col("id").alias("booking_id"),
+                    F.col("previous_id").alias("previous_booking_id"),
+                    F.col("previous_exit_date").alias("previous_exit"), "entry_date",
+                    minutes.cast("double").alias("turnaround_minutes"),
+                    (minutes < cleaning_minutes).alias("short_turnaround")))
+
+
+def room_turnaround_query(spark: SparkSession, base: str, cleaning_minutes: int = 180) -> DataFrame:
+    return room_turnaround(read_table(spark, base, "bookings", ["id", "room_id", "entry_date", "exit_date"]),
+                           cleaning_minutes)
+
+
+ROOM_TURNAROUND_SQL = """
+WITH s AS (SELECT id, room_id, entry_date, exit_date FROM bookings
+           WHERE room_id IS NOT NULL AND entry_date IS NOT NULL AND exit_date IS NOT NULL
+             AND entry_date < exit_date),
+o AS (SELECT *, lag(id) OVER w AS prev_id, lag(exit_date) OVER w AS prev_exit
+      FROM s WINDOW w AS (PARTITION BY room_id ORDER BY entry_date, id))
+SELECT room_id, id AS booking_id, prev_id AS previous_booking_id, prev_exit AS previous_exit, entry_date,
+       CAST(epoch_us(entry_date) - epoch_us(prev_exit) AS DOUBLE) / 60000000.0 AS turnaround_minutes,
+       (CAST(epoch_us(entry_date) - epoch_us(prev_exit) AS DOUBLE) / 60000000.0) < 180 AS short_turnaround
+FROM o WHERE prev_id IS NOT NULL
+"""

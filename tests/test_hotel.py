@@ -24,6 +24,7 @@ CASES = [
     ("booking_lead_times", hotel.booking_lead_times_query, hotel.BOOKING_LEAD_TIMES_SQL),
     ("restate_booking_costs", hotel.restate_booking_costs_query, hotel.RESTATE_BOOKING_COSTS_SQL),
     ("guest_stay_overlaps", hotel.guest_stay_overlaps_query, hotel.GUEST_STAY_OVERLAPS_SQL),
+    ("room_turnaround", hotel.room_turnaround_query, hotel.ROOM_TURNAROUND_SQL),
 ]
 
 

@@ -37,3 +37,21 @@ def test_decimal_sums(spark):
                                "k long, o long, v decimal(19,4)")
     got = [(r.n, r.s) for r in running_totals(df, "k", [F.col("o")], "v", "n", "s", 2).orderBy("o").collect()]
     assert got == [(1, Decimal("1.5000")), (2, Decimal("1.5000")), (3, Decimal("3.7500"))]
+
+
+def test_previous_per_key_matches_lag(spark):
+    from lodgemart.operators.running import previous_per_key
+
+    rng = random.Random(11)
+    # Made-up rows: one key holds most of them.
+    rows = [(1, i, rng.randint(0, 99)) for i in range(2000)]
+    rows += [(k, i, rng.randint(0, 99)) for k in range(2, 200) for i in range(rng.randint(1, 5))]
+    rows += [(None, i, 1) for i in range(10)]
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    pdf = pd.DataFrame(rows, columns=["k", "o", "v"]).sort_values(["k", "o"], na_position="first")
+    pdf["pv"] = pdf.groupby("k", dropna=False)["v"].shift(1)
+    want = {(r.k if pd.notna(r.k) else None, r.o): (None if pd.isna(r.pv) else int(r.pv))
+            for r in pdf.itertuples()}
+    for parts in (1, 6, 40):
+        got = previous_per_key(df, "k", [F.col("o")], ["v"], num_partitions=parts).collect()
+        assert {(r.k, r.o): r.previous_v for r in got} == want, parts
