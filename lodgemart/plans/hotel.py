@@ -840,3 +840,41 @@ SELECT room_id, id AS booking_id, prev_id AS previous_booking_id, prev_exit AS p
        (CAST(epoch_us(entry_date) - epoch_us(prev_exit) AS DOUBLE) / 60000000.0) < 180 AS short_turnaround
 FROM o WHERE prev_id IS NOT NULL
 """
+
+
+def repeat_guest_rate(bookings: DataFrame) -> DataFrame:
+    """Share of arriving guests who stayed before, per arrival month.
+
+    Stays are bookings with an entry date and a guest (the placeholder guest
+    of deleted accounts left out).  A guest arrives in each month one of
+    their stays enters; they are returning in that month when an earlier
+    month holds one of their stays.  One row per month with arrivals:
+    arriving_guests, returning_guests and repeat_rate.  Built from a grouped
+    minimum per guest and distinct guest-months, so a guest with many stays
+    is combined map-side rather than sorted in one task.
+    """
+    stays = (bookings.where(F.col("entry_date").isNotNull() & F.col("client_id").isNotNull()
+                            & (F.col("client_id") != DELETED_GUEST_ID))
+             .select("client_id", month_start(F.col("entry_date")).alias("month")))
+    first = stays.groupBy("client_id").agg(F.min("month").alias("first_month"))
+    arrivals = stays.distinct().join(first, "client_id", "inner")
+    per = arrivals.groupBy("month").agg(
+        F.count(F.lit(1)).alias("arriving_guests"),
+        F.count(F.when(F.col("first_month") < F.col("month"), 1)).alias("returning_guests"))
+    return per.select("month", "arriving_guests", "returning_guests",
+                      (F.col("returning_guests") / F.col("arriving_guests")).cast("double")
+                      .alias("repeat_rate"))
+
+
+def repeat_guest_rate_query(spark: SparkSession, base: str) -> DataFrame:
+    return repeat_guest_rate(read_table(spark, base, "bookings", ["client_id", "entry_date"]))
+
+
+REPEAT_GUEST_RATE_SQL = """
+WITH s AS (SELECT DISTINCT client_id, CAST(date_trunc('month', entry_date) AS DATE) AS month FROM bookings
+           WHERE entry_date IS NOT NULL AND client_id IS NOT NULL AND client_id <> -1),
+f AS (SELECT client_id, min(month) AS first_month FROM s GROUP BY client_id)
+SELECT s.month, count(*) AS arriving_guests, count(*) FILTER (WHERE f.first_month < s.month) AS returning_guests,
+       CAST(count(*) FILTER (WHERE f.first_month < s.month) AS DOUBLE) / count(*) AS repeat_rate
+FROM s JOIN f ON f.client_id = s.client_id GROUP BY s.month
+"""

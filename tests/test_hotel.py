@@ -25,6 +25,7 @@ CASES = [
     ("restate_booking_costs", hotel.restate_booking_costs_query, hotel.RESTATE_BOOKING_COSTS_SQL),
     ("guest_stay_overlaps", hotel.guest_stay_overlaps_query, hotel.GUEST_STAY_OVERLAPS_SQL),
     ("room_turnaround", hotel.room_turnaround_query, hotel.ROOM_TURNAROUND_SQL),
+    ("repeat_guest_rate", hotel.repeat_guest_rate_query, hotel.REPEAT_GUEST_RATE_SQL),
 ]
 
 
