@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import text_length
 from lodgemart.operators.integrity import (
-    ALL_KINDS, check_condition, domain_condition, split, violations,
+    ALL_KINDS, ValidationError, check_condition, domain_condition, split, violations,
 )
+from lodgemart.operators.referential import assert_unblocked
 from lodgemart.operators.relational import distinct_rows
 from lodgemart.schema import (
     ALL_TABLES, BOOKING_PAYMENTS, BOOKINGS, ROOM_STRUCTURES, SHOP_ORDERS, SPECS, TableSpec,
 )
+from lodgemart.session import checkpoint_root
 from lodgemart.sources.tables import read_table
 
 KEYED_TABLES = [s for s in ALL_TABLES if s.key]
@@ -365,9 +367,6 @@ def run_validated_load(df: DataFrame, spec: TableSpec, parents: Mapping[str, Dat
     same evaluation.  With ``on_error="fail"`` any violation raises before
     anything is written.
     """
-    from lodgemart.operators.integrity import ValidationError
-    from lodgemart.session import checkpoint_root
-
     checkpoint_root(df.sparkSession)
     tagged = violations(distinct_rows(df), spec, parents, kinds).checkpoint(eager=True)
     accepted, quarantine = split(tagged)
@@ -506,8 +505,6 @@ def run_restricted_delete(tables: Mapping[str, DataFrame], deletions: DataFrame,
                           parent_outputs: Mapping[str, str]) -> None:
     """Delete the named parent rows, or refuse the whole delete (writing
     nothing) when any child still refers to one of them."""
-    from lodgemart.operators.referential import assert_unblocked
-
     assert_unblocked(restrict_deletes(tables, deletions), "delete")
     for name, path in parent_outputs.items():
         spec = SPECS[name]
