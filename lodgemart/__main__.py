@@ -62,7 +62,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     registry = jobs()
     if args.command == "list":
         for name, fn in registry.items():
-            summary = (inspect.getdoc(fn) or inspect.getdoc(inspect.getmodule(fn)) or "").split("\n")[0]
+            job = getattr(inspect.getmodule(fn), name, None)
+            doc = inspect.getdoc(job) if callable(job) else None
+            summary = (doc or inspect.getdoc(fn) or "").split("\n")[0]
             print(f"{name}\t{summary}")
         return 0
     if args.job not in registry:
