@@ -9,6 +9,9 @@ whose rows began in earlier partitions then gets their totals added.  Only
 a key that is the first in its partition can continue from earlier
 partitions, and only from partitions where it is the last key, so the
 carry-ins come from one summary row per partition.
+
+When a bounded count proves the input holds at most ``SINGLE_TASK_ROWS``
+rows, a plain window per key is used instead: no group can exceed that.
 """
 
 from __future__ import annotations
@@ -19,14 +22,24 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgemart.operators.identity import SINGLE_TASK_ROWS
 from lodgemart.session import checkpoint_root
 
 
+def _proven_small(df: DataFrame, num_partitions: int | None) -> bool:
+    return num_partitions is None and df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS
+
+
 def running_totals(df: DataFrame, key: str, order: Sequence[Column], value: str,
                    count_col: str, sum_col: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``count_col`` (1, 2, ... within the key, in ``order``) and
     ``sum_col`` (sum of non-NULL ``value`` up to and including the row, 0
     before any).  ``order`` must be unique within a key."""
+    if _proven_small(df, num_partitions):
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                Window.currentRow)
+        return df.select("*", F.count(F.lit(1)).over(w).cast("bigint").alias(count_col),
+                         F.coalesce(F.sum(value).over(w), F.lit(0)).alias(sum_col))
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -81,10 +94,13 @@ def previous_per_key(df: DataFrame, key: str, order: Sequence[Column], columns:
     a row from another partition, namely the previous non-empty partition's
     last row, found from one summary row per partition.
     """
+    ascending = [o.asc_nulls_first() for o in order]
+    if _proven_small(df, num_partitions):
+        w = Window.partitionBy(key).orderBy(*ascending)
+        return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in columns])
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ascending = [o.asc_nulls_first() for o in order]
     sort = [F.col(key).asc_nulls_first(), *ascending]
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -55,3 +55,17 @@ def test_previous_per_key_matches_lag(spark):
     for parts in (1, 6, 40):
         got = previous_per_key(df, "k", [F.col("o")], ["v"], num_partitions=parts).collect()
         assert {(r.k, r.o): r.previous_v for r in got} == want, parts
+
+
+def test_small_and_split_paths_agree(spark):
+    from lodgemart.operators.running import previous_per_key
+
+    rows = [(k % 7, i, i % 5) for k in range(300) for i in range(k % 4 + 1)]
+    rows = list({(k, i): (k, i, v) for k, i, v in rows}.values())
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    small = {(r.k, r.o): (r.n, r.s) for r in running_totals(df, "k", [F.col("o")], "v", "n", "s").collect()}
+    split = {(r.k, r.o): (r.n, r.s) for r in running_totals(df, "k", [F.col("o")], "v", "n", "s", 5).collect()}
+    assert small == split
+    a = {(r.k, r.o): r.previous_v for r in previous_per_key(df, "k", [F.col("o")], ["v"]).collect()}
+    b = {(r.k, r.o): r.previous_v for r in previous_per_key(df, "k", [F.col("o")], ["v"], num_partitions=5).collect()}
+    assert a == b
