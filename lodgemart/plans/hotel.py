@@ -446,6 +446,8 @@ def monthly_occupancy_rate(rooms: DataFrame, structures: DataFrame, bookings: Da
     booking contributes at most one row per night of the range; overlapping
     stays of a room count a night once.
     """
+    if first_month > last_month:
+        raise ValueError(f"first_month {first_month} is after last_month {last_month}")
     first_day, last_day = _month_bounds(first_month, last_month)
     counted = (rooms.select(F.col("id").alias("room_id"), "structure_id")
                .join(structures.select("structure_id", "room_type"), "structure_id", "inner")
@@ -506,6 +508,8 @@ FROM per_type p CROSS JOIN months m LEFT JOIN booked b ON b.month = m.month AND
 def room_nights_by_day(bookings: DataFrame, start_date: str = "2025-01-01",
                        end_date: str = "2025-12-31") -> DataFrame:
     """Occupied rooms and booked nights for every night of a range."""
+    if str(start_date) > str(end_date):
+        raise ValueError(f"start_date {start_date} is after end_date {end_date}")
     spark = bookings.sparkSession
     first, last = date_literal(start_date), date_literal(end_date)
     stays = bookings.where(F.col("entry_date").isNotNull() & F.col("exit_date").isNotNull())

@@ -142,6 +142,8 @@ def sweep_backfill(bookings: DataFrame, payments: DataFrame, first_day: str = "2
     that sees it due -- D* = max(first_day, entry day) -- or never.  So the
     backfill is one aggregate and one join instead of one job per day.
     """
+    if str(first_day) > str(last_day):
+        raise ValueError(f"first_day {first_day} is after last_day {last_day}")
     first, last = date_literal(first_day), date_literal(last_day)
     hh, mm, ss = (int(x) for x in run_time.split(":"))
     seconds = hh * 3600 + mm * 60 + ss

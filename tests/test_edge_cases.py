@@ -153,3 +153,21 @@ def test_fifty_orders_against_fifty_products(spark):
     bumped = generate_orders(customers, "2024-03-10 10:30:00", ids=(100, 110), bump=(105, 120))
     assert {r.customer_id: r.product_quantity for r in bumped.collect()} == {
         c: (3 if c >= 105 else 2) for c in range(100, 111)}
+
+
+def test_reversed_ranges_are_refused(spark):
+    b = bookings(spark, [(100, 1, ENTRY, EXIT)])
+    with pytest.raises(ValueError):
+        hotel.room_nights_by_day(b, "2025-02-01", "2025-01-01")
+    with pytest.raises(ValueError):
+        hotel.monthly_occupancy_rate(rooms(spark, [1]), b, b, "2025-03", "2025-01")
+    with pytest.raises(ValueError):
+        sweep.sweep_backfill(b, b, "2025-02-01", "2025-01-01")
+
+
+def test_one_night_range(spark):
+    b = bookings(spark, [(100, 1, dt.datetime(2025, 1, 1, 14), dt.datetime(2025, 1, 3, 11)),
+                         (103, 1, dt.datetime(2025, 1, 2, 14), dt.datetime(2025, 1, 4, 11))])
+    got = [(str(r.night), r.occupied_rooms, r.booked_nights)
+           for r in hotel.room_nights_by_day(b, "2025-01-02", "2025-01-02").collect()]
+    assert got == [("2025-01-02", 1, 2)]
