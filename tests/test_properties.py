@@ -48,3 +48,52 @@ def test_calendar_differences_count_boundaries(spark, pairs):
         assert r.d == (b.date() - a.date()).days
         assert r.m == (b.year - a.year) * 12 + b.month - a.month
         assert r.y == b.year - a.year
+
+
+def simulate_backfill(bookings, payments, first, last, run_time=dt.time(10, 30)):
+    """Day-by-day sweep: each run sees payments made by its run time
+    (undated ones always) and cancels due bookings without any."""
+    entry = {b: e for b, e in bookings}
+    cancelled = {}
+    day = first
+    while day <= last:
+        run_at = dt.datetime.combine(day, run_time)
+        visible = {b for b, when in payments if when is None or when <= run_at}
+        for b, e in list(entry.items()):
+            if e is not None and b not in cancelled and e.date() <= day and b not in visible:
+                cancelled[b] = (e, run_at)
+        day += dt.timedelta(days=1)
+    return cancelled
+
+
+entries = st.one_of(st.none(), st.datetimes(min_value=dt.datetime(2025, 1, 1),
+                                            max_value=dt.datetime(2025, 1, 20)))
+paid_at = st.one_of(st.none(), st.datetimes(min_value=dt.datetime(2024, 12, 25),
+                                            max_value=dt.datetime(2025, 1, 25)))
+
+
+@SETTINGS
+@given(entry_dates=st.lists(entries, min_size=1, max_size=15),
+       pays=st.lists(st.tuples(st.integers(0, 14), paid_at), max_size=15))
+def test_backfill_equals_day_by_day_runs(spark, entry_dates, pays):
+    from lodgemart.plans.sweep import sweep_backfill
+
+    bookings = [(100 + 3 * i, e) for i, e in enumerate(entry_dates)]
+    payments = [(100 + 3 * i, when) for i, when in pays if i < len(bookings)]
+    b = spark.createDataFrame(bookings, "id long, entry_date timestamp_ntz")
+    p = spark.createDataFrame(payments, "booking_id long, date_of_payment timestamp_ntz")
+    got = {r.booking_id: (r.entry_date, r.cancel_date)
+           for r in sweep_backfill(b, p, "2025-01-05", "2025-01-15").collect()}
+    assert got == simulate_backfill(bookings, payments, dt.date(2025, 1, 5), dt.date(2025, 1, 15))
+
+
+@SETTINGS
+@given(keys=st.sets(st.integers(-10**12, 10**12), max_size=60), parts=st.integers(1, 9),
+       seed=st.integers(1, 200), step=st.integers(1, 5))
+def test_identity_is_gap_free_and_ordered(spark, keys, parts, seed, step):
+    from lodgemart.operators.identity import assign_identity
+
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(parts)
+    for kw in ({}, {"num_partitions": parts}):
+        got = {r.k: r.i for r in assign_identity(df, ["k"], "i", seed=seed, step=step, **kw).collect()}
+        assert got == {k: seed + step * n for n, k in enumerate(sorted(keys))}
