@@ -55,7 +55,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--base", required=True, help="folder holding <table>.parquet")
-    run.add_argument("--out", help="write the result here as Parquet")
+    run.add_argument("--out", help="write the result here as Parquet (a new location)")
+    run.add_argument("--overwrite", action="store_true", help="replace what is at --out")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--param", action="append", default=[], help="key=value job argument")
     args = parser.parse_args(argv)
@@ -72,7 +73,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     session = spark or build_session()
     result = registry[args.job](session, args.base, **_parse_params(args.param))
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     return 0

@@ -25,6 +25,7 @@ from lodgemart.operators.referential import (
 from lodgemart.operators.relational import distinct_rows
 from lodgemart.plans.shop import ORDER_COLUMNS
 from lodgemart.schema import ALL_TABLES, CUSTOMERS, DELETED_GUEST_ID, GUESTS, SPECS
+from lodgemart.sources.sinks import write_new
 from lodgemart.sources.tables import read_table
 
 ROW_RULES = ("not_null", "domain", "length")
@@ -95,10 +96,9 @@ def run_delete_customers(customers: DataFrame, orders: DataFrame, addresses: Dat
     and the addresses with NULL customer ids, all in one run.  Stock is not
     given back."""
     kept = customers.join(deleted, customers["customer_id"] == deleted["key"], "left_anti")
-    kept.write.mode("overwrite").parquet(out["customers"])
-    delete_customers_orders(orders, deleted).write.mode("overwrite").parquet(out["shop_orders"])
-    delete_customers_addresses(addresses, deleted).write.mode("overwrite").parquet(
-        out["customer_addresses"])
+    write_new(kept, out["customers"])
+    write_new(delete_customers_orders(orders, deleted), out["shop_orders"])
+    write_new(delete_customers_addresses(addresses, deleted), out["customer_addresses"])
 
 
 # --------------------------------------------------------------------------
@@ -166,10 +166,9 @@ def run_delete_guests(guests: DataFrame, bookings: DataFrame, payments: DataFram
     _require_placeholder(guests)
     deleted = deleted.where(F.col("key") != DELETED_GUEST_ID)
     new_bookings = delete_guests_bookings(guests, bookings, deleted)
-    guests.join(deleted, guests["id"] == deleted["key"], "left_anti").write.mode(
-        "overwrite").parquet(out["guests"])
-    new_bookings.write.mode("overwrite").parquet(out["bookings"])
-    delete_guests_payments(payments, deleted).write.mode("overwrite").parquet(out["booking_payments"])
+    write_new(guests.join(deleted, guests["id"] == deleted["key"], "left_anti"), out["guests"])
+    write_new(new_bookings, out["bookings"])
+    write_new(delete_guests_payments(payments, deleted), out["booking_payments"])
 
 
 # --------------------------------------------------------------------------
@@ -223,9 +222,9 @@ def run_delete_products(products: DataFrame, orders: DataFrame, purchases: DataF
     purchases only when not refused."""
     new_purchases, blocking = delete_products_purchases(orders, purchases, deleted)
     if blocking.limit(1).count() == 0:
-        products.join(deleted, products["product_id"] == deleted["key"], "left_anti").write.mode(
-            "overwrite").parquet(out["products"])
-        new_purchases.write.mode("overwrite").parquet(out["purchases"])
+        write_new(products.join(deleted, products["product_id"] == deleted["key"], "left_anti"),
+                  out["products"])
+        write_new(new_purchases, out["purchases"])
     return blocking
 
 
@@ -270,9 +269,9 @@ def run_rekey_products(products: DataFrame, orders: DataFrame, purchases: DataFr
                        key_map: DataFrame, out: dict[str, str]) -> None:
     """Write products, orders and purchases with the new product ids."""
     new_orders = rekey_products(products, orders, key_map)
-    update_cascade(products, "product_id", key_map).write.mode("overwrite").parquet(out["products"])
-    new_orders.write.mode("overwrite").parquet(out["shop_orders"])
-    update_cascade(purchases, "product_id", key_map).write.mode("overwrite").parquet(out["purchases"])
+    write_new(update_cascade(products, "product_id", key_map), out["products"])
+    write_new(new_orders, out["shop_orders"])
+    write_new(update_cascade(purchases, "product_id", key_map), out["purchases"])
 
 
 # --------------------------------------------------------------------------
@@ -336,12 +335,11 @@ def run_renumber_bookings(bookings: DataFrame, payments: DataFrame, log: DataFra
     the data, since deleting rows does not reset a sequence)."""
     mapping = renumber_bookings(bookings).checkpoint(eager=True)
     renamed = mapping.select(F.col("old_id"), F.col("new_id"))
-    update_cascade(bookings, "id", renamed).write.mode("overwrite").parquet(out["bookings"])
-    update_cascade(payments, "booking_id", renamed).write.mode("overwrite").parquet(
-        out["booking_payments"])
-    update_cascade(log, "booking_id", renamed).write.mode("overwrite").parquet(out["cancelled_bookings"])
-    mapping.agg(F.max("new_id").alias("last_id")).select(
-        F.lit("bookings").alias("table_name"), "last_id").write.mode("overwrite").parquet(out["identity"])
+    write_new(update_cascade(bookings, "id", renamed), out["bookings"])
+    write_new(update_cascade(payments, "booking_id", renamed), out["booking_payments"])
+    write_new(update_cascade(log, "booking_id", renamed), out["cancelled_bookings"])
+    write_new(mapping.agg(F.max("new_id").alias("last_id")).select(
+        F.lit("bookings").alias("table_name"), "last_id"), out["identity"])
     return mapping
 
 
@@ -397,8 +395,8 @@ def run_merge_duplicate_guests(guests: DataFrame, bookings: DataFrame, payments:
     bookings and payments pointing at the kept records.  Returns the map."""
     merged = duplicate_guests(guests).checkpoint(eager=True)
     key_map = merged.select(F.col("id").alias("old_id"), F.col("kept_id").alias("new_id"))
-    guests.join(merged.select(F.col("id").alias("__gone")), F.col("id") == F.col("__gone"),
-                "left_anti").write.mode("overwrite").parquet(out["guests"])
-    update_cascade(bookings, "client_id", key_map).write.mode("overwrite").parquet(out["bookings"])
-    update_cascade(payments, "client_id", key_map).write.mode("overwrite").parquet(out["booking_payments"])
+    write_new(guests.join(merged.select(F.col("id").alias("__gone")), F.col("id") == F.col("__gone"),
+                          "left_anti"), out["guests"])
+    write_new(update_cascade(bookings, "client_id", key_map), out["bookings"])
+    write_new(update_cascade(payments, "client_id", key_map), out["booking_payments"])
     return merged

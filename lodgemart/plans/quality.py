@@ -23,6 +23,7 @@ from lodgemart.schema import (
     ALL_TABLES, BOOKING_PAYMENTS, BOOKINGS, ROOM_STRUCTURES, SHOP_ORDERS, SPECS, TableSpec,
 )
 from lodgemart.session import checkpoint_root
+from lodgemart.sources.sinks import write_new
 from lodgemart.sources.tables import read_table
 
 KEYED_TABLES = [s for s in ALL_TABLES if s.key]
@@ -374,8 +375,8 @@ def run_validated_load(df: DataFrame, spec: TableSpec, parents: Mapping[str, Dat
         bad = quarantine.limit(1).collect()
         if bad:
             raise ValidationError(f"{spec.name}: load refused, e.g. {bad[0].asDict()}")
-    accepted.write.mode("overwrite").parquet(accepted_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    write_new(accepted, accepted_path)
+    write_new(quarantine, quarantine_path)
     spark = df.sparkSession
     return spark.read.parquet(accepted_path), spark.read.parquet(quarantine_path)
 
@@ -510,5 +511,5 @@ def run_restricted_delete(tables: Mapping[str, DataFrame], deletions: DataFrame,
         spec = SPECS[name]
         keys = deletions.where(F.col("parent_table") == name).select(F.col("key").alias("__del"))
         kept = tables[name].join(keys, F.col(spec.key) == F.col("__del"), "left_anti")
-        kept.write.mode("overwrite").parquet(path)
+        write_new(kept, path)
 

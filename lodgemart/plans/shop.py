@@ -25,7 +25,7 @@ from lodgemart.functions.columns import (
 from lodgemart.functions.status import order_status
 from lodgemart.operators.relational import apply_deltas, distinct_rows, lookup, top_k
 from lodgemart.schema import MONEY
-from lodgemart.sources.sinks import write_snapshot
+from lodgemart.sources.sinks import write_new, write_snapshot
 from lodgemart.sources.tables import read_table
 
 ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "product_quantity", "payment_means",
@@ -256,7 +256,8 @@ def run_stock_batch(products: DataFrame, deltas: DataFrame, batch_id: str, appli
 
     ``applied_log`` records applied batch ids (one folder per batch).  A
     batch already recorded there is not applied again; otherwise the new
-    stock is written to ``products_out`` and the batch id recorded.
+    stock is written to ``products_out`` (a new location) and the batch id
+    recorded.
     """
     spark = products.sparkSession
     marker = f"{applied_log.rstrip('/')}/batch={batch_id}"
@@ -268,8 +269,8 @@ def run_stock_batch(products: DataFrame, deltas: DataFrame, batch_id: str, appli
         return spark.read.parquet(products_out)
     updated = apply_deltas(products, "product_id", "quantity", deltas)
     out = write_snapshot(updated, products_out)
-    spark.range(1).select(F.lit(str(batch_id)).alias("batch_id"),
-                          F.localtimestamp().alias("applied_at")).write.mode("overwrite").parquet(marker)
+    write_new(spark.range(1).select(F.lit(str(batch_id)).alias("batch_id"),
+                                    F.localtimestamp().alias("applied_at")), marker)
     return out
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lodgemart import DEFAULT_AS_OF
 from lodgemart.functions.columns import as_of_literal, date_literal
 from lodgemart.operators.relational import flag_membership
-from lodgemart.sources.sinks import append_batch, write_snapshot
+from lodgemart.sources.sinks import append_batch, path_exists, write_new, write_snapshot
 from lodgemart.sources.tables import read_table
 
 MANAGEMENT = "Management"
@@ -186,29 +186,27 @@ SELECT id AS booking_id, entry_date, cancel_date FROM hits
 
 def run_sweep_backfill(bookings: DataFrame, payments: DataFrame, bookings_out: str,
                        log_table: str, first_day: str = "2025-01-01",
-                       last_day: str = "2025-06-15", chunk_days: int = 31,
-                       progress: str | None = None) -> DataFrame:
+                       last_day: str = "2025-06-15", chunk_days: int = 31) -> DataFrame:
     """Backfill with resume: write the log, one folder per run day, and the
-    bookings as the last run leaves them.
+    bookings as the last run leaves them to ``bookings_out`` (a new location).
 
     The range is processed in chunks of ``chunk_days``.  After each chunk
     its log days, a snapshot of the bookings state and a progress marker
-    are written (``progress``, default ``<log_table>_progress``).  A rerun
-    after a stop starts at the first day not yet done, from the state the
-    last finished chunk saved; the result is that of one uninterrupted run,
-    since the closed form of ``sweep_backfill`` holds on any sub-range given
-    the state at its start.  Returns the whole log.
+    are written beside the log (``<log_table>_state``).  A rerun after a
+    stop starts at the first day not yet done, from the state the last
+    finished chunk saved; the result is that of one uninterrupted run, since
+    the closed form of ``sweep_backfill`` holds on any sub-range given the
+    state at its start.  Returns the whole log.
     """
     spark = bookings.sparkSession
-    progress = progress or f"{log_table.rstrip('/')}_progress"
-    states = f"{bookings_out.rstrip('/')}_states"
+    state_dir = f"{log_table.rstrip('/')}_state"
+    progress, states = f"{state_dir}/progress", f"{state_dir}/bookings"
     day = dt.date.fromisoformat(first_day)
     end = dt.date.fromisoformat(last_day)
     state = bookings
-    try:
+    done = None
+    if path_exists(spark, progress):
         done = spark.read.parquet(progress).agg(F.max("done_through")).first()[0]
-    except Exception:
-        done = None
     if done is not None:
         day = max(day, done + dt.timedelta(days=1))
         state = spark.read.parquet(f"{states}/through={done.isoformat()}")
@@ -219,6 +217,7 @@ def run_sweep_backfill(bookings: DataFrame, payments: DataFrame, bookings_out: s
             chunk_end = min(end, day + dt.timedelta(days=chunk_days - 1))
             cancelled = sweep_backfill(state, payments, day.isoformat(), chunk_end.isoformat())
             cancelled = cancelled.checkpoint(eager=True)
+            # The job's own run-day folders: a chunk run again replaces them.
             (cancelled.select("booking_id", F.lit(MANAGEMENT).alias("initiator"),
                               F.lit(UNPAID).alias("reason"), "cancel_date",
                               F.to_date("cancel_date").alias("run_day"))
@@ -228,9 +227,13 @@ def run_sweep_backfill(bookings: DataFrame, payments: DataFrame, bookings_out: s
             swept = flagged.select(
                 *[F.when(F.col("__gone"), null_ts).otherwise(F.col(c)).alias(c)
                   if c in ("entry_date", "exit_date") else F.col(c) for c in state.columns])
-            state = write_snapshot(swept, f"{states}/through={chunk_end.isoformat()}")
-            (spark.range(1).select(F.lit(chunk_end).alias("done_through"))
-             .write.mode("overwrite").parquet(f"{progress}/through={chunk_end.isoformat()}"))
+            state_path = f"{states}/through={chunk_end.isoformat()}"
+            if path_exists(spark, f"{state_path}/_SUCCESS"):
+                state = spark.read.parquet(state_path)
+            else:
+                state = write_snapshot(swept, state_path)
+            write_new(spark.range(1).select(F.lit(chunk_end).alias("done_through")),
+                      f"{progress}/through={chunk_end.isoformat()}")
             day = chunk_end + dt.timedelta(days=1)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

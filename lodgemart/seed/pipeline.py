@@ -23,13 +23,14 @@ from lodgemart.seed.addresses import load_addresses
 from lodgemart.seed.customers import derive_customers, load_customers
 from lodgemart.seed.orders import generate_orders, purchases_from_orders, split_orders
 from lodgemart.seed.products import load_products
+from lodgemart.sources.sinks import write_new
 
 
 def _write(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     if out_dir is None:
         return df
     path = f"{out_dir.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    write_new(df, path)
     return df.sparkSession.read.parquet(path)
 
 

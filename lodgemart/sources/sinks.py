@@ -1,9 +1,10 @@
 """Writing job outputs.
 
 Parquet files cannot be updated in place, so every change is written as a
-new snapshot in a folder the caller names, and appends go to per-batch
-sub-folders (``batch=<id>``) that a retry overwrites whole.  Both make a job
-safe to rerun after a failure.
+new snapshot in a folder the caller names; such a folder must not exist yet
+(``write_new`` never replaces data).  Appends go to per-batch sub-folders
+(``batch=<id>``) that the job itself creates and, when the same batch is
+run again, rewrites whole, so a retry never appends twice.
 """
 
 from __future__ import annotations
@@ -11,13 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def write_new(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path``, which must not exist yet."""
+    df.write.mode("errorifexists").parquet(path)
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new table at ``path`` and return the table read back.
 
     Reading it back freezes the values: later changes to the inputs of
     ``df`` (a price change, say) do not reach the snapshot.
     """
-    df.write.mode("overwrite").parquet(path)
+    write_new(df, path)
     return df.sparkSession.read.parquet(path)
 
 

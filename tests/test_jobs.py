@@ -95,9 +95,9 @@ def test_backfill_writes_each_run_day(spark, scratch_dir):
     log2 = os.path.join(scratch_dir, "log2")
     sweep.run_sweep_backfill(b, p, os.path.join(scratch_dir, "b2"), log2, last_day="2025-02-20",
                              chunk_days=10)
-    resumed = sweep.run_sweep_backfill(b, p, os.path.join(scratch_dir, "b2"), log2, chunk_days=10)
+    resumed = sweep.run_sweep_backfill(b, p, os.path.join(scratch_dir, "b3"), log2, chunk_days=10)
     assert sorted((r.booking_id, r.cancel_date) for r in resumed.collect()) == want
-    left = spark.read.parquet(os.path.join(scratch_dir, "b2"))
+    left = spark.read.parquet(os.path.join(scratch_dir, "b3"))
     assert sorted(tuple(r) for r in left.collect()) == sorted(
         tuple(r) for r in spark.read.parquet(os.path.join(scratch_dir, "b")).collect())
     assert all(str(d) >= "2025-01-01" and str(d) <= "2025-06-15" for d in days)
