@@ -65,3 +65,15 @@ def test_copy_table_between_folders(spark, scratch_dir):
     src = f"{scratch_dir}/src"
     spark.range(5).write.parquet(src)
     assert copy_table(spark, src, f"{scratch_dir}/dst").count() == 5
+
+
+def test_positional_insert_numbers_after_last_id(spark):
+    from lodgemart.schema import PURCHASES
+
+    # Made-up restock rows in table order without the identity column.
+    rows = spark.createDataFrame([(7, 3), (None, 2), (5, 1)], "a long, b int")
+    ok, bad = insert_select(rows, PURCHASES, order_by=["product_id", "quantity_purchased"],
+                            last_id=120, on_error="quarantine")
+    got = sorted((r.transaction_id, r.product_id, r.quantity_purchased) for r in ok.collect())
+    assert got == [(121, None, 2), (122, 5, 1), (123, 7, 3)]
+    assert bad.count() == 0
