@@ -97,3 +97,92 @@ def test_identity_is_gap_free_and_ordered(spark, keys, parts, seed, step):
     for kw in ({}, {"num_partitions": parts}):
         got = {r.k: r.i for r in assign_identity(df, ["k"], "i", seed=seed, step=step, **kw).collect()}
         assert got == {k: seed + step * n for n, k in enumerate(sorted(keys))}
+
+
+def python_reasons(payload, received, customers, products):
+    """The feed rules evaluated with Python's json module."""
+    import json
+    import re
+
+    if payload is None:
+        return ["malformed"]
+    try:
+        obj = json.loads(payload)
+    except ValueError:
+        return ["malformed"]
+    if not isinstance(obj, dict):
+        return ["malformed"]
+    reasons, values = set(), {}
+    for key, kind in (("customer_id", "int"), ("product_id", "int"), ("product_quantity", "int"),
+                      ("payment_means", "str"), ("order_date", "ts"), ("delivery_date", "ts")):
+        if key not in obj:
+            values[key] = {"payment_means": "Transfer", "order_date": received}.get(key)
+            if key in ("customer_id", "product_id", "product_quantity"):
+                reasons.add(f"not_null:{key}")
+            continue
+        v = obj[key]
+        if v is None:
+            values[key] = None
+            if key in ("customer_id", "product_id", "product_quantity"):
+                reasons.add(f"not_null:{key}")
+            continue
+        ok = ((kind == "int" and isinstance(v, int) and not isinstance(v, bool)
+               and -2**31 <= v < 2**31)
+              or (kind == "str" and isinstance(v, str))
+              or (kind == "ts" and isinstance(v, str)
+                  and re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", v) is not None))
+        if kind == "ts" and ok:
+            try:
+                v = dt.datetime.strptime(v, "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                ok = False
+        if not ok:
+            reasons.add(f"type:{key}")
+            values[key] = None
+        else:
+            values[key] = v
+    if values["customer_id"] is not None and values["customer_id"] not in customers:
+        reasons.add("foreign_key:customer_id")
+    if values["product_id"] is not None and values["product_id"] not in products:
+        reasons.add("foreign_key:product_id")
+    if values["order_date"] is not None and values["delivery_date"] is not None \
+            and values["order_date"] >= values["delivery_date"]:
+        reasons.add("check:order_before_delivery")
+    return sorted(reasons)
+
+
+key_values = {
+    "customer_id": st.one_of(st.integers(1, 6), st.none(), st.just("2"), st.just(1.5), st.just(True)),
+    "product_id": st.one_of(st.integers(1, 6), st.none(), st.just("x")),
+    "product_quantity": st.one_of(st.integers(-3, 9), st.none(), st.just("one"), st.just(2**40)),
+    "payment_means": st.one_of(st.sampled_from(["Card", " Transfer", "card"]), st.none(), st.just(7)),
+    "order_date": st.one_of(st.sampled_from(["2024-01-01 10:00:00", "2024-01-02 09:00:00",
+                                             "2024-02-30 10:00:00", "yesterday"]), st.none(), st.just(5)),
+    "delivery_date": st.one_of(st.sampled_from(["2024-01-01 10:00:00", "2024-01-03 09:00:00"]),
+                               st.none()),
+}
+payloads = st.fixed_dictionaries({}, optional={**key_values, "coupon": st.just("SAVE8")})
+
+
+@SETTINGS
+@given(objs=st.lists(st.tuples(payloads, st.sampled_from(["whole", "truncated", "array", "null"])),
+                     min_size=1, max_size=25))
+def test_feed_judge_matches_python_rules(spark, objs):
+    import json
+
+    from lodgemart.plans.feed import judge_feed
+
+    # Made-up feed submissions.
+    received = dt.datetime(2024, 1, 2, 8, 0)
+    rows = []
+    for i, (obj, shape) in enumerate(objs):
+        text = json.dumps(obj)
+        text = {"whole": text, "truncated": text[: max(1, len(text) // 2)],
+                "array": json.dumps([obj]), "null": None}[shape]
+        rows.append((i, received, "web", text))
+    feed = spark.createDataFrame(rows, "feed_id long, received_at timestamp_ntz, source string, payload string")
+    customers = spark.createDataFrame([(1,), (2,), (3,)], "customer_id long")
+    products = spark.createDataFrame([(1,), (2,), (4,)], "product_id long")
+    got = {r.feed_id: list(r.reasons) for r in judge_feed(feed, customers, products).collect()}
+    want = {i: python_reasons(text, received, {1, 2, 3}, {1, 2, 4}) for i, _, _, text in rows}
+    assert got == want
