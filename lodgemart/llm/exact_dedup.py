@@ -36,7 +36,7 @@ SPARE_DEPTH = 4
 
 def _cell(depth: int) -> Column:
     """The first ``depth`` bits of the key."""
-    return F.shiftrightunsigned("text_key", 64 - depth) if depth else F.lit(0).cast("long")
+    return F.shiftrightunsigned("text_key", 64 - depth)
 
 
 def split_buckets(entries: DataFrame, bucket_keys: int = BUCKET_KEYS) -> tuple[DataFrame, int]:
@@ -48,7 +48,7 @@ def split_buckets(entries: DataFrame, bucket_keys: int = BUCKET_KEYS) -> tuple[D
     """
     keys = entries.select("text_key").distinct()
     even = math.ceil(math.log2(max(1, keys.count() / bucket_keys)))
-    depth = even + SPARE_DEPTH if even else 0
+    depth = even + SPARE_DEPTH
     cells = saved(keys.groupBy(_cell(depth).alias("cell")).agg(F.count("*").alias("n")), "dedup-cells")
     ranges = cells.select("cell", "n", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("level"))
     start = F.expr(f"shiftleft(shiftright(cell, {depth} - level), {depth} - level)")
