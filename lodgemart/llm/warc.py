@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgemart.llm.rows import read_table
+from lodgemart.llm.rows import NO_ID, read_table
 from lodgemart.session import scratch_folder
 
 CAPTURED = "2025-01-01T00:00:00Z"
@@ -78,10 +78,11 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     records = facts.join(firsts, "sha256").withColumns({"record_type": kind, "one": F.lit(1)})
     records.select("page_id", "sha256", header_block().alias("header")).write.parquet(f"{path}/headers")
 
-    stored = pages.select("page_id", _payload().alias("payload")).withColumn("sha256", F.sha2("payload", 256))
-    same = stored["page_id"].eqNullSafe(firsts["first_id"]) & (stored["sha256"] == firsts["sha256"])
-    once = Window.partitionBy("sha256").orderBy("sha256")
-    (stored.join(firsts, same, "left_semi").withColumn("copy", F.row_number().over(once)).where("copy = 1")
+    known = lambda name: F.coalesce(name, F.lit(NO_ID)).alias("number")
+    stored = pages.select(known("page_id"), _payload().alias("payload")).withColumn("sha256", F.sha2("payload", 256))
+    once = Window.partitionBy("number", "sha256").orderBy("number")
+    (stored.join(firsts.select(known("first_id"), "sha256"), ["number", "sha256"], "left_semi")
+     .withColumn("copy", F.row_number().over(once)).where("copy = 1")
      .select("sha256", "payload").write.parquet(f"{path}/payloads"))
 
 
