@@ -6,8 +6,8 @@ state emits the ``EMITTED`` most frequent words with probabilities of its own.
 All other words share one class: a state emits the class, and the word is then
 drawn by its count in the corpus, whatever the state.
 
-* Word counts cover all training texts.  Each task knows the ``AT_HAND`` most
-  frequent words; only the others are looked up through a join.
+* Word counts cover all training texts.  Each task knows the most frequent
+  words, ``AT_HAND`` at most; only the others are looked up through a join.
 * Baum-Welch: every task runs forward and backward over runs of ``RUN`` words
   and returns expected counts, which Spark adds up per word.  The first rounds
   use a bounded sample of ``WARM_UP_TEXTS`` texts to find the states; the last
@@ -37,7 +37,8 @@ from lodgemart.llm.rows import held_out, read_table, saved
 
 STATES = 8
 EMITTED = (1 << 16) - 2
-AT_HAND = 200_000
+AT_HAND = 100_000
+LEVELS = 32
 RUN = 256
 WARM_UP_TEXTS, WARM_UP_ROUNDS, ROUNDS = 4000, 15, 2
 #: Pseudo-counts that each state gets, spread like the words of the corpus.
@@ -93,7 +94,12 @@ class Vocabulary:
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    top = counts.where(F.col("word") != END_SIGN).orderBy(F.desc("n"), "word").limit(AT_HAND).toPandas()
+    # Words by the logarithm of their count: a short list, from which follows how far down AT_HAND words reach.
+    level = F.floor(F.log2("n") * LEVELS)
+    sizes = counts.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
+    lowest = sizes["level"][sizes["count"].cumsum() <= AT_HAND].min() if len(sizes) else 0
+    top = counts.where((F.col("word") != END_SIGN) & (level >= F.lit(float(lowest)))).toPandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True])
     ends = counts.where(F.col("word") == END_SIGN).first()
     words, n = [END_SIGN, *top["word"]], np.array([ends["n"] if ends else 0, *top["n"]])
     return Vocabulary({word: i for i, word in enumerate(words)}, n, totals["tokens"], totals["words"])
