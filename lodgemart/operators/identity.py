@@ -9,26 +9,34 @@ partition's row count gives it an offset (a running sum over one row per
 partition), and a row's id is ``start + step * (offset + position)``, where
 ``position`` is its index inside its partition.  Only the per-partition
 counts -- one row per partition -- are combined globally.
-
-When a cheap bounded count proves the input holds at most
-``SINGLE_TASK_ROWS`` rows, one ordered window numbers it instead (the group
-is bounded and the order unique, so the numbering is deterministic), which
-saves the range sampling.  Either way the numbered rows are checkpointed, so
-later steps do not recompute the input.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgemart.session import checkpoint_root
 
-# Inputs proven to be at most this many rows are numbered in one task.
-SINGLE_TASK_ROWS = 1_000_000
+# Input bytes for each range partition.
+RANGE_BYTES = 256 * 1024 * 1024
+
+
+def range_partitions(df: DataFrame) -> int:
+    """How many ranges to sort ``df`` in: more for a larger input, and at least
+    ``spark.sql.shuffle.partitions``.
+
+    Follows the sizes of the tables that ``df`` reads, which are known without
+    running it.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    known = sum(size for size in sizes if size < 2 ** 62)  # in-memory rows without a size report a huge one
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, math.ceil(known / RANGE_BYTES))
 
 
 def assign_identity(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
@@ -38,39 +46,14 @@ def assign_identity(df: DataFrame, order_by: Sequence[str | Column], id_col: str
 
     ``order_by`` must be unique per row; ids are ``seed, seed + step, ...``,
     or continue after ``last`` (the last id already issued) when given.
-    ``num_partitions`` forces the distributed path with that many ranges.
+    ``num_partitions`` sets the number of ranges.
     """
     checkpoint_root(df.sparkSession)
     start = seed if last is None else last + step
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    if num_partitions is not None:
-        return _assign_distributed(df, order, id_col, start, step, num_partitions)
-    # The size check and the numbering both read the input; caching it for
-    # that span computes it once.  A lost cache block is recomputed from the
-    # (deterministic) plan.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if source.limit(SINGLE_TASK_ROWS + 1).count() > SINGLE_TASK_ROWS:
-            return _assign_distributed(source, order, id_col, start, step, None)
-        rank = F.row_number().over(Window.orderBy(*order))
-        return (source.withColumn(id_col, (F.lit(start) + F.lit(step) * (rank - 1)).cast("bigint"))
-                .checkpoint(eager=True))
-    finally:
-        source.unpersist()
-
-
-def _assign_distributed(df: DataFrame, order: list[Column], id_col: str, start: int, step: int,
-                        num_partitions: int | None) -> DataFrame:
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitioning samples its input in one job and shuffles it in
-    # another; caching the input for that span computes it once.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        frozen = (source.repartitionByRange(parts, *order)
-                  .sortWithinPartitions(*order)
-                  .checkpoint(eager=True))
-    finally:
-        source.unpersist()
+    frozen = (df.repartitionByRange(num_partitions or range_partitions(df), *order)
+              .sortWithinPartitions(*order)
+              .checkpoint(eager=True))
     part = F.spark_partition_id()
     positioned = frozen.select(
         "*", part.alias("__ai_part"),

@@ -9,47 +9,29 @@ whose rows began in earlier partitions then gets their totals added.  Only
 a key that is the first in its partition can continue from earlier
 partitions, and only from partitions where it is the last key, so the
 carry-ins come from one summary row per partition.
-
-When a bounded count proves the input holds at most ``SINGLE_TASK_ROWS``
-rows, a plain window per key is used instead: no group can exceed that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgemart.operators.identity import SINGLE_TASK_ROWS
+from lodgemart.operators.identity import range_partitions
 from lodgemart.session import checkpoint_root
 
 
-def _proven_small(df: DataFrame, num_partitions: int | None) -> bool:
-    return num_partitions is None and df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS
-
-
 def running_totals(df: DataFrame, key: str, order: Sequence[Column], value: str,
                    count_col: str, sum_col: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``count_col`` (1, 2, ... within the key, in ``order``) and
     ``sum_col`` (sum of non-NULL ``value`` up to and including the row, 0
     before any).  ``order`` must be unique within a key."""
-    if _proven_small(df, num_partitions):
-        w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                                Window.currentRow)
-        return df.select("*", F.count(F.lit(1)).over(w).cast("bigint").alias(count_col),
-                         F.coalesce(F.sum(value).over(w), F.lit(0)).alias(sum_col))
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
+    parts = num_partitions or range_partitions(df)
     sort = [F.col(key).asc_nulls_first(), *order]
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        frozen = (source.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
-                  .checkpoint(eager=True))
-    finally:
-        source.unpersist()
+    frozen = (df.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
+              .checkpoint(eager=True))
     tagged = frozen.withColumn("__rt_part", F.spark_partition_id())
     local = Window.partitionBy("__rt_part", key).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -67,12 +49,17 @@ def running_totals(df: DataFrame, key: str, order: Sequence[Column], value: str,
         F.max_by(F.struct(F.col(key).alias("k"), "__n", "__s"), rank).alias("__last"))
     ends = ends.select("__rt_part", "__first", F.col("__last.k").alias("__last_key"),
                        F.col("__last.__n").alias("__last_n"), F.col("__last.__s").alias("__last_s"))
-    later = ends.select("__rt_part", "__first")
-    earlier = ends.select(F.col("__rt_part").alias("__q"), "__last_key", "__last_n", "__last_s")
-    carry = (later.join(earlier, F.col("__first").eqNullSafe(F.col("__last_key"))
-                        & (F.col("__q") < F.col("__rt_part")), "inner")
-             .groupBy("__rt_part", "__first")
-             .agg(F.sum("__last_n").alias("__carry_n"), F.sum("__last_s").alias("__carry_s")))
+    # A key's rows end partition after partition until the last one it reaches,
+    # so a running sum per last key gives the totals carried into the next.
+    so_far = Window.partitionBy("__last_key").orderBy("__rt_part")
+    sums = ends.select("__rt_part", "__first", F.struct(
+        F.col("__last_key").alias("k"), F.sum("__last_n").over(so_far).alias("n"),
+        F.sum("__last_s").over(so_far).alias("s")).alias("__ended"))
+    before = F.lag("__ended").over(Window.orderBy("__rt_part"))
+    carry = (sums.select("__rt_part", "__first", before.alias("__before"))
+             .where(F.col("__before").isNotNull() & F.col("__first").eqNullSafe(F.col("__before.k")))
+             .select("__rt_part", "__first", F.col("__before.n").alias("__carry_n"),
+                     F.col("__before.s").alias("__carry_s")))
     # At most one carry row per partition.
     joined = with_local.join(F.broadcast(carry), "__rt_part", "left")
     first = F.col("__carry_n").isNotNull() & F.col(key).eqNullSafe(F.col("__first"))
@@ -95,19 +82,11 @@ def previous_per_key(df: DataFrame, key: str, order: Sequence[Column], columns:
     last row, found from one summary row per partition.
     """
     ascending = [o.asc_nulls_first() for o in order]
-    if _proven_small(df, num_partitions):
-        w = Window.partitionBy(key).orderBy(*ascending)
-        return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in columns])
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
+    parts = num_partitions or range_partitions(df)
     sort = [F.col(key).asc_nulls_first(), *ascending]
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        frozen = (source.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
-                  .checkpoint(eager=True))
-    finally:
-        source.unpersist()
+    frozen = (df.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
+              .checkpoint(eager=True))
     tagged = frozen.withColumn("__pp_part", F.spark_partition_id())
     local = Window.partitionBy("__pp_part", key).orderBy(*ascending)
     with_local = tagged.select(

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from lodgemart.operators.identity import assign_identity
 from lodgemart.operators.relational import apply_deltas, distinct_rows, flag_membership
-from lodgemart.sources.sinks import append_batch, write_snapshot
+from lodgemart.sources.sinks import append_batch, path_exists, write_once
 from lodgemart.sources.tables import read_table
 
 # Declared payload schema: key -> Spark type.
@@ -73,13 +73,19 @@ def judge_feed(feed: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     separate projections, before the checks read them.
     """
     rows = distinct_rows(feed.select("feed_id", "received_at", "source", "payload"))
-    parsed = rows.select("*", F.try_parse_json(F.col("payload")).alias("__v"))
-    text = F.trim(F.col("payload"))
+    # The parser stops after the first value.  Inside an array and inside an
+    # object, anything that follows the payload's object is an error or a
+    # second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"payload":'), F.col("payload"), F.lit("}")))
+    parsed = rows.select("*", listed.alias("__list"), held.isNotNull().alias("__held"))
+    parsed = parsed.select(*rows.columns, F.variant_get("__list", "$[0]", "variant").alias("__v"),
+                           (F.col("__held") & F.variant_get("__list", "$[1]", "variant").isNull()).alias("__single"))
     keys = [f.name for f in FEED_PAYLOAD_SCHEMA.fields]
     extracted = parsed.select(
         "feed_id", "received_at", "source", "payload",
         (F.coalesce(F.schema_of_variant(F.col("__v")).startswith("OBJECT"), F.lit(False))
-         & text.startswith("{") & text.endswith("}")).alias("__object"),
+         & F.col("__single")).alias("__object"),
         *[F.variant_get(F.col("__v"), f"$.{k}", "variant").alias(f"__raw_{k}") for k in keys])
     cols, tags = {}, []
     for field in FEED_PAYLOAD_SCHEMA.fields:
@@ -229,16 +235,13 @@ def run_ingest_order_feed(feed: DataFrame, orders: DataFrame, customers: DataFra
     """
     spark = feed.sparkSession
     state = state_dir.rstrip("/")
-    try:
-        loaded = spark.read.parquet(f"{state}/loaded").where(F.col("batch") != str(batch_id))
-        fresh = feed.join(loaded.select("feed_id"), "feed_id", "left_anti")
-    except Exception:
-        fresh = feed
-    try:
-        last = (spark.read.parquet(f"{state}/identity").where(F.col("batch") != str(batch_id))
-                .agg(F.max("last_id")).first()[0])
-    except Exception:
-        last = None
+    fresh, last = feed, None
+    if path_exists(spark, f"{state}/loaded"):
+        loaded = spark.read.schema("feed_id long, batch string").parquet(f"{state}/loaded")
+        fresh = feed.join(loaded.where(F.col("batch") != str(batch_id)).select("feed_id"), "feed_id", "left_anti")
+    if path_exists(spark, f"{state}/identity"):
+        issued = spark.read.schema("last_id long, batch string").parquet(f"{state}/identity")
+        last = issued.where(F.col("batch") != str(batch_id)).agg(F.max("last_id")).first()[0]
     if last is None:
         last = last_order_id(orders)
     judged = judge_feed(fresh, customers, products).checkpoint(eager=True)
@@ -247,7 +250,7 @@ def run_ingest_order_feed(feed: DataFrame, orders: DataFrame, customers: DataFra
                  f"{state}/quarantine", batch_id)
     append_batch(accepted.drop("feed_id"), f"{state}/orders", batch_id)
     deltas = accepted.select("product_id", (-F.col("product_quantity").cast("bigint")).alias("delta"))
-    write_snapshot(apply_deltas(products, "product_id", "quantity", deltas), products_out)
+    write_once(apply_deltas(products, "product_id", "quantity", deltas), products_out)
     new_last = accepted.agg(F.max("order_id")).first()[0]
     append_batch(spark.createDataFrame([(int(new_last if new_last is not None else last),)], "last_id long"),
                  f"{state}/identity", batch_id)

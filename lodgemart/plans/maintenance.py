@@ -237,16 +237,23 @@ def fresh_key_block(products: DataFrame) -> DataFrame:
     return numbered.select("old_id", "new_id")
 
 
+def key_map_conflicts(products: DataFrame, key_map: DataFrame) -> DataFrame:
+    """``(id, reason)`` for every id that forbids a key map: an old or new id
+    given more than once, or a new id that a product has already."""
+    repeated = [key_map.groupBy(F.col(name).alias("id")).count().where("count > 1")
+                .select("id", F.lit(f"repeated {name}").alias("reason")) for name in ("old_id", "new_id")]
+    taken = (key_map.select(F.col("new_id").alias("id")).distinct()
+             .join(products.select(F.col("product_id").alias("id")), "id", "left_semi")
+             .select("id", F.lit("new_id in use").alias("reason")))
+    return repeated[0].union(repeated[1]).union(taken)
+
+
 def rekey_products(products: DataFrame, orders: DataFrame, key_map: DataFrame) -> DataFrame:
     """Distinct orders with product ids carried through ``key_map``.
 
-    Refused (``RestrictViolation``) when a new id is already used by a
-    product that keeps its id.
+    Refused (``RestrictViolation``) if ``key_map_conflicts`` finds any.
     """
-    moving = key_map.select("old_id")
-    staying = products.join(moving, products["product_id"] == moving["old_id"], "left_anti")
-    clash = key_map.join(staying, key_map["new_id"] == staying["product_id"], "left_semi")
-    assert_unblocked(clash, "re-key")
+    assert_unblocked(key_map_conflicts(products, key_map), "re-key")
     return update_cascade(distinct_rows(orders.select(*ORDER_COLUMNS)), "product_id", key_map)
 
 
@@ -290,7 +297,7 @@ def identity_state(tables: dict[str, DataFrame]) -> DataFrame:
             F.lit(spec.name).alias("table_name"), F.lit(spec.key).alias("column_name"),
             F.lit(seed).cast("bigint").alias("seed"), F.lit(step).cast("bigint").alias("step"),
             "last_id",
-            F.coalesce(F.col("last_id") + F.lit(step), F.lit(seed)).cast("bigint").alias("next_id")))
+            F.greatest(F.col("last_id") + F.lit(step), F.lit(seed)).cast("bigint").alias("next_id")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -305,7 +312,7 @@ def identity_state_query(spark: SparkSession, base: str) -> DataFrame:
 IDENTITY_STATE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{s.name}' AS table_name, '{s.key}' AS column_name, CAST({s.identity[0]} AS BIGINT) AS seed, "
     f"CAST({s.identity[1]} AS BIGINT) AS step, CAST(max({s.key}) AS BIGINT) AS last_id, "
-    f"CAST(coalesce(max({s.key}) + {s.identity[1]}, {s.identity[0]}) AS BIGINT) AS next_id FROM {s.name}"
+    f"CAST(greatest(max({s.key}) + {s.identity[1]}, {s.identity[0]}) AS BIGINT) AS next_id FROM {s.name}"
     for s in ALL_TABLES if s.identity)
 
 

@@ -25,7 +25,7 @@ from lodgemart.functions.columns import (
 from lodgemart.functions.status import order_status
 from lodgemart.operators.relational import apply_deltas, distinct_rows, lookup, top_k
 from lodgemart.schema import MONEY
-from lodgemart.sources.sinks import write_new, write_snapshot
+from lodgemart.sources.sinks import path_exists, write_once, write_snapshot
 from lodgemart.sources.tables import read_table
 
 ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "product_quantity", "payment_means",
@@ -261,16 +261,12 @@ def run_stock_batch(products: DataFrame, deltas: DataFrame, batch_id: str, appli
     """
     spark = products.sparkSession
     marker = f"{applied_log.rstrip('/')}/batch={batch_id}"
-    try:
-        done = spark.read.parquet(marker).limit(1).count() > 0
-    except Exception:
-        done = False
-    if done:
-        return spark.read.parquet(products_out)
-    updated = apply_deltas(products, "product_id", "quantity", deltas)
-    out = write_snapshot(updated, products_out)
-    write_new(spark.range(1).select(F.lit(str(batch_id)).alias("batch_id"),
-                                    F.localtimestamp().alias("applied_at")), marker)
+    if path_exists(spark, marker):
+        return spark.read.parquet(spark.read.parquet(marker).first()["products_path"])
+    out = write_once(apply_deltas(products, "product_id", "quantity", deltas), products_out)
+    write_once(spark.range(1).select(F.lit(str(batch_id)).alias("batch_id"),
+                                     F.lit(products_out).alias("products_path"),
+                                     F.localtimestamp().alias("applied_at")), marker)
     return out
 
 

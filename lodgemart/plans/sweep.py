@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lodgemart import DEFAULT_AS_OF
 from lodgemart.functions.columns import as_of_literal, date_literal
 from lodgemart.operators.relational import flag_membership
-from lodgemart.sources.sinks import append_batch, path_exists, write_new, write_snapshot
+from lodgemart.sources.sinks import append_missing, path_exists, write_once
 from lodgemart.sources.tables import read_table
 
 MANAGEMENT = "Management"
@@ -119,16 +119,15 @@ def run_daily_unpaid_sweep(bookings: DataFrame, payments: DataFrame, log: DataFr
     """Run the scheduled job: write the swept bookings as a new snapshot and
     append the new log rows as the batch for ``as_of``.
 
-    Both outputs derive from the same inputs and ``as_of``; the log batch is
-    keyed by ``as_of``, so a retry after a failure rewrites the same batch
-    instead of logging twice.  Returns the appended log rows, read back.
+    A booking is logged unless the log or ``log_table`` holds it already, and
+    finished outputs are kept, so the job can run again with the same
+    arguments.  Returns the log rows of this ``as_of``.
     """
     new_log = daily_unpaid_sweep(bookings, payments, log, as_of)
     batch = str(as_of).replace(" ", "T").replace(":", "")
-    append_batch(new_log, log_table, batch)
-    swept = cancel_unpaid_bookings(bookings, payments, as_of).drop("cancelled_now")
-    write_snapshot(swept, bookings_out)
-    return bookings.sparkSession.read.parquet(f"{log_table.rstrip('/')}/batch={batch}")
+    logged = append_missing(new_log, log_table, batch, "booking_id")
+    write_once(cancel_unpaid_bookings(bookings, payments, as_of).drop("cancelled_now"), bookings_out)
+    return logged
 
 
 def sweep_backfill(bookings: DataFrame, payments: DataFrame, first_day: str = "2025-01-01",
@@ -228,14 +227,11 @@ def run_sweep_backfill(bookings: DataFrame, payments: DataFrame, bookings_out: s
                 *[F.when(F.col("__gone"), null_ts).otherwise(F.col(c)).alias(c)
                   if c in ("entry_date", "exit_date") else F.col(c) for c in state.columns])
             state_path = f"{states}/through={chunk_end.isoformat()}"
-            if path_exists(spark, f"{state_path}/_SUCCESS"):
-                state = spark.read.parquet(state_path)
-            else:
-                state = write_snapshot(swept, state_path)
-            write_new(spark.range(1).select(F.lit(chunk_end).alias("done_through")),
-                      f"{progress}/through={chunk_end.isoformat()}")
+            state = write_once(swept, state_path)
+            write_once(spark.range(1).select(F.lit(chunk_end).alias("done_through")),
+                       f"{progress}/through={chunk_end.isoformat()}")
             day = chunk_end + dt.timedelta(days=1)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    write_snapshot(state, bookings_out)
+    write_once(state, bookings_out)
     return spark.read.parquet(log_table)

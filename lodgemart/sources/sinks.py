@@ -5,10 +5,16 @@ new snapshot in a folder the caller names; such a folder must not exist yet
 (``write_new`` never replaces data).  Appends go to per-batch sub-folders
 (``batch=<id>``) that the job itself creates and, when the same batch is
 run again, rewrites whole, so a retry never appends twice.
+
+Outputs that a retried job must find again go through ``write_once``: rows
+are written to a folder beside the target and moved there when complete, so
+the target is either absent or whole.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -41,3 +47,31 @@ def append_batch(df: DataFrame, table_path: str, batch_id: str | int) -> None:
     replaces it instead of appending it twice.
     """
     df.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch={batch_id}")
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``; it is written from ``df`` unless it is there already."""
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        staged = f"{path.rstrip('/')}.{uuid.uuid4().hex[:12]}.staged"
+        write_new(df, staged)
+        jvm = spark.sparkContext._jvm
+        source, target = jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(path)
+        if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+            raise OSError(f"could not move {staged} to {path}")
+    return spark.read.parquet(path)
+
+
+def append_missing(df: DataFrame, table_path: str, batch_id: str | int, key: str) -> DataFrame:
+    """Add the rows of ``df`` whose ``key`` the table does not hold yet to batch ``batch_id``.
+
+    Rows already stored stay, so running the same batch again neither repeats
+    nor loses any.  Returns the whole batch.
+    """
+    spark = df.sparkSession
+    folder = f"{table_path.rstrip('/')}/batch={batch_id}"
+    if path_exists(spark, table_path):
+        stored = spark.read.schema(df.schema).parquet(table_path).select(key)
+        df = df.join(stored, key, "left_anti").select(*df.columns)
+    df.write.mode("append").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

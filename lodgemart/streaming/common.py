@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.schema import TableSpec
+from lodgemart.sources.sinks import path_exists
 from lodgemart.sources.tables import conform
 
 
@@ -57,10 +58,9 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All micro-batch outputs of ``table`` with their ``batch`` number; an
     empty frame of ``schema`` when nothing was written yet."""
-    try:
-        return spark.read.parquet(table)
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, batch int")
+    if path_exists(spark, table):
+        return spark.read.schema(f"{schema}, batch int").parquet(table)
+    return spark.createDataFrame([], f"{schema}, batch int")
 
 
 def latest_per_batch(df: DataFrame, key: str, columns: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from lodgemart.functions.columns import as_of_literal
 from lodgemart.plans.sweep import sweep_log_rows
 from lodgemart.schema import BOOKING_PAYMENTS
 from lodgemart.session import scratch_folder
-from lodgemart.sources.sinks import append_batch, write_snapshot
+from lodgemart.sources.sinks import append_missing, write_once
 from lodgemart.sources.tables import read_table, table_path
 from lodgemart.streaming.common import read_batches, read_stream, run_until_caught_up, write_batch
 
@@ -58,9 +58,9 @@ def run_incremental_sweep(spark: SparkSession, bookings: DataFrame, payments_pat
     null_ts = F.lit(None).cast("timestamp_ntz")
     swept = flagged.select(*[F.when(F.col("__gone").isNotNull(), null_ts).otherwise(F.col(c)).alias(c)
                              if c in ("entry_date", "exit_date") else F.col(c) for c in bookings.columns])
-    write_snapshot(swept, bookings_out)
+    write_once(swept, bookings_out)
     batch = str(as_of).replace(" ", "T").replace(":", "")
-    append_batch(sweep_log_rows(cancelled.select("id"), log, as_of), log_table, batch)
+    append_missing(sweep_log_rows(cancelled.select("id"), log, as_of), log_table, batch, "booking_id")
     return cancelled
 
 

@@ -44,3 +44,17 @@ def test_payload_edge_cases(spark):
     for k in (4, 5, 6):
         assert judged[k].reasons == ["malformed"]
     assert judged[7].reasons == ["foreign_key:customer_id", "type:order_date"]
+
+
+def test_payload_is_exactly_one_object(spark):
+    # Payloads made up for the test: white space around one object is fine, anything else after it is not.
+    order = '{"customer_id": 1, "product_id": 1, "product_quantity": 2}'
+    good = [order, f"\n\t {order} \r\n"]
+    bad = [f'{order} {{"x": 1}}', f"{order} junk}}", f"{order}, {order}", f"{order}] [1", f'{order}] {{"a": 1}}',
+           f"{order}}} x", f"{order},", "", "{}{}"]
+    rows = [(i, payload) for i, payload in enumerate(good + bad)]
+    f = spark.createDataFrame(rows, "feed_id long, payload string").selectExpr(
+        "feed_id", "TIMESTAMP_NTZ'2024-01-01 08:00:00' AS received_at", "'web' AS source", "payload")
+    one = spark.createDataFrame([(1, 1)], "customer_id long, product_id long")
+    judged = {r.feed_id: r.reasons for r in feed.judge_feed(f, one, one).collect()}
+    assert [judged[i] for i in range(len(rows))] == [[]] * len(good) + [["malformed"]] * len(bad)

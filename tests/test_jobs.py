@@ -30,6 +30,36 @@ def test_daily_sweep_rerun_changes_nothing(spark, scratch_dir):
     assert sweep.daily_unpaid_sweep(swept, p, full_log).count() == 0
 
 
+def test_sweep_runs_again_with_any_inputs(spark, scratch_dir):
+    base = data_dir(BASE)
+    b, p, log = (read_table(spark, base, n) for n in ("bookings", "booking_payments", "cancelled_bookings"))
+    out_b, log_t = os.path.join(scratch_dir, "again"), os.path.join(scratch_dir, "again-log")
+    logged = sorted(r.booking_id for r in sweep.run_daily_unpaid_sweep(b, p, log, out_b, log_t).collect())
+    swept = spark.read.parquet(out_b)
+    full_log = log.unionByName(spark.read.parquet(log_t).drop("batch"))
+    for bookings, so_far in ((b, log), (swept, log), (b, full_log), (swept, full_log)):
+        sweep.run_daily_unpaid_sweep(bookings, p, so_far, out_b, log_t)
+        assert sorted(r.booking_id for r in spark.read.parquet(log_t).collect()) == logged
+
+
+def test_sweep_continues_after_a_stop_between_its_writes(spark, scratch_dir):
+    base = data_dir(BASE)
+    b, p, log = (read_table(spark, base, n) for n in ("bookings", "booking_payments", "cancelled_bookings"))
+    log_t, out_b = os.path.join(scratch_dir, "stopped-log"), os.path.join(scratch_dir, "stopped")
+    os.makedirs(os.path.join(log_t, "batch=2025-11-20T103000", "_temporary"))
+    once = sweep.run_daily_unpaid_sweep(b, p, log, out_b, log_t)
+    assert once.count() == sweep.daily_unpaid_sweep(b, p, log).count() == spark.read.parquet(log_t).count()
+
+
+def test_stock_batch_remembers_where_it_wrote(spark, scratch_dir):
+    products = spark.createDataFrame([(1, 5)], "product_id long, quantity int")
+    deltas = spark.createDataFrame([(1, 2)], "product_id long, delta long")
+    log = os.path.join(scratch_dir, "applied-at")
+    shop.run_stock_batch(products, deltas, "d-1", log, os.path.join(scratch_dir, "stock-1"))
+    again = shop.run_stock_batch(products, deltas, "d-1", log, os.path.join(scratch_dir, "stock-2"))
+    assert [r.quantity for r in again.collect()] == [7]
+
+
 def test_snapshot_keeps_costs_after_reprice(spark, scratch_dir):
     base = data_dir(BASE)
     orders = read_table(spark, base, "shop_orders")
