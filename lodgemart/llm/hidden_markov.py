@@ -89,7 +89,7 @@ class Vocabulary:
 
     @property
     def other_words(self) -> int:
-        return self.words - min(len(self.counts), EMITTED)
+        return self.words - int((self.counts[:EMITTED] > 0).sum())
 
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
