@@ -73,7 +73,7 @@ def test_exact_copies(docs, empty):
 def test_matches_sql(spark, folder, table, query, sql):
     base = data_dir(folder)
     tables = duck(base)
-    tables.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{base}/{table}.parquet')")
+    tables.execute(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM read_parquet('{base}/{table}.parquet')")
     columns = [name for name in query(spark, base).columns if name in sql]
     assert_same(query(spark, base).select(*columns), tables, sql, table)
 
