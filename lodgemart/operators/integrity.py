@@ -6,9 +6,10 @@ the sorted list of rules it breaks, in one projection plus one join per key
 or reference; ``split`` turns that into accepted rows and a quarantine.
 
 Rule names: ``not_null:<col>``, ``primary_key:<key>``, ``foreign_key:<col>``,
-``check:<name>``, ``domain:<col>``, ``length:<col>``.  As in SQL, a NULL
-passes checks, value lists and references; only ``not_null`` and the primary
-key reject it.
+``check:<name>``, ``domain:<col>``, ``length:<col>``, ``range:<col>``.  As in
+SQL, a NULL passes checks, value lists and references; only ``not_null`` and
+the primary key reject it.  Ranges are checked only where a caller names the
+``range`` kind, since the columns are wider here than first declared.
 """
 
 from __future__ import annotations
@@ -53,6 +54,10 @@ def length_condition(col: str, max_length: int) -> Column:
     return F.coalesce(text_length(F.col(col)) > max_length, F.lit(False))
 
 
+def range_condition(col: str, bounds: tuple[int, int]) -> Column:
+    return F.coalesce(~F.col(col).between(*bounds), F.lit(False))
+
+
 def duplicate_key_flag(df: DataFrame, key: str, flag: str) -> DataFrame:
     """Flag rows whose key is held by another distinct row of ``df``."""
     dupes = (df.where(F.col(key).isNotNull())
@@ -99,6 +104,9 @@ def violations(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
     if "length" in kinds:
         for c, n in spec.lengths.items():
             tags.append(F.when(length_condition(c, n), F.lit(f"length:{c}")))
+    if "range" in kinds:
+        for c, bounds in spec.ranges.items():
+            tags.append(F.when(range_condition(c, bounds), F.lit(f"range:{c}")))
     helper = [c for c in tagged.columns if c.startswith("__")]
     arr = F.array(*tags) if tags else F.array().cast("array<string>")
     return (tagged.withColumn(column, F.array_sort(F.array_compact(arr)))

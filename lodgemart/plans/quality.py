@@ -9,13 +9,16 @@ are unioned, never joined to each other.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import text_length
 from lodgemart.operators.integrity import (
-    ALL_KINDS, ValidationError, check_condition, domain_condition, split, violations,
+    ALL_KINDS, ValidationError, check_condition, domain_condition, length_condition, range_condition, split,
+    violations,
 )
 from lodgemart.operators.referential import assert_unblocked
 from lodgemart.operators.relational import distinct_rows
@@ -249,8 +252,9 @@ def length_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     for spec in ALL_TABLES:
         if not spec.lengths:
             continue
-        d = distinct_rows(tables[spec.name])
         cols = list(spec.lengths.items())
+        too_long = reduce(or_, [length_condition(c, n) for c, n in cols])
+        d = distinct_rows(tables[spec.name].where(too_long))
         # One pass per table: each row yields one entry per too-long column.
         entries = F.array_compact(F.array(*[
             F.when(text_length(F.col(c)) > n,
@@ -286,6 +290,37 @@ def _length_sql() -> str:
 LENGTH_VIOLATIONS_SQL = _length_sql()
 
 
+def range_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Numbers outside the range of their declared column type, one row per stored row and column."""
+    frames = []
+    for spec in ALL_TABLES:
+        if not spec.ranges:
+            continue
+        outside = reduce(or_, [range_condition(c, bounds) for c, bounds in spec.ranges.items()])
+        entries = F.array_compact(F.array(*[
+            F.when(range_condition(c, (low, high)),
+                   F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value"),
+                            F.lit(low).cast("bigint").alias("min_value"),
+                            F.lit(high).cast("bigint").alias("max_value")))
+            for c, (low, high) in spec.ranges.items()]))
+        frames.append(distinct_rows(tables[spec.name].where(outside))
+                      .select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("key_value"),
+                              F.explode(entries).alias("e"))
+                      .select("table_name", "key_value", "e.*"))
+    return _union(frames)
+
+
+def range_violations_query(spark: SparkSession, base: str) -> DataFrame:
+    return range_violations(_tables(spark, base, [s.name for s in ALL_TABLES if s.ranges]))
+
+
+RANGE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS table_name, {s.key} AS key_value, '{c}' AS column_name, CAST({c} AS BIGINT) AS value, "
+    f"CAST({low} AS BIGINT) AS min_value, CAST({high} AS BIGINT) AS max_value "
+    f"FROM (SELECT DISTINCT * FROM {s.name}) WHERE {c} < {low} OR {c} > {high}"
+    for s in ALL_TABLES for c, (low, high) in s.ranges.items())
+
+
 # --------------------------------------------------------------------------
 # Validated loads
 # --------------------------------------------------------------------------

@@ -204,7 +204,7 @@ FROM customers
 
 def order_deltas(orders: DataFrame) -> DataFrame:
     """``(product_id, delta)``: minus the ordered quantity of each distinct order."""
-    return (distinct_rows(orders.select(*ORDER_COLUMNS))
+    return (distinct_rows(orders.select("order_id", "product_id", "product_quantity"))
             .select("product_id", (-F.col("product_quantity").cast("bigint")).alias("delta")))
 
 
@@ -274,7 +274,8 @@ def stock_on_hand(products: DataFrame, orders: DataFrame, purchases: DataFrame)
     """Opening stock, purchased, ordered and current stock per product."""
     bought = (purchases.where(F.col("product_id").isNotNull()).groupBy("product_id")
               .agg(F.sum("quantity_purchased").cast("bigint").alias("purchased")))
-    sold = (distinct_rows(orders.select(*ORDER_COLUMNS)).where(F.col("product_id").isNotNull())
+    sold = (distinct_rows(orders.select("order_id", "product_id", "product_quantity"))
+            .where(F.col("product_id").isNotNull())
             .groupBy("product_id").agg(F.sum("product_quantity").cast("bigint").alias("ordered")))
     joined = (products.select("product_id", F.col("quantity").alias("opening_quantity"))
               .join(bought, "product_id", "left").join(sold, "product_id", "left"))

@@ -46,6 +46,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     domains: dict[str, tuple[str, ...]] = field(default_factory=dict)
     lengths: dict[str, int] = field(default_factory=dict)
+    ranges: dict[str, tuple[int, int]] = field(default_factory=dict)
     checks: tuple[Check, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     identity: tuple[int, int] | None = None  # (seed, step)
@@ -72,6 +73,10 @@ FLOOR_LOCATIONS = ("First-Floor", "Last-Floor")
 CANCEL_INITIATORS = ("Clients", "Management")
 GENDERS = ("M", "F")
 
+# Least and greatest value of the declared small number types.
+TINYINT = (0, 255)
+SMALLINT = (-32768, 32767)
+
 # Placeholder guest that bookings of deleted guests point to.
 DELETED_GUEST_ID = -1
 
@@ -87,6 +92,9 @@ ROOM_STRUCTURES = TableSpec(
               "number_of_beds", "bed_type", "number_of_fans"),
     domains={"room_type": ROOM_TYPES},
     lengths={"room_type": 20, "bed_type": 20},
+    ranges=dict.fromkeys(("length", "breadth", "number_of_occupants", "number_of_beds", "number_of_fans",
+                          "number_of_televisions", "number_of_ac", "number_of_chairs", "number_of_tables"),
+                         TINYINT),
     checks=(Check("day_price_positive", "positive", ("day_price",)),),
     identity=(1, 1),
 )
@@ -187,6 +195,7 @@ PRODUCTS = TableSpec(
     key="product_id",
     required=("product_name", "unit_price", "quantity"),
     lengths={"product_name": 50},
+    ranges={"quantity": SMALLINT},
     identity=(1, 1),
 )
 
@@ -198,6 +207,7 @@ SHOP_ORDERS = TableSpec(
     key="order_id",
     required=("customer_id", "product_id", "product_quantity"),
     lengths={"payment_means": 20},
+    ranges={"product_quantity": SMALLINT},
     checks=(Check("order_before_delivery", "before", ("order_date", "delivery_date")),),
     foreign_keys=(
         ForeignKey("customer_id", "customers", "customer_id", on_delete="cascade",
@@ -213,6 +223,7 @@ PURCHASES = TableSpec(
     name="purchases",
     columns=(("transaction_id", KEY), ("product_id", KEY), ("quantity_purchased", INT)),
     key="transaction_id",
+    ranges={"quantity_purchased": SMALLINT},
     required=("quantity_purchased",),
     foreign_keys=(ForeignKey("product_id", "products", "product_id",
                              on_delete="set_default", on_update="cascade", default=None),),

@@ -14,7 +14,7 @@ from lodgemart.session import build_session
 
 TABLES = ("room_structures", "rooms", "guests", "bookings", "booking_payments",
           "cancelled_bookings", "customers", "customer_addresses", "products",
-          "shop_orders", "purchases", "order_feed", "customer", "part", "lineitem",
+          "shop_orders", "purchases", "purchase_dates", "order_feed", "customer", "part", "lineitem",
           "nation", "region", "documents", "pages")
 
 

@@ -2,10 +2,10 @@
 
 import pytest
 
-from lodgemart.plans import feed, hotel, maintenance, quality, shop, sweep
+from lodgemart.plans import feed, hotel, maintenance, quality, shop, sweep, trends
 from tests.conftest import data_dir
 
-QUERIES = [getattr(m, n) for m in (hotel, shop, sweep, quality, feed, maintenance)
+QUERIES = [getattr(m, n) for m in (hotel, shop, sweep, quality, feed, maintenance, trends)
            for n in sorted(dir(m)) if n.endswith("_query")]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
