@@ -213,8 +213,11 @@ def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     for spec in ALL_TABLES:
         for fk in spec.foreign_keys:
             # Anti-join first, then de-duplicate only the orphan rows: the
-            # same set as de-duplicating the whole child table first.
+            # same set as de-duplicating the whole child table first.  Rows
+            # equal in their key are copies, so key and reference are enough.
             child = tables[spec.name].where(F.col(fk.column).isNotNull())
+            if spec.key:
+                child = child.select(*{spec.key, fk.column})
             parent = tables[fk.parent].select(F.col(fk.parent_column).alias("__pk"))
             orphans = distinct_rows(child.join(parent, child[fk.column] == parent["__pk"], "left_anti"))
             frames.append(orphans.groupBy(fk.column).agg(F.count(F.lit(1)).alias("child_rows"))
