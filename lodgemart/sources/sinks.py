@@ -7,8 +7,8 @@ new snapshot in a folder the caller names; such a folder must not exist yet
 run again, rewrites whole, so a retry never appends twice.
 
 Outputs that a retried job must find again go through ``write_once``: rows
-are written to a folder beside the target and moved there when complete, so
-the target is either absent or whole.
+are written to a hidden folder beside the target and moved there when
+complete, so the target is either absent or whole.
 """
 
 from __future__ import annotations
@@ -53,7 +53,8 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     """The table at ``path``; it is written from ``df`` unless it is there already."""
     spark = df.sparkSession
     if not path_exists(spark, path):
-        staged = f"{path.rstrip('/')}.{uuid.uuid4().hex[:12]}.staged"
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        staged = f"{folder}/.{name}.{uuid.uuid4().hex[:12]}"
         write_new(df, staged)
         jvm = spark.sparkContext._jvm
         source, target = jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(path)

@@ -2,8 +2,8 @@
 
 Payments are deduplicated on their confirmation id, then counted and summed
 per booking in update mode: the state holds one running total per booking
-with payments, and each batch writes the totals it changed.  The balance
-of a booking is its cost minus its latest total.
+with payments.  Each batch merges the totals it changed into the table
+``totals`` and brings the table ``balances`` up to date: cost minus total.
 """
 
 from __future__ import annotations
@@ -17,9 +17,7 @@ from lodgemart.plans.hotel import (
 from lodgemart.schema import BOOKING_PAYMENTS
 from lodgemart.session import scratch_folder
 from lodgemart.sources.tables import read_table, table_path
-from lodgemart.streaming.common import (
-    latest_per_batch, read_batches, read_stream, run_until_caught_up, write_batch,
-)
+from lodgemart.streaming.common import VersionedTable, read_stream, run_until_caught_up
 
 
 def stream_booking_balances(spark: SparkSession, payments_path: str, bookings: DataFrame,
@@ -31,17 +29,18 @@ def stream_booking_balances(spark: SparkSession, payments_path: str, bookings: D
               .groupBy("booking_id")
               .agg(F.count(F.lit(1)).alias("payments"),
                    F.coalesce(F.sum("amount_paid"), F.lit(0)).alias("amount_paid_total")))
-    table = f"{work_dir.rstrip('/')}/totals"
+    costs = booking_costs(bookings.select("id", "room_id", "entry_date", "exit_date"),
+                          room_prices(rooms, structures))
+    work = work_dir.rstrip("/")
+    paid = VersionedTable(spark, f"{work}/totals",
+                          "booking_id long, payments long, amount_paid_total decimal(29,4)")
+    balances = VersionedTable(spark, f"{work}/balances", balances_from_totals(costs, paid.read()).schema)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        balances.write(balances_from_totals(costs, paid.merge(batch, "booking_id", batch_id)), batch_id)
 
     run_until_caught_up(totals, work_dir, "balances", "update", each_batch)
-    written = read_batches(spark, table, "booking_id long, payments long, amount_paid_total decimal(29,4)")
-    latest = latest_per_batch(written, "booking_id", ["payments", "amount_paid_total"])
-    costs = booking_costs(bookings.select("id", "room_id", "entry_date", "exit_date"),
-                          room_prices(rooms, structures))
-    return balances_from_totals(costs, latest)
+    return balances_from_totals(costs, paid.read())
 
 
 def stream_booking_balances_query(spark: SparkSession, base: str) -> DataFrame:

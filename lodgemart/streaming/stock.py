@@ -3,8 +3,8 @@
 Orders are deduplicated on their id in the state store (a repeat arriving in
 a later batch counts once), unioned with purchases as signed deltas, and
 summed per product in update mode: the state holds one running total per
-product, and each batch writes the totals it changed.  Current stock is the
-opening stock plus each product's latest total.
+product.  Each batch merges the totals it changed into the table ``totals``
+and brings the table ``stock`` up to date: opening stock plus total.
 """
 
 from __future__ import annotations
@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from lodgemart.schema import PURCHASES, SHOP_ORDERS
 from lodgemart.session import scratch_folder
 from lodgemart.sources.tables import read_table, table_path
-from lodgemart.streaming.common import (
-    latest_per_batch, read_batches, read_stream, run_until_caught_up, write_batch,
-)
+from lodgemart.streaming.common import VersionedTable, read_stream, run_until_caught_up
 
 
 def stream_stock(spark: SparkSession, products: DataFrame, orders_path: str, purchases_path: str,
@@ -30,18 +28,19 @@ def stream_stock(spark: SparkSession, products: DataFrame, orders_path: str, pur
               .select("product_id", F.col("quantity_purchased").cast("bigint").alias("delta")))
     totals = (orders.unionByName(bought).where(F.col("product_id").isNotNull())
               .groupBy("product_id").agg(F.sum("delta").alias("total")))
-    table = f"{work_dir.rstrip('/')}/totals"
+    work = work_dir.rstrip("/")
+    moved = VersionedTable(spark, f"{work}/totals", "product_id long, total long")
+    stock = VersionedTable(spark, f"{work}/stock", "product_id long, quantity long")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        stock.write(current_stock(products, moved.merge(batch, "product_id", batch_id)), batch_id)
 
     run_until_caught_up(totals, work_dir, "stock", "update", each_batch)
-    return current_stock(products, read_batches(spark, table, "product_id long, total long"))
+    return current_stock(products, moved.read())
 
 
-def current_stock(products: DataFrame, batches: DataFrame) -> DataFrame:
-    latest = latest_per_batch(batches, "product_id", ["total"])
-    joined = products.select("product_id", "quantity").join(latest, "product_id", "left")
+def current_stock(products: DataFrame, totals: DataFrame) -> DataFrame:
+    joined = products.select("product_id", "quantity").join(totals, "product_id", "left")
     return joined.select("product_id", (F.col("quantity").cast("bigint")
                                         + F.coalesce(F.col("total"), F.lit(0))).alias("quantity"))
 

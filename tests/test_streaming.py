@@ -61,6 +61,10 @@ def test_stream_stock_survives_restart(spark, scratch_dir):
     got = stock.stream_stock(spark, products, orders_dir, purch_dir, work, max_files_per_trigger=1)
     want = shop.stock_on_hand_query(spark, base).select("product_id", "quantity")
     assert same(got, want)
+    versions = [name for name in os.listdir(os.path.join(work, "stock")) if name.startswith("version=")]
+    assert len(versions) == 2  # one for each run, however many batches it had
+    newest = max(versions, key=lambda name: int(name.removeprefix("version=")))
+    assert same(spark.read.parquet(os.path.join(work, "stock", newest)), want)
 
 
 def test_stream_balances_and_deficits_survive_restart(spark, scratch_dir):
