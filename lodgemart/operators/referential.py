@@ -59,7 +59,7 @@ def blocking_children(child: DataFrame, fk: str, deleted: DataFrame, key: str) -
     """``(parent_key, child_rows)`` for deleted keys that children still
     refer to; distinct child rows are counted."""
     gone = _keys(deleted, key)
-    hits = child.dropDuplicates().join(gone, child[fk] == gone["__del"], "inner")
+    hits = child.join(gone, child[fk] == gone["__del"], "inner").dropDuplicates()
     return hits.groupBy(F.col("__del").alias("parent_key")).agg(
         F.count(F.lit(1)).alias("child_rows"))
 

@@ -21,7 +21,9 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows repeated exactly count once.
 
     The shuffle hashes whole rows, so it stays balanced even when one key
-    (a booking, a product) holds a large share of the rows.
+    (a booking, a product) holds a large share of the rows.  Rows equal in
+    their table's key are copies, so callers select the key and the columns
+    they need first.
     """
     return df.dropDuplicates()
 

@@ -259,7 +259,7 @@ FROM pay p LEFT JOIN costed c ON c.id = p.booking_id
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """``booking_id -> payments, amount_paid_total`` over distinct rows."""
-    return (distinct_rows(payments)
+    return (distinct_rows(payments.select("confirmation_id", "booking_id", "amount_paid"))
             .groupBy("booking_id")
             .agg(F.count(F.lit(1)).alias("payments"),
                  money(F.coalesce(F.sum("amount_paid"), F.lit(0))).alias("amount_paid_total")))
@@ -305,8 +305,7 @@ FROM costed c LEFT JOIN tot t ON t.booking_id = c.id
 
 def payments_after_entry(payments: DataFrame, bookings: DataFrame) -> DataFrame:
     """Payments made after check-in, with the calendar days late."""
-    pay = distinct_rows(payments).select("confirmation_id", "booking_id",
-                                                       "date_of_payment")
+    pay = distinct_rows(payments.select("confirmation_id", "booking_id", "date_of_payment"))
     b = bookings.select(F.col("id").alias("bid"), "entry_date")
     joined = pay.join(b, pay["booking_id"] == b["bid"], "inner")
     return (joined.where(F.col("date_of_payment") > F.col("entry_date"))
@@ -349,7 +348,7 @@ def guest_history(guests: DataFrame, bookings: DataFrame, rooms: DataFrame,
         F.count(F.when(F.col("entry_date").isNull(), 1)).alias("cancelled"),
         F.sum(F.when(stay, F.col("nights"))).alias("nights"),
         F.sum(F.when(stay, F.col("booking_total_cost"))).alias("total_cost"))
-    paid = (distinct_rows(payments).where(F.col("client_id").isNotNull())
+    paid = (distinct_rows(payments.select("confirmation_id", "client_id", "amount_paid")).where(F.col("client_id").isNotNull())
             .groupBy(F.col("client_id").alias("payer_id"))
             .agg(F.sum("amount_paid").alias("paid")))
     joined = (guests.select("id")

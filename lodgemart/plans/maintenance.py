@@ -190,8 +190,7 @@ def delete_products_purchases(orders: DataFrame, purchases: DataFrame,
     delete is refused and the purchases come back unchanged; otherwise
     purchases of deleted products keep their rows with a NULL product id.
     """
-    blocking = blocking_children(distinct_rows(orders.select(*ORDER_COLUMNS)), "product_id",
-                                 deleted, "key")
+    blocking = blocking_children(orders.select("order_id", "product_id"), "product_id", deleted, "key")
     refused = blocking.limit(1).count() > 0
     if refused:
         return purchases, blocking

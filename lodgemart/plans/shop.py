@@ -67,7 +67,7 @@ FROM (SELECT DISTINCT * FROM shop_orders) o LEFT JOIN products p ON p.product_id
 def order_status_counts(orders: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distinct orders per delivery status at ``as_of``."""
     t = as_of_literal(as_of)
-    return (distinct_rows(orders.select(*ORDER_COLUMNS))
+    return (distinct_rows(orders.select("order_id", "delivery_date"))
             .select(order_status(F.col("delivery_date"), t).alias("order_status"))
             .groupBy("order_status").agg(F.count(F.lit(1)).alias("orders")))
 
@@ -112,7 +112,7 @@ def reprice_orders(orders: DataFrame, products: DataFrame, new_prices: DataFrame
     changes = (new_prices.select("product_id", F.col("unit_price").cast(MONEY).alias("new_price"))
                .join(products.select("product_id", F.col("unit_price").alias("old_price")),
                      "product_id", "inner"))
-    o = distinct_rows(orders.select(*ORDER_COLUMNS))
+    o = distinct_rows(orders.select("order_id", "product_id", "product_quantity"))
     return (o.join(changes, "product_id", "inner")
             .select("order_id", "product_id",
                     money(F.col("old_price") * F.col("product_quantity")).alias("old_cost"),
@@ -329,7 +329,8 @@ def product_sales_monthly(orders: DataFrame, products: DataFrame) -> DataFrame:
     Orders are summed per (product, month) first; the price join then sees
     one row per group, and revenue is price x units.
     """
-    o = distinct_rows(orders.select(*ORDER_COLUMNS)).where(F.col("order_date").isNotNull())
+    o = distinct_rows(orders.where(F.col("order_date").isNotNull())
+                      .select("order_id", "product_id", "product_quantity", "order_date"))
     per = (o.groupBy("product_id", month_start(F.col("order_date")).alias("month"))
            .agg(F.count(F.lit(1)).alias("orders"),
                 F.sum("product_quantity").cast("bigint").alias("units")))
@@ -356,7 +357,7 @@ def customer_order_summary(customers: DataFrame, orders: DataFrame, products: Da
     """Per customer: orders, units, spend at today's prices, first and last
     order dates.  Orders are pre-aggregated per (customer, product) so the
     price join and the final per-customer sum see compact rows."""
-    o = distinct_rows(orders.select(*ORDER_COLUMNS))
+    o = distinct_rows(orders.select("order_id", "customer_id", "product_id", "product_quantity", "order_date"))
     per_cp = (o.groupBy("customer_id", "product_id")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("product_quantity").alias("q"),
                    F.min("order_date").alias("first"), F.max("order_date").alias("last")))
@@ -396,7 +397,7 @@ FROM customers c LEFT JOIN agg a ON a.customer_id = c.customer_id
 def top_products(products: DataFrame, orders: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest order revenue at today's prices
     (ties to the smaller id); a top-k, not a full sort."""
-    per = (distinct_rows(orders.select(*ORDER_COLUMNS)).where(F.col("product_id").isNotNull())
+    per = (distinct_rows(orders.select("order_id", "product_id", "product_quantity")).where(F.col("product_id").isNotNull())
            .groupBy("product_id").agg(F.sum("product_quantity").cast("bigint").alias("units")))
     joined = products.select("product_id", "unit_price").join(per, "product_id", "left")
     units = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
@@ -434,7 +435,7 @@ def payment_means_mix(orders: DataFrame) -> DataFrame:
     ' Transfer' and 'transfer' are one); orders without one form their own
     NULL group.  ``share`` is the group's orders over the month's orders.
     """
-    o = distinct_rows(orders.select(*ORDER_COLUMNS)).where(F.col("order_date").isNotNull())
+    o = distinct_rows(orders.where(F.col("order_date").isNotNull()).select("order_id", "payment_means", "order_date"))
     per = (o.groupBy(month_start(F.col("order_date")).alias("month"),
                      norm_label(F.col("payment_means")).alias("payment_means"))
            .agg(F.count(F.lit(1)).alias("orders")))
