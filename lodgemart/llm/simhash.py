@@ -137,26 +137,29 @@ def units_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """doc_id, text_key, fingerprint (hexadecimal) and component_id of every row."""
+    """doc_id, text_key, fingerprint (hexadecimal), root and component_id of every row.
+
+    ``root`` is a fingerprint and tells all components apart; ``component_id``
+    is shared by components whose smallest doc_id is the same or missing.
+    """
     prints = saved(fingerprints(docs, shingle_words), "simhash")
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     groups = saved(connected_components(links(distinct, max_bits)), "simhash-groups")
     rooted = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = saved(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "simhash-smallest")
-    named = saved(rooted.join(smallest, "root").select("fingerprint", "component_id"), "simhash-named")
+    named = saved(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "simhash-named")
     return prints.join(named, "fingerprint").select(
-        "doc_id", "text_key", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", "text_key", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with the document of smallest id of each component, all columns kept."""
     found = near_duplicates(docs, shingle_words, max_bits)
     first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return keep_rows(docs, first.groupBy("component_id").agg(F.min("text_key").alias("text_key"))
-                     .withColumnRenamed("component_id", "doc_id"))
+    return keep_rows(docs, first.groupBy("root", "doc_id").agg(F.min("text_key").alias("text_key")))
 
 
 def simhash_query(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
-    return near_duplicates(read_table(spark, base, "documents")).drop("text_key")
+    return near_duplicates(read_table(spark, base, "documents")).drop("text_key", "root")

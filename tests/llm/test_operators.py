@@ -105,6 +105,13 @@ def test_near_copies(docs, empty):
     assert simhash.near_duplicates(empty).count() == simhash.drop_near_duplicates(empty).count() == 0
 
 
+def test_unrelated_texts_without_an_id_or_with_the_same_id_all_stay(spark):
+    texts = [words(200 + i, 50) for i in range(12)]
+    rows = [(None if i < 6 else 3, text) for i, text in enumerate(texts)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows + rows[:8], "doc_id long, text string"))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(rows)
+
+
 @pytest.mark.parametrize("block", [16, 1024])
 def test_no_link_between_fingerprints_is_lost(spark, block):
     rng = random.Random(block)
