@@ -4,13 +4,18 @@
    all documents.
 2. A distributed randomised SVD of the benchmark's TF-IDF passages gives a
    latent space; tasks multiply their own passages and Spark adds the
-   products up.  Benchmarks of more than ``BLOCK_ITEMS`` items are searched
-   in blocks, each with a space of its own that keeps all of its items apart.
-3. Every window of 32 words of every document is compared with every item by
-   the cosine in that space.
-4. Candidates are verified word by word: an item is found if a longest common
-   subsequence covers 80 % of its words, or 60 % of them and 80 % of its
-   answer (what follows "answer:", or else its last sentence).
+   products up.  Long items are cut into passages of up to ``PASSAGE`` words.
+   Benchmarks of more than ``BLOCK_PASSAGES`` passages are searched in blocks,
+   each with a space of its own that keeps all of its passages apart.
+3. Every window of every document is compared with every passage by the cosine
+   in that space.  Windows have 32 words, or fewer for short items, and their
+   words count as heavy as the passage's own on average.  So neither a long
+   item nor heavy words around a short one push a copy below ``COSINE``.
+4. Candidates are verified word by word on the whole item: it is found if a
+   longest common subsequence covers 80 % of its words, or 60 % of them and
+   80 % of its answer (what follows "answer:", or else its last sentence).
+   The words of a short item must also stand close together, as a few common
+   words in order are found anywhere.
 
 Items under ``LEAST_WORDS`` words can't be told from ordinary text and match
 nothing, like NULL and empty texts.  Repeated items and documents each give
@@ -33,9 +38,13 @@ from lodgemart.llm.lockstep import slices
 from lodgemart.llm.rows import read_table
 from lodgemart.llm.words import hashed_words
 
-BLOCK_ITEMS = 256
+BLOCK_PASSAGES = 256
 LEAST_WORDS = 5
-STEP = 16  # words; a window is two steps
+PASSAGE = 64
+#: Of longer items, so many passages are looked for, evenly spread; a copy holds most of them.
+MOST_PASSAGES = 16
+#: Words; a window is two steps, and one window holds all of a passage of up to a step and a word.
+STEPS = (6, 10, 16)
 COSINE = 0.4
 WHOLE, PARAPHRASE, ANSWER = 0.8, 0.6, 0.8
 #: Terms that stand in over half of the documents say nothing about a passage.
@@ -67,6 +76,16 @@ class Item:
     answer: list[int]
 
 
+@dataclass
+class Scale:
+    """Passages that are looked for in windows of one length."""
+
+    step: int
+    items: np.ndarray  # passage: the position of its item
+    targets: np.ndarray  # dimension, passage: their products with windows are cosines
+    most: np.ndarray  # term: the most that one word adds to a cosine
+
+
 @dataclass
 class Search:
     """What a task needs to search documents for one block of items."""
@@ -74,8 +93,20 @@ class Search:
     items: list[Item]
     terms: Terms
     space: np.ndarray  # term, dimension: weighted latent vectors, and a last row of zeros
-    weights: np.ndarray  # term
-    targets: np.ndarray  # dimension, item: unit vectors
+    scales: list[Scale]
+
+
+def passages_of(words: np.ndarray) -> list[np.ndarray]:
+    """The words of an item in passages of equal length; none for items that match nothing."""
+    if len(words) < LEAST_WORDS:
+        return []
+    parts = np.array_split(words, math.ceil(len(words) / PASSAGE))
+    return [parts[i] for i in np.unique(np.linspace(0, len(parts) - 1, MOST_PASSAGES).astype(int))]
+
+
+def step_for(size: int) -> int:
+    """The shortest step whose windows hold all of an item, or else the longest."""
+    return next((step for step in STEPS if size <= step + 1), STEPS[-1])
 
 
 def answer_of(text: str) -> str:
@@ -125,14 +156,14 @@ def document_frequency(docs: DataFrame, terms: Terms) -> tuple[np.ndarray, int]:
     return sums[:-1], int(sums[-1])
 
 
-def latent_space(passages: DataFrame, terms: Terms, weights: np.ndarray, rank: int, passes: int = 2) -> np.ndarray:
-    """An orthonormal basis (term, dimension) of the leading right singular vectors of the TF-IDF passages.
+def latent_space(texts: DataFrame, terms: Terms, weights: np.ndarray, rank: int, passes: int = 2) -> np.ndarray:
+    """An orthonormal basis (term, dimension) of the leading right singular vectors of the texts' TF-IDF passages.
 
     Starts from random directions and multiplies them by the passages and
     their transpose, ``passes`` times; the products are summed over tasks.
     """
     basis = np.random.default_rng(7).standard_normal((len(weights), rank)).astype(np.float32)
-    context = passages.sparkSession.sparkContext
+    context = texts.sparkSession.sparkContext
     for _ in range(passes):
         shared = context.broadcast((terms, weights, basis))
 
@@ -141,12 +172,13 @@ def latent_space(passages: DataFrame, terms: Terms, weights: np.ndarray, rank: i
             product = np.zeros_like(basis)
             for batch in batches:
                 for text in batch["text"].to_pylist():
-                    _, column = terms.columns(hashed_words([text])[0])
-                    row = np.bincount(column, minlength=len(weights)) * weights
-                    norm = np.linalg.norm(row)
-                    if norm:
-                        row = (row / norm).astype(np.float32)
-                        product += np.outer(row, row @ basis)
+                    for passage in passages_of(hashed_words([text])[0]):
+                        column, times = np.unique(terms.columns(passage)[1], return_counts=True)
+                        row = times * weights[column]
+                        norm = np.linalg.norm(row)
+                        if norm:
+                            row = (row / norm).astype(np.float32)
+                            product[column] += np.outer(row, row @ basis[column])
             yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()], pa.binary())], ["product"])
 
         def add(batches: Iterator[pa.RecordBatch], shape=basis.shape) -> Iterator[pa.RecordBatch]:
@@ -156,7 +188,7 @@ def latent_space(passages: DataFrame, terms: Terms, weights: np.ndarray, rank: i
                     total += np.frombuffer(product.as_py(), np.float32).reshape(shape)
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["product"])
 
-        products = passages.select("text").mapInArrow(multiply, "product binary").repartition(1)
+        products = texts.select("text").mapInArrow(multiply, "product binary").repartition(1)
         total = np.frombuffer(products.mapInArrow(add, "product binary").first()[0], np.float32).reshape(basis.shape)
         basis = np.linalg.qr(total)[0].astype(np.float32)
     return basis
@@ -164,60 +196,96 @@ def latent_space(passages: DataFrame, terms: Terms, weights: np.ndarray, rank: i
 
 def prepare(docs: DataFrame, block: DataFrame) -> Search | None:
     """Weigh the terms, fit the latent space and place the items of one block in it."""
-    items, texts = [], []
-    for row in block.select("item_id", "text").collect():  # one block: a bounded number of items
-        words = hashed_words([row["text"]])[0].tolist()
+    items, passages = [], []
+    for row in block.select("item_id", "text").collect():  # one block: a bounded number of passages
+        words = hashed_words([row["text"]])[0]
         if len(words) >= LEAST_WORDS:
-            items.append(Item(row["item_id"], words, hashed_words([answer_of(row["text"])])[0].tolist()))
-            texts.append(row["text"])
+            passages.extend((len(items), passage) for passage in passages_of(words))
+            items.append(Item(row["item_id"], words.tolist(), hashed_words([answer_of(row["text"])])[0].tolist()))
     if not items:
         return None
-    terms = Terms(np.unique(np.array([word for item in items for word in item.words], np.uint64)))
+    terms = Terms(np.unique(np.concatenate([passage for _, passage in passages])))
     held, total = document_frequency(docs, terms)
     weights = np.log((total + 1) / (held + 1))
     weights[weights < LEAST_WEIGHT] = 0
     if total < 2 or not weights.any():
         weights = np.ones(len(held))
-    basis = latent_space(block.where("text IS NOT NULL"), terms, weights, min(len(items), len(weights)))
-    space = (basis * weights[:, None]).astype(np.float32)
-    targets = np.stack([space[terms.columns(np.array(item.words, np.uint64))[1]].sum(axis=0) for item in items], axis=1)
-    space = np.concatenate([space, np.zeros_like(space[:1])])
-    return Search(items, terms, space, weights, targets / np.maximum(1e-6, np.linalg.norm(targets, axis=0)))
-
-
-def windows(search: Search, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unit-scaled latent vectors of the windows that may match, and the position of each one's first word.
-
-    A window's cosine can't exceed the share of its length that benchmark
-    terms make up, so windows below ``COSINE`` are left out right away.
-    Words outside the benchmark weigh as much as a typical term.
+    basis = latent_space(block.where("text IS NOT NULL"), terms, weights, min(len(passages), len(weights)))
+    space = np.concatenate([basis * weights[:, None], np.zeros_like(basis[:1])]).astype(np.float32)
+    scales = []
+    for step in STEPS:
+        own = [(item, passage) for item, passage in passages if step_for(len(items[item].words)) == step]
+        if own:
+            scales.append(scale_for(step, own, terms, weights, basis))
+    return Search(items, terms, space, scales)
+
+
+def scale_for(step: int, passages: list[tuple[int, np.ndarray]], terms: Terms, weights: np.ndarray,
+              basis: np.ndarray) -> Scale:
+    """Place passages in the latent space, scaled so that products with windows are cosines.
+
+    All words of a window count as heavy as the passage's words on average.
+    The cosine of a window that holds all of a passage is then the root of the
+    share of the window that the passage fills, whatever the other words are.
     """
-    steps = -(-counts // STEP)
+    targets, most = [], np.zeros(len(weights))
+    for _, passage in passages:
+        column, times = np.unique(terms.columns(passage)[1], return_counts=True)
+        row = times * weights[column]
+        row *= math.sqrt(len(passage) / (2 * step)) / max(1e-6, row @ row)
+        targets.append(row @ basis[column])
+        most[column] = np.maximum(most[column], row * weights[column])
+    return Scale(step, np.array([item for item, _ in passages]), np.stack(targets, axis=1).astype(np.float32), most)
+
+
+def windows(scale: Scale, space: np.ndarray, at: np.ndarray, column: np.ndarray,
+            counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Latent vectors of the windows that may match, and the position of each one's first word.
+
+    ``at`` and ``column`` are the places of the benchmark's terms in the texts.
+    Windows whose terms can't add up to ``COSINE`` for any passage are left out right away.
+    """
+    steps = -(-counts // scale.step)
     within = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps)
-    starts = np.repeat(np.cumsum(counts) - counts, steps) + within * STEP
-    step_of = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words)))
-    at, column = search.terms.columns(words)
-    energy = np.full(len(words), np.median(search.weights[search.weights > 0]) ** 2)
-    energy[at] = search.weights[column] ** 2
-    joined = lambda sums: sums + np.append(sums[1:] * (within[1:] > 0), 0)
-    total = joined(np.add.reduceat(energy, starts))
-    shared = joined(np.bincount(step_of[at], energy[at], len(starts)))
-    likely = np.flatnonzero((shared > 0) & (shared >= COSINE ** 2 * total))
+    starts = np.repeat(np.cumsum(counts) - counts, steps) + within * scale.step
+    told = scale.most[column] > 0
+    at, column = at[told], column[told]
+    step_of = np.repeat(np.arange(len(starts)), np.diff(starts, append=counts.sum()))[at]
+    sums = np.bincount(step_of, scale.most[column], len(starts))
+    likely = np.flatnonzero(sums + np.append(sums[1:] * (within[1:] > 0), 0) >= COSINE)
     needed = np.zeros(len(starts) + 1, bool)
     needed[likely] = needed[likely + 1] = True
-    told = needed[step_of[at]] & (energy[at] > 0)
-    at, column = at[told], column[told]
+    told = needed[step_of]
     row = np.cumsum(needed) - 1
-    step = row[step_of[at]]
-    place = np.arange(len(at)) - np.searchsorted(step, step)
-    terms = np.full((STEP, row[-1] + 2), len(search.space) - 1)
-    terms[place, step] = column
-    vectors = search.space[terms[0]]
+    step = row[step_of[told]]
+    place = np.arange(len(step)) - np.searchsorted(step, step)
+    terms = np.full((scale.step, row[-1] + 2), len(space) - 1)
+    terms[place, step] = column[told]
+    vectors = space[terms[0]]
     for line in terms[1:]:
-        vectors += search.space[line]
+        vectors += space[line]
     following = np.append(within[1:] > 0, False)[likely]
-    sums = vectors[row[likely]] + vectors[row[likely + 1]] * following[:, None]
-    return sums / np.sqrt(total[likely])[:, None], starts[likely]
+    return vectors[row[likely]] + vectors[row[likely + 1]] * following[:, None], starts[likely]
+
+
+def shares(item: Item, region: list[int]) -> tuple[float, float]:
+    """The shares of the item's words and of its answer that the region holds in order."""
+    size = len(item.words)
+    share = common_subsequence(item.words, region) / size
+    if share < PARAPHRASE:
+        return share, 0.0
+    if step_for(size) < STEPS[-1]:
+        stretch = size + size // 4 + 1
+        parts = [region[i:i + stretch] for i in range(max(1, len(region) - stretch + 1))]
+    else:
+        parts = [region]
+    both = [(common_subsequence(item.words, part) / size,
+             common_subsequence(item.answer, part) / len(item.answer) if item.answer else 0.0) for part in parts]
+    return max(both, key=lambda found: (is_copy(*found), found))
+
+
+def is_copy(share: float, answer: float) -> bool:
+    return share >= WHOLE or share >= PARAPHRASE and answer >= ANSWER
 
 
 def find_items(texts: list[str], search: Search) -> list[list[dict]]:
@@ -226,26 +294,27 @@ def find_items(texts: list[str], search: Search) -> list[list[dict]]:
     words, counts = hashed_words(texts)
     if not len(words):
         return found
-    vectors, starts = windows(search, words, counts)
-    cosines = vectors @ search.targets
-    near, item_at = np.nonzero(cosines >= COSINE)
     ends = np.cumsum(counts)
-    owner = np.searchsorted(ends, starts[near], side="right")
-    done = set()
-    for window, which, text in zip(near.tolist(), item_at.tolist(), owner.tolist(), strict=True):
-        if (text, which) in done:
-            continue
-        item = search.items[which]
-        size, begin = len(item.words), int(starts[window])
-        region = words[max(ends[text] - counts[text], begin - size):min(ends[text], begin + 2 * STEP + size)].tolist()
-        share = common_subsequence(item.words, region) / size
-        if share < PARAPHRASE:
-            continue
-        answer = common_subsequence(item.answer, region) / len(item.answer) if item.answer else 0.0
-        if share >= WHOLE or answer >= ANSWER:
-            done.add((text, which))
-            found[text].append({"item_id": item.item_id, "cosine": float(cosines[window, which]),
-                                "words_share": share, "answer_share": answer})
+    at, column = search.terms.columns(words)
+    for scale in search.scales:
+        vectors, starts = windows(scale, search.space, at, column, counts)
+        cosines = vectors @ scale.targets
+        near, passage = np.nonzero(cosines >= COSINE)
+        owner = np.searchsorted(ends, starts[near], side="right")
+        done, last = set(), None
+        for window, which, text in zip(near.tolist(), passage.tolist(), owner.tolist(), strict=True):
+            place = int(scale.items[which])
+            if (text, place) in done or (window, place) == last:
+                continue
+            last = window, place
+            item, begin = search.items[place], int(starts[window])
+            size = len(item.words)
+            region = words[max(ends[text] - counts[text], begin - size):min(ends[text], begin + 2 * scale.step + size)]
+            share, answer = shares(item, region.tolist())
+            if is_copy(share, answer):
+                done.add((text, place))
+                found[text].append({"item_id": item.item_id, "cosine": min(1.0, float(cosines[window, which])),
+                                    "words_share": share, "answer_share": answer})
     return found
 
 
@@ -268,7 +337,12 @@ def searcher(spark: SparkSession, search: Search):
 
 
 def searches(docs: DataFrame, benchmark: DataFrame) -> Iterator[Search]:
-    blocks = math.ceil(benchmark.count() / BLOCK_ITEMS)
+    @F.arrow_udf("long")
+    def passages(texts: pa.Array) -> pa.Array:
+        return pa.array([len(passages_of(hashed_words([text])[0])) for text in texts.to_pylist()], pa.int64())
+
+    total = benchmark.agg(F.sum(passages("text"))).first()[0] or 0
+    blocks = math.ceil(total / BLOCK_PASSAGES)
     own = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks)))
     for block in range(blocks):
         search = prepare(docs, benchmark.where(own == block))

@@ -188,6 +188,21 @@ def test_benchmark_items_are_found_and_clean_texts_left_alone(spark, docs, empty
     assert contamination.drop_contaminated(empty, bench).count() == 0
 
 
+def test_copies_of_short_and_long_items_are_found(spark):
+    rng = np.random.default_rng(9)
+    # Made-up words, a few of them common and most of them rare.
+    text = lambda n: " ".join(f"w{rank}" for rank in rng.zipf(1.3, n) % 50_000)
+    sizes = [5, 6, 7, 8, 10, 12, 15, 18, 20, 25, 32, 40, 64, 65, 100, 200, 250, 400, 600, 800]
+    items = [text(n) for n in sizes]
+    changed = [" ".join("x" if k % 5 == 4 else word for k, word in enumerate(item.split())) for item in items]
+    rows = [(i, f"{text(60 + i)} {item} {text(60)}") for i, item in enumerate(items)]
+    rows += [(1000 + i, f"{text(60 + i)} {item} {text(60)}") for i, item in enumerate(changed) if sizes[i] >= 65]
+    found = contamination.find_contamination(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(4),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {doc_id for doc_id, _ in rows} == {r.doc_id for r in found if r.doc_id % 1000 == r.item_id}
+
+
 def test_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(50):
