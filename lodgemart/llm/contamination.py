@@ -47,7 +47,7 @@ MOST_PASSAGES = 16
 STEPS = (6, 10, 16)
 COSINE = 0.4
 WHOLE, PARAPHRASE, ANSWER = 0.8, 0.6, 0.8
-#: Terms that stand in over half of the documents say nothing about a passage.
+#: Terms that stand in over half of the documents weigh the same: some items have no others.
 LEAST_WEIGHT = math.log(2)
 CHARACTERS = 2_000_000
 TABLE_BITS = 20
@@ -206,10 +206,7 @@ def prepare(docs: DataFrame, block: DataFrame) -> Search | None:
         return None
     terms = Terms(np.unique(np.concatenate([passage for _, passage in passages])))
     held, total = document_frequency(docs, terms)
-    weights = np.log((total + 1) / (held + 1))
-    weights[weights < LEAST_WEIGHT] = 0
-    if total < 2 or not weights.any():
-        weights = np.ones(len(held))
+    weights = np.maximum(np.log((total + 1) / (held + 1)), LEAST_WEIGHT)
     basis = latent_space(block.where("text IS NOT NULL"), terms, weights, min(len(passages), len(weights)))
     space = np.concatenate([basis * weights[:, None], np.zeros_like(basis[:1])]).astype(np.float32)
     scales = []

@@ -192,7 +192,7 @@ def test_copies_of_short_and_long_items_are_found(spark):
     rng = np.random.default_rng(9)
     # Made-up words, a few of them common and most of them rare.
     text = lambda n: " ".join(f"w{rank}" for rank in rng.zipf(1.3, n) % 50_000)
-    sizes = [5, 6, 7, 8, 10, 12, 15, 18, 20, 25, 32, 40, 64, 65, 100, 200, 250, 400, 600, 800]
+    sizes = [5, 6, 7, 8, 10, 12, 15, 18, 20, 25, 32, 40, 64, 65, 100, 200, 250, 400, 600, 800] * 4
     items = [text(n) for n in sizes]
     changed = [" ".join("x" if k % 5 == 4 else word for k, word in enumerate(item.split())) for item in items]
     rows = [(i, f"{text(60 + i)} {item} {text(60)}") for i, item in enumerate(items)]
@@ -203,6 +203,15 @@ def test_copies_of_short_and_long_items_are_found(spark):
     assert {doc_id for doc_id, _ in rows} == {r.doc_id for r in found if r.doc_id % 1000 == r.item_id}
 
 
+def test_items_of_words_that_most_documents_hold_are_found(spark):
+    item, other = "we are all in this together now and then", words(70, 30)
+    texts = [(i, f"{words(300 + i, 80)} {item if i % 4 else 'now we are'} {words(400 + i, 80)}") for i in range(40)]
+    found = contamination.find_contamination(
+        spark.createDataFrame(texts, "doc_id long, text string"),
+        spark.createDataFrame([(1, item), (2, other)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 1) for i in range(40) if i % 4]
+
+
 def test_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(50):
