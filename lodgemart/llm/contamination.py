@@ -110,10 +110,10 @@ def step_for(size: int) -> int:
 
 
 def answer_of(text: str) -> str:
-    marked = re.split(r"(?i)\banswer\s*:", text)
+    marked = re.split(r"(?i)\banswer\s*[:：]", text)
     if len(marked) > 1 and marked[-1].strip():
         return marked[-1]
-    sentences = [part for part in re.split(r"[.!?\n]+(?:\s|$)", text) if part.strip()]
+    sentences = [part for part in re.split(r"[.!?\n]+(?:\s|$)|[。！？]+", text) if part.strip()]
     return sentences[-1] if sentences else ""
 
 

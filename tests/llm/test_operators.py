@@ -203,6 +203,16 @@ def test_copies_of_short_and_long_items_are_found(spark):
     assert {doc_id for doc_id, _ in rows} == {r.doc_id for r in found if r.doc_id % 1000 == r.item_id}
 
 
+def test_items_in_scripts_without_spaces_are_found(spark):
+    items = ["长江是亚洲最长的河流，它发源于哪一座山脉？", "日本でいちばん高い山の名前は何ですか。", "แม่น้ำสายใดยาวที่สุดในประเทศไทย", "“Who”—asked she—“wrote it…first?”"]
+    around = ["今天下午我们在图书馆里读了几本新书。", "きのうは友だちと駅前で昼ごはんを食べました。", "เมื่อวานนี้ฉันไปตลาดกับเพื่อนและซื้อผลไม้", "It rained all day."]
+    texts = [(i, f"{around[i]}{item}{around[i]}") for i, item in enumerate(items)] + [(10 + i, t * 3) for i, t in enumerate(around)]
+    found = contamination.find_contamination(
+        spark.createDataFrame(texts, "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(4)]
+
+
 def test_items_of_words_that_most_documents_hold_are_found(spark):
     item, other = "we are all in this together now and then", words(70, 30)
     texts = [(i, f"{words(300 + i, 80)} {item if i % 4 else 'now we are'} {words(400 + i, 80)}") for i in range(40)]
