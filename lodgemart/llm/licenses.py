@@ -1,13 +1,11 @@
 """Find license notices in texts.
 
-Texts are cut into overlapping windows of several lengths.  A notice is looked
-for in windows at least twice its length, half a window apart, so one of them
-holds all of it.  The notice then makes up a quarter of the window's shingles
-or more.  Windows and notices are compared by MinHash bands of one value each;
-``BANDS`` of them agree somewhere with a probability of ``COLLISION`` at that
-share.  Candidates are verified exactly: a notice is found if the window holds
-at least ``CONTAINED`` of its shingles.  Of notices found at one place, the one
-held best stays, then the longest.
+Every run of three words that a text shares with a notice is looked up in an
+index.  A notice is found where a stretch of text of at most ``LONGEST`` times
+its length holds at least ``CONTAINED`` of these runs, called shingles.
+The densest stretches are taken first, so a notice that stands several times
+is found each time.  Of notices found at one place, the one held best stays,
+then the longest.
 
 Shingles have three words, as the shortest notice has no more.
 
@@ -18,23 +16,24 @@ empty table gives an empty result.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgemart.llm.contamination import Terms
 from lodgemart.llm.lockstep import slices
 from lodgemart.llm.rows import read_table
 from lodgemart.llm.words import hashed_words, mixed
 
 SHINGLE_WORDS = 3
 CONTAINED = 0.8
-LEAST_SHARE = 0.25
-COLLISION = 0.9999
-BANDS = math.ceil(math.log(1 - COLLISION) / math.log(1 - LEAST_SHARE))
+LONGEST = 4
 CHARACTERS = 1_000_000
 
 # Notices as authors put them into files and pages, by SPDX identifier where there is one.
@@ -69,7 +68,8 @@ NOTICES = (
 @dataclass(frozen=True)
 class Notice:
     license: str
-    shingles: np.ndarray  # distinct, sorted
+    shingles: np.ndarray  # whether it has each shingle of the index
+    size: int  # how many it has
     words: int
 
 
@@ -82,65 +82,91 @@ def shingles_of(words: np.ndarray) -> np.ndarray:
     return mixed(combined)
 
 
-def min_hashes(shingles: np.ndarray, starts: np.ndarray, band: int) -> np.ndarray:
-    """The least value of one hash function in each run of shingles."""
-    factor = np.uint64(2 * int(np.random.default_rng(band).integers(1 << 62)) + 1)
-    return np.minimum.reduceat(shingles * factor, starts)
-
-
-def prepare(notices: tuple[tuple[str, str], ...] = NOTICES) -> dict[int, list[Notice]]:
-    """The notices by the length of window they are looked for in."""
-    lengths: dict[int, list[Notice]] = {}
-    for name, text in notices:
-        words = hashed_words([text])[0]
-        if len(words) < SHINGLE_WORDS:
+def prepare(notices: tuple[tuple[str, str], ...] = NOTICES) -> tuple[Terms, list[Notice]]:
+    """The index of all shingles, and the notices."""
+    words = [hashed_words([text])[0] for _, text in notices]
+    for (_, text), own in zip(notices, words, strict=True):
+        if len(own) < SHINGLE_WORDS:
             raise ValueError(f"a notice needs {SHINGLE_WORDS} words: {text!r}")
-        window = 1 << math.ceil(math.log2(2 * len(words)))
-        lengths.setdefault(window, []).append(Notice(name, np.unique(shingles_of(words)), len(words)))
-    return lengths
-
-
-def candidates(shingles: np.ndarray, half: int, notices: list[Notice]) -> Iterator[tuple[int, Notice]]:
-    """Windows (by the first half they cover) that share a band with a notice."""
-    halves = np.arange(0, len(shingles), half)
-    near = np.zeros((len(notices), len(halves)), bool)
-    for band in range(BANDS):
-        least = min_hashes(shingles, halves, band)
-        least = np.minimum(least, np.append(least[1:], least[-1]))
-        for row, notice in zip(near, notices, strict=True):
-            row |= least == min_hashes(notice.shingles, np.zeros(1, int), band)[0]
-    for which, start in zip(*np.nonzero(near), strict=True):
-        yield int(halves[start]), notices[which]
-
-
-def find_notices(texts: list[str], lengths: dict[int, list[Notice]]) -> list[list[dict]]:
+    shingles = [np.unique(shingles_of(own)) for own in words]
+    index = Terms(np.unique(np.concatenate(shingles)))
+    return index, [Notice(name, np.isin(index.vocabulary, held), len(held), len(own))
+                   for (name, _), held, own in zip(notices, shingles, words, strict=True)]
+
+
+def densest(places: list[int], kinds: list[int], first: int, bound: float, notice: Notice) -> tuple | None:
+    """The best stretch that begins with the hit ``first`` and ends before the word ``bound``.
+
+    Gives its rank (a shingle makes up for two words), first and last hit, and how many shingles it holds.
+    """
+    seen, best = set(), None
+    for last in range(first, len(places)):
+        length = places[last] - places[first] + SHINGLE_WORDS
+        if length > LONGEST * notice.words or places[last] + SHINGLE_WORDS > bound:
+            break
+        if kinds[last] not in seen:
+            seen.add(kinds[last])
+            if len(seen) >= CONTAINED * notice.size:
+                stretch = length - 2 * len(seen), first, last, len(seen)
+                best = min(best or stretch, stretch)
+    return best
+
+
+def occurrences(places: list[int], kinds: list[int], notice: Notice) -> list[tuple[int, int, int]]:
+    """First word, end and number of shingles of each place where the notice stands, without overlaps."""
+    found = [densest(places, kinds, first, math.inf, notice) for first in range(len(places))]
+    waiting = [stretch for stretch in found if stretch]
+    heapify(waiting)
+    taken: list[tuple[int, int, int]] = []
+    while waiting:
+        _, first, last, held = heappop(waiting)
+        begin, end = places[first], places[last] + SHINGLE_WORDS
+        after = bisect_left(taken, (begin,))
+        if after and taken[after - 1][1] > begin:
+            continue
+        if after < len(taken) and taken[after][0] < end:
+            shorter = densest(places, kinds, first, taken[after][0], notice)
+            if shorter:
+                heappush(waiting, shorter)
+            continue
+        taken.insert(after, (begin, end, held))
+    return taken
+
+
+def find_notices(texts: list[str], index: Terms, notices: list[Notice]) -> list[list[dict]]:
     """License, first word, last word and contained share of each notice in each text."""
     words, counts = hashed_words(texts)
-    shingles, ends = shingles_of(words), np.cumsum(counts)
+    ends = np.cumsum(counts)
     found: list[list[dict]] = [[] for _ in texts]
-    if not len(shingles):
-        return found
-    for window, notices in lengths.items():
-        for start, notice in candidates(shingles, window // 2, notices):
-            held = np.flatnonzero(np.isin(shingles[start:start + window], notice.shingles)) + start
-            for text in np.unique(np.searchsorted(ends, held, side="right")):
-                inside = held[(held >= ends[text] - counts[text]) & (held + SHINGLE_WORDS <= ends[text])]
-                share = len(np.unique(shingles[inside])) / len(notice.shingles)
-                if share >= CONTAINED:
-                    first = int(inside[0] - ends[text] + counts[text])
-                    last = int(inside[-1] - ends[text] + counts[text]) + SHINGLE_WORDS - 1
-                    found[text].append({"license": notice.license, "first_word": first, "last_word": last,
-                                        "contained": share, "words": notice.words})
+    at, kind = index.columns(shingles_of(words))
+    owner = np.searchsorted(ends, at, side="right")
+    whole = at + SHINGLE_WORDS <= ends[owner]
+    at, kind, owner = at[whole], kind[whole], owner[whole]
+    for notice in notices:
+        own = np.flatnonzero(notice.shingles[kind])
+        apart = (np.diff(owner[own]) > 0) | (np.diff(at[own]) > LONGEST * notice.words)
+        bounds = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(own)]])
+        for run in np.flatnonzero(np.diff(bounds) >= CONTAINED * notice.size):
+            hits = own[bounds[run]:bounds[run + 1]]
+            text = owner[hits[0]]
+            before = int(ends[text] - counts[text])
+            for begin, end, held in occurrences(at[hits].tolist(), kind[hits].tolist(), notice):
+                found[text].append({"license": notice.license, "first_word": begin - before,
+                                    "last_word": end - before - 1, "contained": held / notice.size,
+                                    "words": notice.words})
     return [best_of(rows) for rows in found]
 
 
 def best_of(rows: list[dict]) -> list[dict]:
     """Of findings that overlap, the one contained best, then the longest notice."""
     chosen: list[dict] = []
+    first = lambda row: row["first_word"]
     for row in sorted(rows, key=lambda r: (-r["contained"], -r["words"], r["first_word"], r["last_word"], r["license"])):
-        if all(row["last_word"] < other["first_word"] or row["first_word"] > other["last_word"] for other in chosen):
-            chosen.append(row)
-    return sorted(chosen, key=lambda r: r["first_word"])
+        after = bisect_left(chosen, row["first_word"], key=first)
+        if ((not after or chosen[after - 1]["last_word"] < row["first_word"])
+                and (after == len(chosen) or chosen[after]["first_word"] > row["last_word"])):
+            insort(chosen, row, key=first)
+    return chosen
 
 
 FOUND = "array<struct<license: string, first_word: long, last_word: long, contained: double>>"
@@ -150,13 +176,13 @@ FOUND_ARROW = pa.list_(pa.struct([("license", pa.string()), ("first_word", pa.in
 
 def scan(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """doc_id, license, first_word, last_word and contained for every notice in the texts."""
-    lengths = prepare(notices)
+    index, known = prepare(notices)
 
     @F.arrow_udf(FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             runs = slices([text or "" for text in batch.to_pylist()], CHARACTERS)
-            yield pa.array([row for run in runs for row in find_notices(run, lengths)], FOUND_ARROW)
+            yield pa.array([row for run in runs for row in find_notices(run, index, known)], FOUND_ARROW)
 
     return docs.select("doc_id", F.explode(find("text")).alias("found")).select("doc_id", "found.*")
 

@@ -243,6 +243,14 @@ def test_license_notices(spark, docs, empty):
     assert licenses.scan(docs).count() == licenses.scan(empty).count() == 0
 
 
+def test_repeated_license_notices_are_all_found(spark):
+    apache, mit, rights = licenses.NOTICES[4][1], licenses.NOTICES[3][1], licenses.NOTICES[0][1]
+    texts = [(i, f"{words(i, i)} {apache} {apache} {rights} {apache} {mit} {mit} {rights}") for i in range(40)]
+    found = licenses.scan(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.license) for r in found) == {
+        (i, name): n for i in range(40) for name, n in (("Apache-2.0", 3), ("MIT", 2), ("all-rights-reserved", 2))}
+
+
 def test_hidden_markov_forward_sums_over_all_paths():
     rng = np.random.default_rng(3)
     normal = lambda *shape: (lambda x: x / x.sum(axis=-1, keepdims=True))(rng.uniform(0.1, 1, shape))
