@@ -4,7 +4,8 @@ Every run of three words that a text shares with a notice is looked up in an
 index.  A notice is found where a stretch of text of at most ``LONGEST`` times
 its length holds at least ``CONTAINED`` of these runs, called shingles.
 The densest stretches are taken first, so a notice that stands several times
-is found each time.  Of notices found at one place, the one held best stays,
+is found each time.  Sibling licenses share most of their notices, so what
+tells a notice from its siblings must stand in the text.  Of notices found at one place, the one held best stays,
 then the longest.
 
 Shingles have three words, as the shortest notice has no more.
@@ -34,6 +35,8 @@ from lodgemart.llm.words import hashed_words, mixed
 SHINGLE_WORDS = 3
 CONTAINED = 0.8
 LONGEST = 4
+#: Notices of other licenses that hold such a share of a notice are its siblings.
+SIBLING = 0.5
 CHARACTERS = 1_000_000
 
 # Notices as authors put them into files and pages, by SPDX identifier where there is one.
@@ -62,6 +65,32 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("GPL-2.0-or-later", "it under the terms of the GNU General Public License as published by the Free Software "
+     "Foundation, either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.0-or-later", "it under the terms of the GNU Library General Public License as published by the Free Software "
+     "Foundation, either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "it under the terms of the GNU Lesser General Public License as published by the Free Software "
+     "Foundation, either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "it under the terms of the GNU Lesser General Public License as published by the Free Software "
+     "Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0-or-later", "it under the terms of the GNU Affero General Public License as published by the Free Software "
+     "Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+     "License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
+     "License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International "
+     "License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
+     "License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+     "License."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
 )
 
 
@@ -71,6 +100,7 @@ class Notice:
     shingles: np.ndarray  # whether it has each shingle of the index
     size: int  # how many it has
     words: int
+    telling: frozenset[int]  # shingles that a sibling lacks
 
 
 def shingles_of(words: np.ndarray) -> np.ndarray:
@@ -90,8 +120,14 @@ def prepare(notices: tuple[tuple[str, str], ...] = NOTICES) -> tuple[Terms, list
             raise ValueError(f"a notice needs {SHINGLE_WORDS} words: {text!r}")
     shingles = [np.unique(shingles_of(own)) for own in words]
     index = Terms(np.unique(np.concatenate(shingles)))
-    return index, [Notice(name, np.isin(index.vocabulary, held), len(held), len(own))
-                   for (name, _), held, own in zip(notices, shingles, words, strict=True)]
+    known = []
+    for (name, _), held, own in zip(notices, shingles, words, strict=True):
+        lacking = [np.setdiff1d(held, other) for (license, _), other in zip(notices, shingles, strict=True)
+                   if license != name]
+        telling = [shingle for lacks in lacking if len(lacks) <= (1 - SIBLING) * len(held) for shingle in lacks]
+        known.append(Notice(name, np.isin(index.vocabulary, held), len(held), len(own),
+                            frozenset(np.searchsorted(index.vocabulary, telling).tolist())))
+    return index, known
 
 
 def densest(places: list[int], kinds: list[int], first: int, bound: float, notice: Notice) -> tuple | None:
@@ -106,7 +142,7 @@ def densest(places: list[int], kinds: list[int], first: int, bound: float, notic
             break
         if kinds[last] not in seen:
             seen.add(kinds[last])
-            if len(seen) >= CONTAINED * notice.size:
+            if len(seen) >= CONTAINED * notice.size and notice.telling <= seen:
                 stretch = length - 2 * len(seen), first, last, len(seen)
                 best = min(best or stretch, stretch)
     return best

@@ -243,6 +243,24 @@ def test_license_notices(spark, docs, empty):
     assert licenses.scan(docs).count() == licenses.scan(empty).count() == 0
 
 
+def test_sibling_licenses_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as "
+           "published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.")
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    want = {"GPL-2.0-or-later": gnu.format("General Public License", 2),
+            "GPL-3.0-or-later": gnu.format("General Public License", 3),
+            "LGPL-2.1-or-later": gnu.format("Lesser General Public License", "2.1"),
+            "LGPL-3.0-or-later": gnu.format("Lesser General Public License", 3),
+            "AGPL-3.0-or-later": gnu.format("Affero General Public License", 3),
+            "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+            "CC-BY-4.0": commons.format("Attribution"), "CC-BY-SA-4.0": commons.format("Attribution-ShareAlike"),
+            "CC-BY-NC-4.0": commons.format("Attribution-NonCommercial"),
+            "CC-BY-NC-SA-4.0": commons.format("Attribution-NonCommercial-ShareAlike")}
+    texts = [*enumerate(want.values()), (100, " ".join(want.values())), (101, gnu.format("Other Public License", 3))]
+    found = licenses.scan(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.license) for r in found) == Counter([*enumerate(want), *((100, name) for name in want)])
+
+
 def test_repeated_license_notices_are_all_found(spark):
     apache, mit, rights = licenses.NOTICES[4][1], licenses.NOTICES[3][1], licenses.NOTICES[0][1]
     texts = [(i, f"{words(i, i)} {apache} {apache} {rights} {apache} {mit} {mit} {rights}") for i in range(40)]
