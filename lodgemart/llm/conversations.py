@@ -34,8 +34,9 @@ conv_id, turn, role and text are not read.  An empty table gives empty results.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
-from functools import reduce
+import math
+from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -45,6 +46,7 @@ from lodgemart.llm.rows import saved
 from lodgemart.operators.identity import assign_identity
 
 SEGMENT = 2048
+SEGMENTS_PER_TASK = 5000
 SPACES = " \t\n\x0b\f\r"
 SOUND, BLANK, REPEATED, CUT_OFF = range(4)
 
@@ -93,10 +95,12 @@ def lightest(length: int, start: int, steps) -> Iterator[tuple[int, int, str]]:
                 heapq.heappush(agenda, (cost + more, place + taken, letters + added, reached))
 
 
-def segment_items(initials: str, faults: Iterable[int], starts: Iterable[int]) -> list[tuple[int, int, int, str]]:
-    """(from, to, cost, letters) of the lightest repair of some rows between each two states."""
-    faults = list(faults)
+@lru_cache(maxsize=4096)
+def segment_items(initials: str, faults: bytes, starts: tuple[int, ...]) -> list[tuple[int, int, int, str]]:
+    """(from, to, cost, letters) of the lightest repair of some rows between each two states.
 
+    Short conversations look alike, so the last results are kept.
+    """
     def steps(place: int, state: int) -> Iterator[Step]:
         yield inserted(state)
         if place < len(faults):
@@ -118,7 +122,7 @@ def whole_repair(segments: list[list[tuple[int, int, int, str]]]) -> tuple[int,
 
 def _search_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = [segment_items(initials, faults, [START] if first else FOLLOWS)
+        found = [segment_items(initials, bytes(faults), (START,) if first else tuple(FOLLOWS))
                  for initials, faults, first in zip(batch["initials"], batch["faults"], batch["first"])]
         columns = [[[item[i] for item in items] for items in found] for i in range(4)]
         yield batch[["conv_id", "segment"]].assign(**dict(zip(("starts", "ends", "costs", "letters"), columns)))
@@ -174,7 +178,8 @@ def find_repairs(rows: DataFrame) -> DataFrame:
                                             F.array_join(pieces["initials"], "").alias("initials"))
     begins = talks.select("first_row", F.lit(True).alias("begins"))
     # Python gets the ids as text, which keeps missing and very large ones.
-    items = (segments.join(begins, "first_row", "left")
+    tasks = math.ceil(max(1, segments.count()) / SEGMENTS_PER_TASK)
+    items = (segments.join(begins, "first_row", "left").repartition(tasks, "first_row")
              .select(F.col("conv_id").cast("string").alias("conv_id"), "segment", "initials", "faults",
                      F.col("begins").isNotNull().alias("first"))
              .mapInPandas(_search_segments, "conv_id string, segment long, starts array<int>, ends array<int>, "
