@@ -122,7 +122,7 @@ def whole_repair(segments: list[list[tuple[int, int, int, str]]]) -> tuple[int,
 
 def _search_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = [segment_items(initials, bytes(faults), (START,) if first else tuple(FOLLOWS))
+        found = [segment_items(initials, bytes(faults.tolist()), (START,) if first else tuple(FOLLOWS))
                  for initials, faults, first in zip(batch["initials"], batch["faults"], batch["first"])]
         columns = [[[item[i] for item in items] for items in found] for i in range(4)]
         yield batch[["conv_id", "segment"]].assign(**dict(zip(("starts", "ends", "costs", "letters"), columns)))
