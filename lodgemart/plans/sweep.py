@@ -90,6 +90,18 @@ def sweep_log_rows(cancelled_ids: DataFrame, log: DataFrame, as_of=DEFAULT_AS_OF
                         F.lit(UNPAID).alias("reason"), as_of_literal(as_of).alias("cancel_date"))
 
 
+def cancelled_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``(id, entry_date)`` of the bookings that hold an entry date in ``before`` and none in ``after``."""
+    gone = after.where(F.col("entry_date").isNull()).select("id")
+    return before.where(F.col("entry_date").isNotNull()).join(gone, "id", "left_semi").select("id", "entry_date")
+
+
+def log_cancelled(cancelled: DataFrame, log: DataFrame, log_table: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Append a row for each cancelled booking that neither log holds yet; returns these rows."""
+    batch = str(as_of).replace(" ", "T").replace(":", "")
+    return append_missing(sweep_log_rows(cancelled.select("id"), log, as_of), log_table, batch, "booking_id")
+
+
 def daily_unpaid_sweep(bookings: DataFrame, payments: DataFrame, log: DataFrame,
                        as_of=DEFAULT_AS_OF) -> DataFrame:
     """The log rows the daily job appends: one per booking it cancels that
@@ -119,15 +131,13 @@ def run_daily_unpaid_sweep(bookings: DataFrame, payments: DataFrame, log: DataFr
     """Run the scheduled job: write the swept bookings as a new snapshot and
     append the new log rows as the batch for ``as_of``.
 
-    A booking is logged unless the log or ``log_table`` holds it already, and
-    finished outputs are kept, so the job can run again with the same
-    arguments.  Returns the log rows of this ``as_of``.
+    The log follows from the bookings as written, so both agree even if the
+    job stopped in between and payments came in before it ran again.  A
+    booking is logged unless the log or ``log_table`` holds it already.
+    Returns the log rows that this run added.
     """
-    new_log = daily_unpaid_sweep(bookings, payments, log, as_of)
-    batch = str(as_of).replace(" ", "T").replace(":", "")
-    logged = append_missing(new_log, log_table, batch, "booking_id")
-    write_once(cancel_unpaid_bookings(bookings, payments, as_of).drop("cancelled_now"), bookings_out)
-    return logged
+    swept = write_once(cancel_unpaid_bookings(bookings, payments, as_of).drop("cancelled_now"), bookings_out)
+    return log_cancelled(cancelled_between(bookings, swept), log, log_table, as_of)
 
 
 def sweep_backfill(bookings: DataFrame, payments: DataFrame, first_day: str = "2025-01-01",

@@ -17,6 +17,8 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from lodgemart.session import checkpoint_root
+
 
 def write_new(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path``, which must not exist yet."""
@@ -67,12 +69,13 @@ def append_missing(df: DataFrame, table_path: str, batch_id: str | int, key: str
     """Add the rows of ``df`` whose ``key`` the table does not hold yet to batch ``batch_id``.
 
     Rows already stored stay, so running the same batch again neither repeats
-    nor loses any.  Returns the whole batch.
+    nor loses any.  Returns the rows that were added.
     """
     spark = df.sparkSession
-    folder = f"{table_path.rstrip('/')}/batch={batch_id}"
     if path_exists(spark, table_path):
         stored = spark.read.schema(df.schema).parquet(table_path).select(key)
         df = df.join(stored, key, "left_anti").select(*df.columns)
-    df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    checkpoint_root(spark)
+    added = df.checkpoint(eager=True)
+    added.write.mode("append").parquet(f"{table_path.rstrip('/')}/batch={batch_id}")
+    return added

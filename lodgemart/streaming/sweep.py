@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from lodgemart import DEFAULT_AS_OF
 from lodgemart.functions.columns import as_of_literal
-from lodgemart.plans.sweep import sweep_log_rows
+from lodgemart.plans.sweep import cancelled_between, log_cancelled
 from lodgemart.schema import BOOKING_PAYMENTS
 from lodgemart.session import scratch_folder
-from lodgemart.sources.sinks import append_missing, write_once
+from lodgemart.sources.sinks import write_once
 from lodgemart.sources.tables import read_table, table_path
 from lodgemart.streaming.common import read_batches, read_stream, run_until_caught_up, write_batch
 
@@ -51,16 +51,19 @@ def run_incremental_sweep(spark: SparkSession, bookings: DataFrame, payments_pat
                           log: DataFrame, work_dir: str, bookings_out: str, log_table: str,
                           as_of=DEFAULT_AS_OF) -> DataFrame:
     """The sweep with its writes: bookings with both dates cleared for the
-    cancelled rows, and one log row per newly cancelled booking."""
-    cancelled = incremental_sweep(spark, bookings, payments_path, work_dir, as_of).checkpoint(eager=True)
+    cancelled rows, and one log row per newly cancelled booking.
+
+    The log and the result follow from the bookings as written: a run that
+    stopped after writing them logs the same cancellations when it runs
+    again, whatever payments came in meanwhile."""
+    cancelled = incremental_sweep(spark, bookings, payments_path, work_dir, as_of)
     ids = cancelled.select(F.col("id").alias("__gone"))
     flagged = bookings.join(ids, bookings["id"] == ids["__gone"], "left")
     null_ts = F.lit(None).cast("timestamp_ntz")
     swept = flagged.select(*[F.when(F.col("__gone").isNotNull(), null_ts).otherwise(F.col(c)).alias(c)
                              if c in ("entry_date", "exit_date") else F.col(c) for c in bookings.columns])
-    write_once(swept, bookings_out)
-    batch = str(as_of).replace(" ", "T").replace(":", "")
-    append_missing(sweep_log_rows(cancelled.select("id"), log, as_of), log_table, batch, "booking_id")
+    cancelled = cancelled_between(bookings, write_once(swept, bookings_out))
+    log_cancelled(cancelled, log, log_table, as_of)
     return cancelled
 
 

@@ -1,5 +1,6 @@
 """Jobs that write: retries are safe, batches apply once, snapshots freeze."""
 
+import datetime
 import os
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from lodgemart.operators.integrity import ValidationError
 from lodgemart.plans import feed, quality, shop, sweep
-from lodgemart.schema import BOOKINGS
+from lodgemart.schema import BOOKING_PAYMENTS, BOOKINGS
 from lodgemart.sources.tables import read_table
+from lodgemart.streaming import sweep as stream_sweep
 from tests.conftest import data_dir
 
 BASE = "sf0.001"
@@ -51,6 +53,41 @@ def test_sweep_continues_after_a_stop_between_its_writes(spark, scratch_dir):
     assert once.count() == sweep.daily_unpaid_sweep(b, p, log).count() == spark.read.parquet(log_t).count()
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_payment_between_a_stop_and_the_retry(spark, scratch_dir, streamed):
+    """The bookings were written, the log was not; then a payment for a cancelled booking came in."""
+    day = datetime.datetime(2025, 11, 1, 14)
+    bookings = spark.createDataFrame([(n, 1, 1, None, day, day) for n in (100, 103, 106)], BOOKINGS.schema)
+    log = spark.createDataFrame([], "booking_id long")
+    pay_dir, out, log_t = (os.path.join(scratch_dir, name) for name in ("pays", "out", "log"))
+
+    def pay(number, booking_id):
+        row = spark.createDataFrame([(number, booking_id, 1, None, None)], BOOKING_PAYMENTS.schema)
+        row.write.mode("append").parquet(pay_dir)
+
+    def run(log_table, bookings=bookings, out=out):
+        if streamed:
+            return stream_sweep.run_incremental_sweep(spark, bookings, pay_dir, log, f"{scratch_dir}/w", out, log_table)
+        return sweep.run_daily_unpaid_sweep(bookings, spark.read.parquet(pay_dir), log, out, log_table)
+
+    pay(1, 103)
+    run(os.path.join(scratch_dir, "lost-log"))
+    pay(2, 100)
+    run(log_t)
+    cancelled = {r.id for r in spark.read.parquet(out).collect() if r.entry_date is None}
+    assert cancelled == {r.booking_id for r in spark.read.parquet(log_t).collect()} == {100, 106}
+    assert run(log_t, spark.read.parquet(out), os.path.join(scratch_dir, "second")).count() == 0
+    assert spark.read.parquet(log_t).count() == 2
+
+
+def test_second_sweep_adds_nothing(spark, scratch_dir):
+    base = data_dir(BASE)
+    b, p, log = (read_table(spark, base, n) for n in ("bookings", "booking_payments", "cancelled_bookings"))
+    out, log_t = os.path.join(scratch_dir, "first"), os.path.join(scratch_dir, "first-log")
+    assert sweep.run_daily_unpaid_sweep(b, p, log, out, log_t).count() > 0
+    assert sweep.run_daily_unpaid_sweep(spark.read.parquet(out), p, log, out + "-2", log_t).count() == 0
+
+
 def test_stock_batch_remembers_where_it_wrote(spark, scratch_dir):
     products = spark.createDataFrame([(1, 5)], "product_id long, quantity int")
     deltas = spark.createDataFrame([(1, 2)], "product_id long, delta long")
