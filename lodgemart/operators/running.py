@@ -112,3 +112,39 @@ def previous_per_key(df: DataFrame, key: str, order: Sequence[Column], columns:
                              .otherwise(F.col(f"__pp_lag_{c}")))
     return out.drop("__pp_part", "__pp_rn", "__pp_first", "__pp_prev",
                     *[f"__pp_lag_{c}" for c in columns])
+
+
+def running_greatest(df: DataFrame, key: str, order: Sequence[Column], values: dict[str, Column],
+                     including: bool = True, num_partitions: int | None = None) -> DataFrame:
+    """Add, for each of ``values``, its greatest non-NULL value on the key's rows so far, in
+    ``order``: up to the row itself, or up to the row before it unless ``including``.
+
+    A value that rises along the order, such as a struct that begins with the
+    order, thus carries the last row that has one forward to the rows after it.
+    Skew-safe like ``running_totals``.
+    """
+    checkpoint_root(df.sparkSession)
+    sort = [F.col(key).asc_nulls_first(), *order]
+    frozen = (df.withColumns({f"__rg_{name}": value for name, value in values.items()})
+              .repartitionByRange(num_partitions or range_partitions(df), *sort).sortWithinPartitions(*sort)
+              .checkpoint(eager=True).withColumn("__rg_part", F.spark_partition_id()))
+    local = Window.partitionBy("__rg_part", key).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if including else -1)
+    rows = frozen.select("*", *[F.max(f"__rg_{name}").over(local).alias(name) for name in values])
+
+    # One row for each partition: its first key, and its last key with the greatest values there.
+    per_key = frozen.groupBy("__rg_part", key).agg(*[F.max(f"__rg_{name}").alias(name) for name in values])
+    rank = F.struct(F.col(key).isNotNull(), F.col(key))
+    ends = per_key.groupBy("__rg_part").agg(
+        F.min_by(F.col(key), rank).alias("__first"),
+        F.max_by(F.struct(F.col(key).alias("k"), *values), rank).alias("__last"))
+    so_far = Window.partitionBy("__last.k").orderBy("__rg_part")
+    ended = F.struct(F.col("__last.k").alias("k"), *[F.max(f"__last.{name}").over(so_far).alias(name) for name in values])
+    carry = (ends.select("__rg_part", "__first", ended.alias("__ended"))
+             .withColumn("__before", F.lag("__ended").over(Window.orderBy("__rg_part")))
+             .where(F.col("__before").isNotNull() & F.col("__first").eqNullSafe(F.col("__before.k")))
+             .select("__rg_part", "__first", "__before"))
+    joined = rows.join(F.broadcast(carry), "__rg_part", "left")
+    continued = F.col("__before").isNotNull() & F.col(key).eqNullSafe(F.col("__first"))
+    return (joined.withColumns({name: F.greatest(F.col(name), F.when(continued, F.col(f"__before.{name}"))) for name in values})
+            .drop("__rg_part", "__first", "__before", *[f"__rg_{name}" for name in values]))
