@@ -2,10 +2,11 @@
 
 import pytest
 
-from lodgemart.plans import feed, hotel, maintenance, quality, shop, sweep, trends
+from lodgemart.plans import (costing, feed, functions_in_sql, hotel, maintenance, quality, rooms, shop, sweep,
+                             trends)
 from tests.conftest import data_dir
 
-QUERIES = [getattr(m, n) for m in (hotel, shop, sweep, quality, feed, maintenance, trends)
+QUERIES = [getattr(m, n) for m in (hotel, shop, sweep, quality, feed, maintenance, trends, costing, rooms, functions_in_sql)
            for n in sorted(dir(m)) if n.endswith("_query")]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
