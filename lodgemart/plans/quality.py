@@ -208,24 +208,28 @@ WHERE order_date >= delivery_date
 
 def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every non-NULL reference without a parent row, per relation, with
-    the number of distinct child rows holding it."""
-    frames = []
-    for spec in ALL_TABLES:
-        for fk in spec.foreign_keys:
-            # Anti-join first, then de-duplicate only the orphan rows: the
-            # same set as de-duplicating the whole child table first.  Rows
-            # equal in their key are copies, so key and reference are enough.
-            child = tables[spec.name].where(F.col(fk.column).isNotNull())
-            if spec.key:
-                child = child.select(*{spec.key, fk.column})
-            parent = tables[fk.parent].select(F.col(fk.parent_column).alias("__pk"))
-            orphans = distinct_rows(child.join(parent, child[fk.column] == parent["__pk"], "left_anti"))
-            frames.append(orphans.groupBy(fk.column).agg(F.count(F.lit(1)).alias("child_rows"))
-                          .select(F.lit(spec.name).alias("child_table"),
-                                  F.lit(fk.column).alias("child_column"),
-                                  F.col(fk.column).cast("bigint").alias("missing_key"),
-                                  F.col("child_rows").cast("bigint").alias("child_rows")))
-    return _union(frames)
+    the number of distinct child rows holding it.
+
+    Only the distinct references meet the parents, those of all relations at
+    once.  The rows that hold one without a parent are then read back and
+    de-duplicated.
+    """
+    relations = [(spec, fk) for spec in ALL_TABLES for fk in spec.foreign_keys]
+    held, parents = [], []
+    for number, (spec, fk) in enumerate(relations):
+        rows = tables[spec.name]
+        # Rows equal in their key are copies; without a key the whole row counts.
+        row = F.col(spec.key).cast("string") if spec.key else F.to_json(F.struct(*rows.columns))
+        relation = F.lit(number).alias("relation")
+        held.append(rows.where(F.col(fk.column).isNotNull())
+                    .select(relation, F.col(fk.column).cast("bigint").alias("missing_key"), row.alias("row")))
+        parents.append(tables[fk.parent].select(relation, F.col(fk.parent_column).cast("bigint").alias("missing_key")))
+    held, on = _union(held), ["relation", "missing_key"]
+    missing = held.select(*on).distinct().join(_union(parents), on, "left_anti")
+    orphans = distinct_rows(held.join(missing, on, "left_semi")).groupBy(*on).agg(F.count("*").alias("child_rows"))
+    name = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("relation") + 1)
+    return orphans.select(name([spec.name for spec, _ in relations]).alias("child_table"),
+                          name([fk.column for _, fk in relations]).alias("child_column"), "missing_key", "child_rows")
 
 
 def orphan_references_query(spark: SparkSession, base: str) -> DataFrame:
@@ -333,8 +337,13 @@ LOAD_KINDS = ("not_null", "primary_key", "foreign_key", "check")
 
 def load_violations(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame],
                     kinds=LOAD_KINDS) -> DataFrame:
-    """``(key, violations)`` for distinct rows breaking at least one rule."""
-    tagged = violations(distinct_rows(df), spec, parents, kinds)
+    """``(key, violations)`` for distinct rows breaking at least one rule.
+
+    The distinct rows are kept, since repeated keys are counted among them
+    and then flagged in them: the table is read and de-duplicated once.
+    """
+    checkpoint_root(df.sparkSession)
+    tagged = violations(distinct_rows(df).checkpoint(), spec, parents, kinds)
     return tagged.where(F.size("violations") > 0).select(spec.key, "violations")
 
 
@@ -407,7 +416,7 @@ def run_validated_load(df: DataFrame, spec: TableSpec, parents: Mapping[str, Dat
     anything is written.
     """
     checkpoint_root(df.sparkSession)
-    tagged = violations(distinct_rows(df), spec, parents, kinds).checkpoint(eager=True)
+    tagged = violations(distinct_rows(df).checkpoint(), spec, parents, kinds).checkpoint(eager=True)
     accepted, quarantine = split(tagged)
     if on_error == "fail":
         bad = quarantine.limit(1).collect()
