@@ -20,6 +20,7 @@ from lodgemart.operators.integrity import (
     ALL_KINDS, ValidationError, check_condition, domain_condition, length_condition, range_condition, split,
     violations,
 )
+from lodgemart.operators.loading import insert_select
 from lodgemart.operators.referential import assert_unblocked
 from lodgemart.operators.relational import distinct_rows
 from lodgemart.schema import (
@@ -406,6 +407,39 @@ SELECT confirmation_id, violations FROM v WHERE len(violations) > 0
 """
 
 
+def load_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The orders as a fresh load would store them: numbered in order of their
+    present ids, checked against every rule, with the rules that each row breaks."""
+    values = [name for name in SHOP_ORDERS.column_names if name != SHOP_ORDERS.key]
+    rows = distinct_rows(orders.select(*SHOP_ORDERS.column_names)).withColumnRenamed(SHOP_ORDERS.key, "present_id")
+    accepted, refused = insert_select(rows.select(*values, "present_id"), SHOP_ORDERS, [*values, "present_id"],
+                                      order_by=["present_id", *values], on_error="quarantine",
+                                      parents={"customers": customers, "products": products})
+    return accepted.withColumn("violations", F.array().cast("array<string>")).unionByName(refused)
+
+
+def load_orders_query(spark: SparkSession, base: str) -> DataFrame:
+    return load_orders(read_table(spark, base, "shop_orders"), read_table(spark, base, "customers", ["customer_id"]),
+                       read_table(spark, base, "products", ["product_id"]))
+
+
+LOAD_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders)
+SELECT 99 + row_number() OVER (ORDER BY order_id NULLS FIRST, customer_id NULLS FIRST, product_id NULLS FIRST,
+         product_quantity NULLS FIRST, payment_means NULLS FIRST, order_date NULLS FIRST, delivery_date NULLS FIRST) AS order_id,
+       customer_id, product_id, product_quantity, payment_means, order_date, delivery_date,
+       list_sort(list_filter([
+         CASE WHEN customer_id IS NULL THEN 'not_null:customer_id' END,
+         CASE WHEN product_id IS NULL THEN 'not_null:product_id' END,
+         CASE WHEN product_quantity IS NULL THEN 'not_null:product_quantity' END,
+         CASE WHEN customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) THEN 'foreign_key:customer_id' END,
+         CASE WHEN product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL) THEN 'foreign_key:product_id' END,
+         CASE WHEN order_date >= delivery_date THEN 'check:order_before_delivery' END,
+         CASE WHEN length(rtrim(payment_means)) > 20 THEN 'length:payment_means' END], lambda x: x IS NOT NULL)) AS violations
+FROM o
+"""
+
+
 def run_validated_load(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame],
                        accepted_path: str, quarantine_path: str, on_error: str = "quarantine",
                        kinds=LOAD_KINDS) -> tuple[DataFrame, DataFrame]:

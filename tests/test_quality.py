@@ -14,6 +14,7 @@ CASES = [
     ("length_violations", quality.length_violations_query, quality.LENGTH_VIOLATIONS_SQL),
     ("range_violations", quality.range_violations_query, quality.RANGE_VIOLATIONS_SQL),
     ("load_bookings", quality.load_bookings_query, quality.LOAD_BOOKINGS_SQL),
+    ("load_orders", quality.load_orders_query, quality.LOAD_ORDERS_SQL),
     ("load_payments", quality.load_payments_query, quality.LOAD_PAYMENTS_SQL),
     ("restrict_deletes", quality.restrict_deletes_query, quality.RESTRICT_DELETES_SQL),
 ]
