@@ -5,8 +5,8 @@
 2. A distributed randomised SVD of the benchmark's TF-IDF passages gives a
    latent space; tasks multiply their own passages and Spark adds the
    products up.  Long items are cut into passages of up to ``PASSAGE`` words.
-   Benchmarks of more than ``BLOCK_PASSAGES`` passages are searched in blocks,
-   each with a space of its own that keeps all of its passages apart.
+   Benchmarks of more than ``BLOCK_PASSAGES`` passages are searched in blocks
+   of whole items, each with a space of its own.
 3. Every window of every document is compared with every passage by the cosine
    in that space.  Windows have 32 words, or fewer for short items, and their
    words count as heavy as the passage's own on average.  So neither a long
@@ -39,10 +39,10 @@ from lodgemart.llm.rows import read_table
 from lodgemart.llm.words import hashed_words
 
 BLOCK_PASSAGES = 256
+#: Only blocks with an extremely long item have more passages than this.
+MOST_DIMENSIONS = 1024
 LEAST_WORDS = 5
 PASSAGE = 64
-#: Of longer items, so many passages are looked for, evenly spread; a copy holds most of them.
-MOST_PASSAGES = 16
 #: Words; a window is two steps, and one window holds all of a passage of up to a step and a word.
 STEPS = (6, 10, 16)
 COSINE = 0.4
@@ -97,11 +97,8 @@ class Search:
 
 
 def passages_of(words: np.ndarray) -> list[np.ndarray]:
-    """The words of an item in passages of equal length; none for items that match nothing."""
-    if len(words) < LEAST_WORDS:
-        return []
-    parts = np.array_split(words, math.ceil(len(words) / PASSAGE))
-    return [parts[i] for i in np.unique(np.linspace(0, len(parts) - 1, MOST_PASSAGES).astype(int))]
+    """All words of an item in passages of equal length; none for items that match nothing."""
+    return np.array_split(words, math.ceil(len(words) / PASSAGE)) if len(words) >= LEAST_WORDS else []
 
 
 def step_for(size: int) -> int:
@@ -179,7 +176,8 @@ def latent_space(texts: DataFrame, terms: Terms, weights: np.ndarray, rank: int,
                         if norm:
                             row = (row / norm).astype(np.float32)
                             product[column] += np.outer(row, row @ basis[column])
-            yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()], pa.binary())], ["product"])
+            if product.any():
+                yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()], pa.binary())], ["product"])
 
         def add(batches: Iterator[pa.RecordBatch], shape=basis.shape) -> Iterator[pa.RecordBatch]:
             total = np.zeros(shape, np.float32)
@@ -207,7 +205,7 @@ def prepare(docs: DataFrame, block: DataFrame) -> Search | None:
     terms = Terms(np.unique(np.concatenate([passage for _, passage in passages])))
     held, total = document_frequency(docs, terms)
     weights = np.maximum(np.log((total + 1) / (held + 1)), LEAST_WEIGHT)
-    basis = latent_space(block.where("text IS NOT NULL"), terms, weights, min(len(passages), len(weights)))
+    basis = latent_space(block.where("text IS NOT NULL"), terms, weights, min(len(passages), len(weights), MOST_DIMENSIONS))
     space = np.concatenate([basis * weights[:, None], np.zeros_like(basis[:1])]).astype(np.float32)
     scales = []
     for step in STEPS:

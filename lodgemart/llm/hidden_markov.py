@@ -9,9 +9,9 @@ drawn by its count in the corpus, whatever the state.
 * Word counts cover all training texts.  Each task knows the most frequent
   words, ``AT_HAND`` at most; only the others are looked up through a join.
 * Baum-Welch: every task runs forward and backward over runs of ``RUN`` words
-  and returns expected counts, which Spark adds up per word.  The first rounds
-  use a bounded sample of ``WARM_UP_TEXTS`` texts to find the states; the last
-  ``ROUNDS`` rounds use all training texts.
+  and returns expected counts, which Spark adds up per word.  The first
+  ``PARTS`` rounds find the states; each reads another part of the training
+  texts, so together they read all.  The last ``ROUNDS`` rounds read all again.
 * A text's score is the log10 probability of its whole sequence, by the
   forward recursion with scaling.
 
@@ -40,7 +40,7 @@ EMITTED = (1 << 16) - 2
 AT_HAND = 100_000
 LEVELS = 32
 RUN = 256
-WARM_UP_TEXTS, WARM_UP_ROUNDS, ROUNDS = 4000, 15, 2
+PARTS, ROUNDS = 12, 2
 #: Pseudo-counts that each state gets, spread like the words of the corpus.
 PRIOR = 100.0
 OTHER, END = 0, 1
@@ -231,17 +231,14 @@ def learn(encoded: DataFrame, chain: Chain, shares: np.ndarray) -> Chain:
 
 
 def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = STATES) -> Chain:
-    """Find the states on a bounded sample, then learn from all rows."""
+    """Find the states part by part, then learn from all rows at once."""
     kept = vocabulary.counts[:EMITTED]
     shares = np.append(vocabulary.other_tokens, kept) + 1.0
     shares /= shares.sum()
     chain = first_guess(shares, states)
-    total = encoded.count()
-    if total:
-        share = int(1_000_000 * min(1, WARM_UP_TEXTS / total))
-        sample = saved(encoded.where(F.pmod(F.xxhash64("ids"), F.lit(1_000_000)) < share).select("ids"), "markov-sample")
-        for _ in range(WARM_UP_ROUNDS):
-            chain = learn(sample, chain, shares)
+    if not encoded.isEmpty():
+        for part in range(PARTS):
+            chain = learn(encoded.where(F.pmod("row", F.lit(PARTS)) == part), chain, shares)
         for _ in range(ROUNDS):
             chain = learn(encoded, chain, shares)
     return chain
@@ -290,7 +287,7 @@ def score_texts(docs: DataFrame, test: Column) -> DataFrame:
 
     # Words that are not at hand are rare, so no key of this join is hot.
     strangers = encoded.select("row", F.explode("strangers").alias("word"))
-    looked_up = (strangers.join(counts.hint("shuffle_hash"), "word").groupBy("row")
+    looked_up = (strangers.join(counts, "word").groupBy("row")
                  .agg(F.sum(F.log10(F.col("n") + 1)).alias("log_rare"), F.count("*").alias("n_rare")))
     known = lambda name: F.coalesce(name, F.lit(0))
     scored = encoded.select("row", "doc_id", "held_out", "n_tokens", "n_other", "n_known", "log_emitted", "log_other",

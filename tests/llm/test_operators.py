@@ -203,6 +203,20 @@ def test_copies_of_short_and_long_items_are_found(spark):
     assert {doc_id for doc_id, _ in rows} == {r.doc_id for r in found if r.doc_id % 1000 == r.item_id}
 
 
+def test_every_passage_of_a_very_long_item_is_searched(spark):
+    assert (np.concatenate(contamination.passages_of(np.arange(5000))) == np.arange(5000)).all()
+    rng = np.random.default_rng(4)
+    text = lambda n: " ".join(f"w{rank}" for rank in rng.zipf(1.3, n) % 50_000)
+    items = [text(5000), text(20_000)]
+    # The copies lack the first and the last tenth of their items.
+    parts = [item.split() for item in items]
+    rows = [(i, " ".join([text(90), *words[len(words) // 10:-len(words) // 10], text(90)])) for i, words in enumerate(parts)]
+    rows += [(2, text(9000))]
+    found = contamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"),
+                                             spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1)]
+
+
 def test_items_in_scripts_without_spaces_are_found(spark):
     items = ["长江是亚洲最长的河流，它发源于哪一座山脉？", "日本でいちばん高い山の名前は何ですか。", "แม่น้ำสายใดยาวที่สุดในประเทศไทย", "“Who”—asked she—“wrote it…first?”"]
     around = ["今天下午我们在图书馆里读了几本新书。", "きのうは友だちと駅前で昼ごはんを食べました。", "เมื่อวานนี้ฉันไปตลาดกับเพื่อนและซื้อผลไม้", "It rained all day."]
