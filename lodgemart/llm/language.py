@@ -97,7 +97,7 @@ def fit(labelled: DataFrame, max_texts: int = MAX_TEXTS) -> LanguageModel:
     """Learn from the columns text and lang; at most about ``max_texts`` rows are read, chosen by hash."""
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     total = rows.count()
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, max_texts / max(1, total)))
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(1_000_000 * min(1, max_texts / max(1, total)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -133,9 +133,10 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarr
     for at in steps:
         now = best[:len(at)]
         top = now.argmax(axis=1)[:, None]
-        switched = np.take_along_axis(now, top, axis=1) - penalty
-        came_from[at] = np.where(now >= switched, stay, top)
-        best[:len(at)] = np.maximum(now, switched) + scores[at]
+        # Counted from the best language so far, sums stay small however long the text is.
+        now = now - np.take_along_axis(now, top, axis=1)
+        came_from[at] = np.where(now >= -penalty, stay, top)
+        best[:len(at)] = np.maximum(now, -penalty) + scores[at]
     path, label = np.zeros(len(scores), np.int64), best.argmax(axis=1)
     for at in reversed(steps):
         path[at] = label[:len(at)]

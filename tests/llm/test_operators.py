@@ -165,6 +165,13 @@ def test_language_spans(spark, docs, empty):
     assert language.identify(docs, language.fit(empty)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_languages_of_very_long_texts():
+    spoken = np.repeat([0, 1, 0, 2], 20_000)
+    scores = np.full((len(spoken), 3), -1000, np.float32)  # made up; their sum leaves no room for small differences
+    scores[np.arange(len(spoken)), spoken] += 1
+    assert (language.viterbi(scores, np.array([len(spoken)]), 5.0) == spoken).all()
+
+
 def test_language_on_held_out_documents(spark):
     base = data_dir("sf0.01")
     truth = read_table(spark, base, "documents").where("lang IS NOT NULL").select("doc_id", "lang")
