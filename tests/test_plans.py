@@ -2,11 +2,12 @@
 
 import pytest
 
-from lodgemart.plans import (buyers, costing, feed, functions_in_sql, hotel, maintenance, quality, rooms, shop, sweep,
-                             trends)
+from lodgemart.plans import (buyers, costing, demand, feed, functions_in_sql, guests, hotel, maintenance, quality,
+                             rooms, shop, sweep, trends)
 from tests.conftest import data_dir
 
-QUERIES = [getattr(m, n) for m in (hotel, shop, sweep, quality, feed, maintenance, trends, costing, rooms, functions_in_sql, buyers)
+QUERIES = [getattr(m, n) for m in (hotel, shop, sweep, quality, feed, maintenance, trends, costing, rooms,
+                                   functions_in_sql, buyers, guests, demand)
            for n in sorted(dir(m)) if n.endswith("_query")]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
