@@ -56,12 +56,12 @@ def test_exact_copies(docs, empty):
     rows = [(r.doc_id, r.text or "") for r in docs.collect()]
     for doc_id, text in rows:
         groups.setdefault(text, []).append(doc_id)
-    found = exact_dedup.mark_duplicates(docs, bucket_keys=2).collect()
+    found = exact_dedup.mark_duplicates(docs, bucket_rows=2).collect()
     last = {text: max((i for i in ids if i is not None), default=None) for text, ids in groups.items()}
     want = [(i, last[t], len(groups[t]), hashlib.sha256(t.encode()).hexdigest()) for i, t in rows]
     assert Counter((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in found) == Counter(want)
     assert sum(r.kept for r in found) == len(groups)
-    kept = exact_dedup.drop_duplicates(docs, bucket_keys=2)
+    kept = exact_dedup.drop_duplicates(docs, bucket_rows=2)
     assert kept.columns == docs.columns
     assert Counter((r.doc_id, r.text or "") for r in kept.collect()) == Counter((last[t], t) for t in groups)
     assert exact_dedup.mark_duplicates(empty).count() == exact_dedup.drop_duplicates(empty).count() == 0
@@ -78,9 +78,21 @@ def test_matches_sql(spark, folder, table, query, sql):
     assert_same(query(spark, base).select(*columns), tables, sql, table)
 
 
+def test_texts_with_equal_keys_are_told_apart(spark, monkeypatch):
+    """Two keys for all texts: only the comparison of the texts, across pages too, tells them apart."""
+    monkeypatch.setattr(exact_dedup, "text_key", lambda: F.length("text").cast("long") % 2)
+    texts = {i: "ab" * (i % 3) + "c" * (i % 5) for i in range(200)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    last = {text: i for i, text in texts.items()}
+    for bucket_rows in (7, 1000):
+        found = exact_dedup.mark_duplicates(docs, bucket_rows).collect()
+        assert {r.doc_id: r.keep_id for r in found} == {i: last[text] for i, text in texts.items()}
+        assert {r.doc_id for r in found if r.kept} == set(last.values()) and len(found) == 200
+
+
 def test_overfull_buckets_split_until_they_fit(spark):
-    keys = spark.range(3000).select(F.xxhash64("id").alias("text_key"))
-    directory, depth = exact_dedup.split_buckets(keys, bucket_keys=100)
+    keys = spark.range(3000).select(F.xxhash64("id").alias("text_key"), F.lit(1).alias("n"))
+    directory, depth = exact_dedup.split_buckets(keys, bucket_rows=100)
     cells = keys.select(F.shiftrightunsigned("text_key", 64 - depth).alias("cell"))
     sizes = cells.join(directory, "cell").groupBy("bucket").count().collect()
     assert sum(r["count"] for r in sizes) == 3000 and max(r["count"] for r in sizes) <= 100
