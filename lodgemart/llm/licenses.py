@@ -1,12 +1,18 @@
 """Find license notices in texts.
 
-Every run of three words that a text shares with a notice is looked up in an
-index.  A notice is found where a stretch of text of at most ``LONGEST`` times
-its length holds at least ``CONTAINED`` of these runs, called shingles.
-The densest stretches are taken first, so a notice that stands several times
-is found each time.  Sibling licenses share most of their notices, so what
-tells a notice from its siblings must stand in the text.  Of notices found at one place, the one held best stays,
-then the longest.
+Each text is cut into overlapping windows, sized to each notice.  Their runs
+of three words, called shingles, are hashed in many random orders; a notice is
+looked at where the first shingle of its own and that of a window agree in at
+least one order (MinHash with bands of one row).  There are so many bands
+that a window with enough of a notice is missed less than once in a million
+times, whatever else stands in it.
+
+What was retrieved is then verified: a notice is found where a stretch of text
+of at most ``LONGEST`` times its length holds at least ``CONTAINED`` of its
+shingles.  The densest stretches are taken first, so a notice that stands
+several times is found each time.  Sibling licenses share most of their
+notices, so what tells a notice from its siblings must stand in the text.  Of
+notices found at one place, the one held best stays, then the longest.
 
 Shingles have three words, as the shortest notice has no more.
 
@@ -21,6 +27,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +44,11 @@ CONTAINED = 0.8
 LONGEST = 4
 #: Notices of other licenses that hold such a share of a notice are its siblings.
 SIBLING = 0.5
+#: How often the bands may miss a window that holds enough of a notice.
+MISSED = 1e-6
 CHARACTERS = 1_000_000
+#: Hashes held at once, however long a text is.
+CELLS = 4_000_000
 
 # Notices as authors put them into files and pages, by SPDX identifier where there is one.
 NOTICES = (
@@ -91,7 +102,33 @@ NOTICES = (
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("MIT", "The MIT License"),
+    ("MIT", "MIT License Copyright"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("GPL-2.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation; "
+                "version 2"),
+    ("CC-BY-3.0", "Licensed under CC BY 3.0."),
+    ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
+    ("CC-BY-SA-3.0", "Licensed under CC BY-SA 3.0."),
+    ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted."),
 )
+# Licenses that a line "SPDX-License-Identifier: ..." may name.
+IDENTIFIERS = (
+    "0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-3.0",
+    "CC-BY-4.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only",
+    "GPL-3.0-or-later", "ISC", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0",
+    "Unlicense", "Zlib",
+)
+NOTICES += tuple((name, f"SPDX-License-Identifier: {name}") for name in IDENTIFIERS)
 
 
 @dataclass(frozen=True)
@@ -102,6 +139,18 @@ class Notice:
     words: int
     telling: frozenset[int]  # shingles that a sibling lacks
 
+    @property
+    def step(self) -> int:
+        """Words from one window to the next; windows are twice as long, so one holds any stretch that may count."""
+        return LONGEST * self.words
+
+    @property
+    def bands(self) -> int:
+        """Bands needed where the rest of a window is full of other notices' shingles."""
+        needed = math.ceil(CONTAINED * self.size)
+        shared = needed / min(self.size - needed + 2 * self.step, len(self.shingles))
+        return math.ceil(math.log(MISSED) / math.log1p(-min(shared, 0.999)))
+
 
 def shingles_of(words: np.ndarray) -> np.ndarray:
     """One hash for each run of three words; shorter texts have none."""
@@ -130,6 +179,39 @@ def prepare(notices: tuple[tuple[str, str], ...] = NOTICES) -> tuple[Terms, list
     return index, known
 
 
+def random_orders(notices: list[Notice]) -> np.ndarray:
+    """For each band, the place of each shingle in a random order of all."""
+    places = np.arange(len(notices[0].shingles), dtype=np.int32)
+    return np.random.default_rng(0).permuted(np.tile(places, (max(notice.bands for notice in notices), 1)), axis=1)
+
+
+def retrieve(kind: np.ndarray, owner: np.ndarray, place: np.ndarray, notices: list[Notice],
+             orders: np.ndarray) -> Iterator[tuple[Notice, np.ndarray]]:
+    """Each notice with the shingles (which, of which text, at which word) in windows that share a band with it.
+
+    Shingles that no notice has are left out before: they can't agree with any.
+    """
+    for step, alike in groupby(sorted(notices, key=lambda n: n.step), key=lambda n: n.step):
+        alike = list(alike)
+        part = place // step
+        begins = np.flatnonzero(np.r_[True, (np.diff(owner) != 0) | (np.diff(part) != 0)])
+        # A window is one part of a text and the next one.
+        follows = np.r_[(np.diff(owner[begins]) == 0) & (np.diff(part[begins]) == 1), False]
+        after = np.flatnonzero(follows)
+        agree = np.zeros((len(alike), len(begins)), bool)
+        bands, at_once = orders[:max(notice.bands for notice in alike)], max(1, CELLS // len(kind))
+        for i in range(0, len(bands), at_once):
+            some = bands[i:i + at_once]
+            first = np.minimum.reduceat(some[:, kind], begins, axis=1)
+            window = first.copy()
+            window[:, after] = np.minimum(first[:, after], first[:, after + 1])
+            for row, notice in zip(agree, alike, strict=True):
+                row |= (window == some[:, notice.shingles].min(axis=1, keepdims=True)).any(axis=0)
+        agree[:, 1:] |= agree[:, :-1] & follows[:-1]
+        for row, notice in zip(agree, alike, strict=True):
+            yield notice, np.repeat(row, np.diff(np.r_[begins, len(kind)]))
+
+
 def densest(places: list[int], kinds: list[int], first: int, bound: float, notice: Notice) -> tuple | None:
     """The best stretch that begins with the hit ``first`` and ends before the word ``bound``.
 
@@ -169,7 +251,7 @@ def occurrences(places: list[int], kinds: list[int], notice: Notice) -> list[tup
     return taken
 
 
-def find_notices(texts: list[str], index: Terms, notices: list[Notice]) -> list[list[dict]]:
+def find_notices(texts: list[str], index: Terms, notices: list[Notice], orders: np.ndarray) -> list[list[dict]]:
     """License, first word, last word and contained share of each notice in each text."""
     words, counts = hashed_words(texts)
     ends = np.cumsum(counts)
@@ -178,8 +260,10 @@ def find_notices(texts: list[str], index: Terms, notices: list[Notice]) -> list[
     owner = np.searchsorted(ends, at, side="right")
     whole = at + SHINGLE_WORDS <= ends[owner]
     at, kind, owner = at[whole], kind[whole], owner[whole]
-    for notice in notices:
-        own = np.flatnonzero(notice.shingles[kind])
+    if not len(at):
+        return found
+    for notice, near in retrieve(kind, owner, at - (ends - counts)[owner], notices, orders):
+        own = np.flatnonzero(notice.shingles[kind] & near)
         apart = (np.diff(owner[own]) > 0) | (np.diff(at[own]) > LONGEST * notice.words)
         bounds = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(own)]])
         for run in np.flatnonzero(np.diff(bounds) >= CONTAINED * notice.size):
@@ -213,12 +297,13 @@ FOUND_ARROW = pa.list_(pa.struct([("license", pa.string()), ("first_word", pa.in
 def scan(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """doc_id, license, first_word, last_word and contained for every notice in the texts."""
     index, known = prepare(notices)
+    orders = random_orders(known)
 
     @F.arrow_udf(FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             runs = slices([text or "" for text in batch.to_pylist()], CHARACTERS)
-            yield pa.array([row for run in runs for row in find_notices(run, index, known)], FOUND_ARROW)
+            yield pa.array([row for run in runs for row in find_notices(run, index, known, orders)], FOUND_ARROW)
 
     return docs.select("doc_id", F.explode(find("text")).alias("found")).select("doc_id", "found.*")
 

@@ -276,6 +276,38 @@ def test_license_notices(spark, docs, empty):
     assert licenses.scan(docs).count() == licenses.scan(empty).count() == 0
 
 
+@pytest.mark.parametrize("text,license", [
+    ("/* SPDX-License-Identifier: GPL-2.0-only */ int main", "GPL-2.0-only"),
+    ("# SPDX-License-Identifier: MIT\nimport os", "MIT"),
+    ("MIT License\n\nCopyright (c) 2020 A. Writer", "MIT"),
+    ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+     "Software Foundation; version 2 of the License.", "GPL-2.0"),
+    ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
+     "the License. You may obtain a copy of the License at\n\n http://www.apache.org/licenses/LICENSE-2.0\n", "Apache-2.0"),
+    ("Photos are licensed under CC BY 3.0.", "CC-BY-3.0"),
+    ("To the extent possible under law, A. Writer has waived all copyright and related or neighboring rights to this work.",
+     "CC0-1.0")])
+def test_common_license_lines(text, license):
+    index, notices = licenses.prepare()
+    found = licenses.find_notices([text], index, notices, licenses.random_orders(notices))[0]
+    assert [row["license"] for row in found] == [license]
+
+
+def test_bands_retrieve_every_notice(monkeypatch):
+    """Among the words of all other notices, the bands find what a look at every place finds; without bands, nothing is found."""
+    index, notices = licenses.prepare()
+    orders = licenses.random_orders(notices)
+    draw = random.Random(3)
+    pieces = [text for _, text in licenses.NOTICES] + ["some other words"] * 20
+    texts = [" ".join(draw.choices(pieces, k=draw.randint(0, 60))) for _ in range(60)]
+    found = licenses.find_notices(texts, index, notices, orders)
+    monkeypatch.setattr(licenses, "CELLS", 1)
+    assert licenses.find_notices(texts, index, notices, orders) == found
+    assert not any(licenses.find_notices(texts, index, notices, orders[:0]))
+    monkeypatch.setattr(licenses, "retrieve", lambda kind, owner, place, known, _: ((n, np.ones(len(kind), bool)) for n in known))
+    assert licenses.find_notices(texts, index, notices, orders) == found and sum(map(len, found)) > 500
+
+
 def test_sibling_licenses_are_told_apart(spark):
     gnu = ("This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as "
            "published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.")
