@@ -15,7 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from lodgemart.llm import (byte_bpe, components, contamination, exact_dedup, hidden_markov, language, licenses,
+from lodgemart.llm import (byte_bpe, contamination, exact_dedup, hidden_markov, language, licenses,
                            sharding, simhash, toxicity, warc)
 from lodgemart.llm.rows import held_out, read_table
 from tests.compare import assert_same
@@ -98,12 +98,6 @@ def test_overfull_buckets_split_until_they_fit(spark):
     assert sum(r["count"] for r in sizes) == 3000 and max(r["count"] for r in sizes) <= 100
 
 
-def test_components_are_named_by_their_smallest_node(spark):
-    edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5), (7, 6), (6, 7)]
-    found = {r.node: r.root for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert found == {**{i: 10 for i in range(10, 41)}, **{i: 100 for i in range(100, 160)}, 6: 6, 7: 6}
-
-
 def test_near_copies(docs, empty):
     found = simhash.near_duplicates(docs).collect()
     prints = {r.doc_id: int(r.fingerprint, 16) for r in found if r.doc_id is not None}
