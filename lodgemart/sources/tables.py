@@ -23,7 +23,7 @@ def table_path(base: str, name: str) -> str:
 
 
 def conform(df: DataFrame, spec: TableSpec, columns: Iterable[str] | None = None) -> DataFrame:
-    """Project ``df`` onto the declared columns and types of ``spec``."""
+    """Project ``df`` onto the declared columns and types of ``spec``; columns it lacks are NULL."""
     wanted = list(columns) if columns is not None else spec.column_names
     types = dict(spec.columns)
     present = set(df.columns)
@@ -41,8 +41,16 @@ def conform(df: DataFrame, spec: TableSpec, columns: Iterable[str] | None = None
 
 def read_table(spark: SparkSession, base: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
-    """Read one declared table, conformed to its schema."""
-    return conform(spark.read.parquet(table_path(base, name)), SPECS[name], columns)
+    """Read one declared table, conformed to its schema.
+
+    A stored table without one of the wanted columns, renamed perhaps, is an error.
+    """
+    stored = spark.read.parquet(table_path(base, name))
+    columns = list(columns) if columns is not None else SPECS[name].column_names
+    missing = [column for column in columns if column not in stored.columns]
+    if missing:
+        raise ValueError(f"table {name} has no column {', '.join(missing)}")
+    return conform(stored, SPECS[name], columns)
 
 
 def read_tables(spark: SparkSession, base: str, *names: str) -> dict[str, DataFrame]:

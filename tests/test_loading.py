@@ -9,6 +9,7 @@ from lodgemart.operators.integrity import ValidationError
 from lodgemart.operators.loading import apply_defaults, copy_table, identity_insert, insert_select
 from lodgemart.operators.relational import delete_where, update_where
 from lodgemart.schema import BOOKINGS, SHOP_ORDERS
+from lodgemart.sources.tables import read_table
 
 AS_OF = "2024-03-10 10:30:00"
 
@@ -77,3 +78,10 @@ def test_positional_insert_numbers_after_last_id(spark):
     got = sorted((r.transaction_id, r.product_id, r.quantity_purchased) for r in ok.collect())
     assert got == [(121, None, 2), (122, 5, 1), (123, 7, 3)]
     assert bad.count() == 0
+
+
+def test_reading_a_table_without_a_declared_column_fails(spark, scratch_dir):
+    spark.createDataFrame([(1, 2)], "id long, structure long").write.parquet(f"{scratch_dir}/rooms.parquet")
+    assert read_table(spark, scratch_dir, "rooms", ["id"]).count() == 1
+    with pytest.raises(ValueError, match="structure_id"):
+        read_table(spark, scratch_dir, "rooms", ["id", "structure_id"])
