@@ -24,6 +24,7 @@ from lodgemart.session import build_session
 JOB_MODULES = (
     "lodgemart.plans.hotel", "lodgemart.plans.sweep", "lodgemart.plans.shop", "lodgemart.plans.trends",
     "lodgemart.plans.buyers", "lodgemart.plans.costing", "lodgemart.plans.rooms", "lodgemart.plans.functions_in_sql",
+    "lodgemart.plans.guests", "lodgemart.plans.demand",
     "lodgemart.plans.quality", "lodgemart.plans.maintenance", "lodgemart.plans.feed",
     "lodgemart.streaming.stock", "lodgemart.streaming.cancellations", "lodgemart.streaming.sweep",
     "lodgemart.streaming.orders_feed", "lodgemart.streaming.payments", "lodgemart.streaming.balances",
