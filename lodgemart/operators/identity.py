@@ -30,13 +30,15 @@ def range_partitions(df: DataFrame) -> int:
     ``spark.sql.shuffle.partitions``.
 
     Follows the sizes of the tables that ``df`` reads, which are known without
-    running it.
+    running it.  A checkpoint counts by its partitions: its estimated size is
+    the product of both sides behind a join.
     """
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
-    known = sum(size for size in sizes if size < 2 ** 62)  # in-memory rows without a size report a huge one
+    leaves = [leaves.apply(i) for i in range(leaves.size())]
+    checkpoints = [leaf for leaf in leaves if leaf.getClass().getSimpleName() == "LogicalRDD"]
+    known = sum(int(str(leaf.stats().sizeInBytes())) for leaf in leaves if leaf not in checkpoints)
     least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(least, math.ceil(known / RANGE_BYTES))
+    return max(least, math.ceil(known / RANGE_BYTES), *[leaf.rdd().getNumPartitions() for leaf in checkpoints])
 
 
 def assign_identity(df: DataFrame, order_by: Sequence[str | Column], id_col: str,

@@ -3,7 +3,7 @@ neither depends on how the input is partitioned."""
 
 from pyspark.sql import functions as F
 
-from lodgemart.operators.identity import assign_identity
+from lodgemart.operators.identity import assign_identity, range_partitions
 from lodgemart.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -29,3 +29,10 @@ def test_continues_after_last_issued(spark):
     for kw in ({}, {"num_partitions": 2}):
         got = ids(assign_identity(df, ["old"], "new", seed=100, step=3, last=400, **kw))
         assert got == {1: 403, 3: 406, 5: 409}
+
+
+def test_ranges_after_a_join_follow_its_rows(spark):
+    keys = spark.range(100_000)
+    joined = keys.join(keys.withColumn("twice", F.col("id") * 2), "id").checkpoint()
+    assert range_partitions(joined) == max(4, joined.rdd.getNumPartitions())
+    assert range_partitions(joined.join(joined, "id")) == range_partitions(joined)
