@@ -33,11 +33,14 @@ def shortened(text: Column) -> Column:
 
 
 def close_texts(left: DataFrame, right: DataFrame, text: str) -> DataFrame:
-    """``(left_text, right_text, distance)`` of the different texts of both tables at most two edits apart."""
+    """``(left_text, right_text, distance)`` of the different texts of both tables at most two edits apart.
+
+    A text has dozens of shortened forms, which size estimates don't count, so the join is told to sort and merge.
+    """
     sides = [side.select(F.col(text).alias(name)).distinct().select(name, F.explode(shortened(F.col(name))).alias("part"))
              for side, name in ((left, "left_text"), (right, "right_text"))]
     distance = F.levenshtein("left_text", "right_text", MOST_EDITS)
-    return (sides[0].join(sides[1], "part").select("left_text", "right_text", distance.alias("distance"))
+    return (sides[0].join(sides[1].hint("merge"), "part").select("left_text", "right_text", distance.alias("distance"))
             .where("distance >= 0").distinct())
 
 
@@ -63,7 +66,7 @@ def similar_guests(guests: DataFrame, register: DataFrame) -> DataFrame:
               .select("guest_id", "name", "right_text", "distance", F.explode(shortened(F.col("name"))).alias("part")))
     entries = register.select("entry_id", F.col("name").alias("entry_name"), F.col("phone").alias("right_text"),
                               F.explode(shortened(F.col("name"))).alias("part"))
-    return (people.join(entries, ["right_text", "part"])
+    return (people.join(entries.hint("merge"), ["right_text", "part"])
             .select("guest_id", "entry_id", F.levenshtein("name", "entry_name", MOST_EDITS).alias("name_distance"),
                     F.col("distance").alias("phone_distance"))
             .where("name_distance >= 0").distinct())

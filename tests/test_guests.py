@@ -47,3 +47,11 @@ def test_components_are_named_by_their_smallest_node(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5), (7, 6), (6, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 10 for i in range(10, 41)}, **{i: 100 for i in range(100, 160)}, 6: 6, 7: 6}
+
+
+def test_shortened_texts_are_never_broadcast(spark):
+    # Names and phone numbers are made up for the test.
+    people = spark.sql("SELECT id, concat('Abel', id) AS last_name, concat('0123', id) AS phone_number FROM range(9)")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan(guests.close_texts(people, people, "last_name"))
+    assert "SortMergeJoin [right_text" in plan(guests.similar_guests(people, people.withColumnRenamed("id", "entry_id")))
