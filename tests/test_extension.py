@@ -6,8 +6,10 @@ from decimal import Decimal
 
 import pytest
 
+from lodgemart.operators.identity import range_partitions
 from lodgemart.schema import SPECS
 from lodgemart.seed import extension
+from lodgemart.seed.products import load_products
 from lodgemart.sources.sinks import write_once
 
 DAY = dt.datetime(2025, 1, 1)
@@ -95,3 +97,9 @@ def test_catalogue_keeps_its_ids_and_is_added_once(spark, scratch_dir, stored, b
     assert [(row[0], str(row[2]), row[3]) for row in products] == [(3, "5.0000", 10), (40, "2.0001", 0)]
     report = extension.run_extend_shop(batch, stored, scratch_dir, 1)
     assert {r.stored_id for r in report.where("table_name = 'products'").collect()} == {41, 42, None}
+
+
+def test_loaded_products_are_numbered_in_few_ranges(spark):
+    keys = spark.range(100_000)
+    lines = keys.join(keys.selectExpr("id", "1 AS unit_price"), "id").withColumnRenamed("id", "product_key")
+    assert range_partitions(load_products(keys.selectExpr("id AS name_key", "'Cup' AS name"), lines)) == 4
