@@ -2,6 +2,7 @@ from datetime import datetime
 
 import pytest
 
+from lodgemart.operators.identity import range_partitions
 from lodgemart.plans import trends
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck
@@ -35,6 +36,16 @@ def test_shortages_with_known_and_unknown_starts(spark):
         (1, 2, 1, 43200.0, 43200.0, day(9)), (2, 1, 1, None, None, None), (3, 1, 0, None, None, day(2))]
 
 
+def test_shortages_are_sorted_in_few_ranges(spark):
+    keys = spark.range(100_000)
+    products = keys.where("id < 9").selectExpr("id AS product_id", "1 AS quantity")
+    moment = "timestamp_ntz '2025-03-01' AS"
+    orders = keys.selectExpr("id AS order_id", "id % 9 AS product_id", "1 AS product_quantity", f"{moment} order_date")
+    purchases = keys.selectExpr("id AS transaction_id", "id % 9 AS product_id", "1 AS quantity_purchased")
+    found = trends.product_restock_lag(products, orders, purchases, keys.selectExpr("id AS transaction_id", f"{moment} purchase_date"))
+    assert range_partitions(found) == 4
+
+
 @pytest.mark.parametrize("least", [1, 2, 3, 4])
 def test_common_buyers_with_a_customer_who_bought_everything(spark, least):
     baskets = {1: range(1, 9), 2: (1, 2, 3), 3: (1, 2), 4: (2, 3), 5: (9,)}
