@@ -49,6 +49,7 @@ TOP = 2000
 BLOCK_BYTES = 16_000_000
 SHARD_KEYS = 4_000_000
 RANKED_ROWS = 1_000_000
+BLOCKS_TOGETHER = 2
 NUMBER_BITS = 32
 
 SPACE, BREAK, LETTER = range(3)
@@ -218,7 +219,7 @@ def frequent_words(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
                   .mapInPandas(_renumber_words, NUMBERED))
     phrases = numbered.select("id", "lang", F.col("words").alias("phrase"), F.col("words").alias("last"), "f",
                               F.array("f").alias("heads"), F.array("f").alias("tails"))
-    return phrases, saved(renumbered, "phrase-numbers")
+    return phrases, saved(renumbered, "phrase-numbers", BLOCKS_TOGETHER)
 
 
 def longer_phrases(phrases: DataFrame, blocks: DataFrame, least: int, last_level: bool) -> tuple[DataFrame, DataFrame | None]:
@@ -244,7 +245,7 @@ def longer_phrases(phrases: DataFrame, blocks: DataFrame, least: int, last_level
                .agg(F.collect_list(F.struct("keys", "ids")).alias("answers")))
     renumbered = (blocks.select("block", "numbers").join(answers, "block", "left")
                   .mapInPandas(_renumber_pairs(half), NUMBERED))
-    return longer, saved(renumbered, "phrase-numbers")
+    return longer, saved(renumbered, "phrase-numbers", BLOCKS_TOGETHER)
 
 
 def scored(phrases: DataFrame, longer: DataFrame | None, absorbed_percent: int) -> DataFrame:
@@ -272,7 +273,7 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, to
     n (all words of the language) and score (in millionths)."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = saved(texts.mapInArrow(_blocks, "block string, lang string, numbers binary, words array<string>, "
-                                             "counts array<long>"), "word-blocks")
+                                             "counts array<long>"), "word-blocks", BLOCKS_TOGETHER)
     phrases, numbers = frequent_words(blocks, least)
     levels = []
     for length in range(2, longest + 1):

@@ -30,15 +30,18 @@ def held_out(key: str, folds: int, fold: int = 2) -> Column:
     return crc % folds == fold
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+def saved(df: DataFrame, purpose: str, rows_together: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage, so later steps survive lost executors without repeating
-    the work, and read only the columns they need.
+    the work, and read only the columns they need.  Rows of many megabytes need
+    ``rows_together``, the most that are written or read at once: Parquet else
+    holds a hundred of them before it looks at their size.
     """
     spark = df.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    df.write.parquet(path)
+    limits = ("parquet.block.row.count.limit", "parquet.page.row.count.limit") if rows_together else ()
+    df.write.options(**{limit: rows_together for limit in limits}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -3,12 +3,15 @@
 import random
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from lodgemart.llm import collocations as finder
 from lodgemart.llm import quotient_filter
+from lodgemart.llm.rows import saved
 
 
 def expected(docs, least, top):
@@ -70,3 +73,14 @@ def test_filters_lose_nothing(half):
     counted = Counter(mixed.tolist())
     assert dict(zip(merged[0].tolist(), merged[1].tolist())) == {key: n * 70000 for key, n in counted.items()}
     assert (np.diff(merged[0].astype(object)) > 0).all()
+
+
+def test_blocks_are_stored_two_by_two(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(finder, "saved", lambda df, purpose, *limit: stored.append((purpose, saved(df, purpose, *limit))) or stored[-1][1])
+    docs = spark.createDataFrame([(str(i), "a b c d") for i in range(9)], "lang string, text string").coalesce(1)
+    assert finder.collocations(docs, least=1).count() == 9
+    files = [file for purpose, df in stored if purpose in ("word-blocks", "phrase-numbers") for file in df.inputFiles()]
+    groups = [data.row_group(i).num_rows for data in (pq.read_metadata(urlparse(file).path) for file in files)
+              for i in range(data.num_row_groups)]
+    assert sum(groups) == 4 * 9 and max(groups) == 2
