@@ -24,8 +24,8 @@ def price_point_counts(sale_lines: DataFrame) -> DataFrame:
 
 def zip_by_position(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pair the i-th rows of two numbered tables (both carry ``__pos``); the
-    shorter side sets the count."""
-    return left.join(right, "__pos", "inner")
+    shorter side sets the count.  Neither side is broadcast, as both grow alike."""
+    return left.join(right.hint("merge"), "__pos", "inner")
 
 
 def load_products(names: DataFrame, sale_lines: DataFrame, n: int | None = None) -> DataFrame:

@@ -103,3 +103,12 @@ def test_loaded_products_are_numbered_in_few_ranges(spark):
     keys = spark.range(100_000)
     lines = keys.join(keys.selectExpr("id", "1 AS unit_price"), "id").withColumnRenamed("id", "product_key")
     assert range_partitions(load_products(keys.selectExpr("id AS name_key", "'Cup' AS name"), lines)) == 4
+
+
+def test_growing_tables_are_never_broadcast(spark, scratch_dir, stored, batch):
+    # The offsets of numbered ranges, one row each, are all that a broadcast may hold.
+    joins = lambda df: [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastHashJoin" in line]
+    keys = spark.range(9)
+    products = load_products(keys.selectExpr("id AS name_key", "'Cup' AS name"), keys.selectExpr("id AS product_key", "1 AS unit_price"))
+    for found in (products, extension.extend_shop(batch, stored)):
+        assert joins(found) and all("__ai_part" in line for line in joins(found))
