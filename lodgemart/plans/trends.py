@@ -98,8 +98,9 @@ def product_restock_lag(products: DataFrame, orders: DataFrame, purchases: DataF
     instants = opening.union(moves).groupBy("product_id", "at").agg(F.sum("delta").alias("delta"))
     levels = running_totals(instants, "product_id", [F.col("at").asc_nulls_first()], "delta", "n", "level")
     short, was_short = F.col("level") < 0, F.col("level") - F.col("delta") < 0
-    turns = previous_per_key(levels.where(short != was_short).select("product_id", "at", short.alias("short")),
-                             "product_id", [F.col("at")], ["at"])
+    # Few rows, kept so that cutting them into ranges doesn't work out all levels a second time.
+    signs = levels.where(short != was_short).select("product_id", "at", short.alias("short")).checkpoint()
+    turns = previous_per_key(signs, "product_id", [F.col("at")], ["at"])
     lag = F.when(~F.col("short"), microseconds(F.col("previous_at"), F.col("at")))
     began, ended = F.max(F.when(F.col("short"), F.col("at"))), F.max(F.when(~F.col("short"), F.col("at")))
     found = turns.groupBy("product_id").agg(

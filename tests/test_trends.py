@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 
 from lodgemart.operators.identity import range_partitions
+from lodgemart.operators.running import previous_per_key
 from lodgemart.plans import trends
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck
@@ -46,6 +47,18 @@ def test_shortages_are_sorted_in_few_ranges(spark):
     assert range_partitions(found) == 4
 
 
+def test_stock_levels_are_worked_out_once(spark, monkeypatch):
+    plans = []
+
+    def watched(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return previous_per_key(df, *args)
+
+    monkeypatch.setattr(trends, "previous_per_key", watched)
+    trends.product_restock_lag_query(spark, data_dir("sf0.001"))
+    assert len(plans) == 1 and "Window" not in plans[0]
+
+
 @pytest.mark.parametrize("least", [1, 2, 3, 4])
 def test_common_buyers_with_a_customer_who_bought_everything(spark, least):
     baskets = {1: range(1, 9), 2: (1, 2, 3), 3: (1, 2), 4: (2, 3), 5: (9,)}
