@@ -1,22 +1,27 @@
 """Find benchmark passages in documents, paraphrases included.
 
-1. The terms of the benchmark are weighted by their document frequency over
-   all documents.
-2. A distributed randomised SVD of the benchmark's TF-IDF passages gives a
-   latent space; tasks multiply their own passages and Spark adds the
-   products up.  Long items are cut into passages of up to ``PASSAGE`` words.
-   Benchmarks of more than ``BLOCK_PASSAGES`` passages are searched in blocks
-   of whole items, each with a space of its own.
-3. Every window of every document is compared with every passage by the cosine
-   in that space.  Windows have 32 words, or fewer for short items, and their
-   words count as heavy as the passage's own on average.  So neither a long
-   item nor heavy words around a short one push a copy below ``COSINE``.
+1. The terms of the benchmark and the corpus's widespread words are weighted
+   by their document frequency over all documents.
+2. A distributed randomised SVD of the words by their neighbours in all
+   documents gives a latent space of ``DIMENSIONS`` dimensions; tasks count
+   their own neighbours and Spark adds the counts up.  Words that are used
+   alike lie close together there.  A term's closest words are related to it.
+3. Every window of every document is compared with every passage by TF-IDF
+   cosine, where a related word counts for a term as much as it is like it.
+   Long items are cut into passages of up to ``PASSAGE`` words.  Windows have
+   32 words, or fewer for short items, and their words count as heavy as the
+   passage's own on average.  So neither a long item nor heavy words around a
+   short one push a copy below ``COSINE``.
 4. Candidates are verified word by word on the whole item: it is found if a
-   longest common subsequence covers 80 % of its words, or 60 % of them and
-   80 % of its answer (what follows "answer:", or else its last sentence).
+   longest common subsequence covers 80 % of its words, or 60 % of them,
+   related words included, and 80 % of its answer (what follows "answer:", or
+   else its last sentence).  An answer in other words is another answer.
    The words of a short item must also stand close together, as a few common
    words in order are found anywhere.
 
+Benchmarks of more than ``BLOCK_PASSAGES`` passages are searched in blocks of
+whole items.
+
 Items under ``LEAST_WORDS`` words can't be told from ordinary text and match
 nothing, like NULL and empty texts.  Repeated items and documents each give
 rows of their own.  Empty tables give an empty result.
@@ -27,7 +32,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +44,8 @@ from lodgemart.llm.rows import read_table
 from lodgemart.llm.words import hashed_words
 
 BLOCK_PASSAGES = 256
-#: Only blocks with an extremely long item have more passages than this.
-MOST_DIMENSIONS = 1024
+#: Only blocks with an extremely long item have more; they are compared in turn.
+PASSAGES_TOGETHER = 1024
 LEAST_WORDS = 5
 PASSAGE = 64
 #: Words; a window is two steps, and one window holds all of a passage of up to a step and a word.
@@ -49,8 +54,27 @@ COSINE = 0.4
 WHOLE, PARAPHRASE, ANSWER = 0.8, 0.6, 0.8
 #: Terms that stand in over half of the documents weigh the same: some items have no others.
 LEAST_WEIGHT = math.log(2)
+#: Rarer words have too few neighbours to tell what they are like.
+LEAST_DOCUMENTS = 5
+#: Words outside the benchmark have a place in the latent space if one in so many documents holds them ...
+ONE_IN = 500
+#: ... and, where documents are long, if they are among so many most widespread ones.
+MOST_WORDS = 1 << 15
+NEIGHBOURS = 2
+SKETCH, DIMENSIONS = 128, 64
+ALIKE, MOST_RELATED = 0.7, 4
+#: Words whose neighbours are sent together.
+ROWS_TOGETHER = 16
 CHARACTERS = 2_000_000
 TABLE_BITS = 20
+#: The low bits of a word's hash are free for the number of its text: a run of ``CHARACTERS`` has fewer texts.
+TEXT_NUMBER = np.uint64((1 << 11) - 1)
+
+
+def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, without their low bits, and how many each text has."""
+    words, counts = hashed_words(texts)
+    return words & ~TEXT_NUMBER, counts
 
 
 class Terms:
@@ -74,6 +98,7 @@ class Item:
     item_id: int
     words: list[int]
     answer: list[int]
+    related: list[tuple[int, int]] = field(default_factory=list)  # other words, and the item's word that each is like
 
 
 @dataclass
@@ -82,7 +107,8 @@ class Scale:
 
     step: int
     items: np.ndarray  # passage: the position of its item
-    targets: np.ndarray  # dimension, passage: their products with windows are cosines
+    rows: np.ndarray  # term: its row in ``adds``
+    adds: np.ndarray  # row, passage: what one word adds to a cosine, and a last row of zeros
     most: np.ndarray  # term: the most that one word adds to a cosine
 
 
@@ -92,7 +118,6 @@ class Search:
 
     items: list[Item]
     terms: Terms
-    space: np.ndarray  # term, dimension: weighted latent vectors, and a last row of zeros
     scales: list[Scale]
 
 
@@ -114,11 +139,16 @@ def answer_of(text: str) -> str:
     return sentences[-1] if sentences else ""
 
 
-def common_subsequence(pattern: list[int], words: list[int]) -> int:
-    """Length of the longest common subsequence, with one bit for each word of ``pattern``."""
+def common_subsequence(pattern: list[int], words: list[int], related: list[tuple[int, int]] = ()) -> int:
+    """Length of the longest common subsequence, with one bit for each word of ``pattern``.
+
+    ``related`` names words that also count as a word of the pattern.
+    """
     places: dict[int, int] = {}
     for i, word in enumerate(pattern):
         places[word] = places.get(word, 0) | 1 << i
+    for word, bits in [(word, places[like]) for word, like in related]:
+        places[word] = places.get(word, 0) | bits
     full = open_bits = (1 << len(pattern)) - 1
     for match in filter(None, map(places.get, words)):
         used = open_bits & match
@@ -126,118 +156,179 @@ def common_subsequence(pattern: list[int], words: list[int]) -> int:
     return len(pattern) - open_bits.bit_count()
 
 
-def document_frequency(docs: DataFrame, terms: Terms) -> tuple[np.ndarray, int]:
-    """How many documents hold each term, and how many documents there are."""
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
+def document_frequency(docs: DataFrame, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The words ``own`` and the widespread ones, how many documents hold each, and how many documents there are."""
+    shared = docs.sparkSession.sparkContext.broadcast(Terms(own))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, total = shared.value, 0
-        width = len(terms.vocabulary)
-        sums = np.zeros(width + 1, np.int64)
         for batch in batches:
-            total += len(batch)
             for run in slices([text or "" for text in batch["text"].to_pylist()], CHARACTERS):
-                words, counts = hashed_words(run)
+                words, counts = words_of(run)
+                held = np.unique(words | np.repeat(np.arange(len(run), dtype=np.uint64), counts)) & ~TEXT_NUMBER
+                first = np.flatnonzero(np.diff(held, prepend=~held[:1]))
+                is_own = np.zeros(len(first), bool)
+                is_own[shared.value.columns(held[first])[0]] = True
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(held[first].view(np.int64)), pa.array(is_own), pa.array(np.diff(first, append=len(held)))],
+                    ["word", "own", "n"])
+
+    total = docs.count()
+    found = (docs.select("text").mapInArrow(count, "word long, own boolean, n long")
+             .groupBy("word", "own").agg(F.sum("n").alias("n"))
+             .where(F.col("own") | (F.col("n") >= max(LEAST_DOCUMENTS, total / ONE_IN)))
+             .orderBy(F.desc("own"), F.desc("n"), "word").limit(len(own) + MOST_WORDS).toArrow())
+    words = found["word"].to_numpy().view(np.uint64)
+    vocabulary = np.union1d(own, words)
+    held = np.zeros(len(vocabulary), np.int64)
+    held[np.searchsorted(vocabulary, words)] = found["n"].to_numpy()
+    return vocabulary, held, total
+
+
+def latent_space(docs: DataFrame, terms: Terms, weights: np.ndarray) -> np.ndarray:
+    """Unit vectors (term, dimension) that lie close together for terms with like neighbours in the documents.
+
+    They are the leading left singular vectors of the matrix of terms by
+    weighted neighbours, left and right ones apart.  Tasks multiply their part
+    of it by random signs, which leaves ``SKETCH`` columns, and the products
+    are summed.  All are whole numbers, so the order of the sums changes nothing.
+    """
+    rng = np.random.default_rng(7)
+    sides = [(rng.integers(0, SKETCH, len(weights)), rng.choice([-1, 1], len(weights)) * np.rint(8 * weights))
+             for _ in range(2 * NEIGHBOURS)]
+    shared = docs.sparkSession.sparkContext.broadcast((terms, sides))
+    width = ROWS_TOGETHER * SKETCH
+    size = -(-len(weights) // ROWS_TOGETHER) * width
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, sides = shared.value
+        product = np.zeros(size)
+        for batch in batches:
+            for run in slices([text or "" for text in batch["text"].to_pylist()], CHARACTERS):
+                words, counts = words_of(run)
                 at, column = terms.columns(words)
-                owner = np.repeat(np.arange(len(run)), counts)[at]
-                seen = np.zeros((len(run), width), bool)
-                seen[owner, column] = True
-                sums[:width] += seen.sum(axis=0)
-        sums[width] = total
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(width + 1)), pa.array(sums)], ["term", "n"])
-
-    found = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    sums = np.zeros(len(terms.vocabulary) + 1, np.int64)
-    for row in found.collect():
-        sums[row["term"]] = row["n"]
-    return sums[:-1], int(sums[-1])
-
-
-def latent_space(texts: DataFrame, terms: Terms, weights: np.ndarray, rank: int, passes: int = 2) -> np.ndarray:
-    """An orthonormal basis (term, dimension) of the leading right singular vectors of the texts' TF-IDF passages.
-
-    Starts from random directions and multiplies them by the passages and
-    their transpose, ``passes`` times; the products are summed over tasks.
+                text = np.repeat(np.arange(len(run)), counts)[at]
+                cells, values = [], []
+                for ahead in range(1, NEIGHBOURS + 1):
+                    # The term that stands ``ahead`` words later is one of the next ``ahead`` terms.
+                    for skip in range(1, ahead + 1):
+                        near = np.flatnonzero((at[skip:] - at[:-skip] == ahead) & (text[skip:] == text[:-skip]))
+                        left, right = column[near], column[near + skip]
+                        for term, other, (slot, sign) in ((left, right, sides[2 * ahead - 2]),
+                                                          (right, left, sides[2 * ahead - 1])):
+                            cells.append(term * SKETCH + slot[other])
+                            values.append(sign[other])
+                product += np.bincount(np.concatenate(cells), np.concatenate(values), size)
+        parts = product.astype(np.int64).reshape(-1, width)
+        used = np.flatnonzero(parts.any(axis=1))
+        for some in np.array_split(used, -(-len(used) // 256)) if len(used) else []:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(some), pa.array([parts[i].astype(np.int32).tobytes() for i in some], pa.binary())],
+                ["part", "product"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, product in zip(batch["part"].to_pylist(), batch["product"], strict=True):
+                sums.setdefault(part, np.zeros(width, np.int64))
+                sums[part] += np.frombuffer(product.as_buffer(), np.int32)
+        for part, total in sums.items():
+            row = [pa.array([part]), pa.array([total.astype(np.float32).tobytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(row, ["part", "product"])
+
+    schema = "part long, product binary"
+    found = docs.select("text").mapInArrow(multiply, schema).repartition("part").mapInArrow(add, schema)
+    matrix = np.zeros((size // width, width))
+    for row in found.collect():  # SKETCH numbers for each term
+        matrix[row["part"]] = np.frombuffer(row["product"], np.float32)
+    matrix = unit(matrix.reshape(-1, SKETCH)[:len(weights)])
+    known = matrix.any(axis=1)
+    matrix[known] -= matrix.sum(axis=0) / max(1, known.sum())
+    values, vectors = np.linalg.eigh(matrix.T @ matrix)
+    leading = np.flatnonzero(values > 1e-9 * max(1.0, values[-1]))[-DIMENSIONS:]
+    return unit(matrix @ (vectors[:, leading] / np.sqrt(values[leading]))).astype(np.float32)
+
+
+def unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(1e-9, np.linalg.norm(rows, axis=1))[:, None]
+
+
+def related_words(space: np.ndarray, own: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words most like each of the terms ``own``: positions of the words and of the terms, and their cosines.
+
+    Only ``known`` positions have a place in the space that means something.
     """
-    basis = np.random.default_rng(7).standard_normal((len(weights), rank)).astype(np.float32)
-    context = texts.sparkSession.sparkContext
-    for _ in range(passes):
-        shared = context.broadcast((terms, weights, basis))
-
-        def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            terms, weights, basis = shared.value
-            product = np.zeros_like(basis)
-            for batch in batches:
-                for text in batch["text"].to_pylist():
-                    for passage in passages_of(hashed_words([text])[0]):
-                        column, times = np.unique(terms.columns(passage)[1], return_counts=True)
-                        row = times * weights[column]
-                        norm = np.linalg.norm(row)
-                        if norm:
-                            row = (row / norm).astype(np.float32)
-                            product[column] += np.outer(row, row @ basis[column])
-            if product.any():
-                yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()], pa.binary())], ["product"])
-
-        def add(batches: Iterator[pa.RecordBatch], shape=basis.shape) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shape, np.float32)
-            for batch in batches:
-                for product in batch["product"]:
-                    total += np.frombuffer(product.as_py(), np.float32).reshape(shape)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["product"])
-
-        products = texts.select("text").mapInArrow(multiply, "product binary").repartition(1)
-        total = np.frombuffer(products.mapInArrow(add, "product binary").first()[0], np.float32).reshape(basis.shape)
-        basis = np.linalg.qr(total)[0].astype(np.float32)
-    return basis
+    own, others = own[known[own]], np.flatnonzero(known)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+    for some in np.array_split(own, -(-len(own) // 256)) if len(own) else []:
+        cosines = space[some] @ space[others].T
+        cosines[some[:, None] == others] = 0
+        term, other = np.nonzero(cosines >= ALIKE)
+        order = np.lexsort((-cosines[term, other], term))
+        term, other = term[order], other[order]
+        closest = np.arange(len(term)) - np.searchsorted(term, term) < MOST_RELATED
+        term, other = term[closest], other[closest]
+        found.append((others[other], some[term], cosines[term, other]))
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
 def prepare(docs: DataFrame, block: DataFrame) -> Search | None:
-    """Weigh the terms, fit the latent space and place the items of one block in it."""
+    """Weigh the terms, find the words related to them and work out what each adds to the items of one block."""
     items, passages = [], []
     for row in block.select("item_id", "text").collect():  # one block: a bounded number of passages
-        words = hashed_words([row["text"]])[0]
+        words = words_of([row["text"]])[0]
         if len(words) >= LEAST_WORDS:
             passages.extend((len(items), passage) for passage in passages_of(words))
-            items.append(Item(row["item_id"], words.tolist(), hashed_words([answer_of(row["text"])])[0].tolist()))
+            items.append(Item(row["item_id"], words.tolist(), words_of([answer_of(row["text"])])[0].tolist()))
     if not items:
         return None
-    terms = Terms(np.unique(np.concatenate([passage for _, passage in passages])))
-    held, total = document_frequency(docs, terms)
+    own = np.unique(np.concatenate([passage for _, passage in passages]))
+    vocabulary, held, total = document_frequency(docs, own)
     weights = np.maximum(np.log((total + 1) / (held + 1)), LEAST_WEIGHT)
-    basis = latent_space(block.where("text IS NOT NULL"), terms, weights, min(len(passages), len(weights), MOST_DIMENSIONS))
-    space = np.concatenate([basis * weights[:, None], np.zeros_like(basis[:1])]).astype(np.float32)
+    space = latent_space(docs, Terms(vocabulary), weights)
+    word, term, likeness = related_words(space, np.searchsorted(vocabulary, own), held >= LEAST_DOCUMENTS)
+    like: dict[int, list[int]] = {}
+    for other, one in zip(vocabulary[word].tolist(), vocabulary[term].tolist(), strict=True):
+        like.setdefault(one, []).append(other)
+    for item in items:
+        item.related = [(other, one) for one in dict.fromkeys(item.words) for other in like.get(one, ())]
+    terms = Terms(np.union1d(own, vocabulary[word]))
+    place = np.searchsorted(terms.vocabulary, vocabulary)  # of words that are no terms: not used
+    related = place[word], place[term], likeness
+    weights = weights[np.searchsorted(vocabulary, terms.vocabulary)]
     scales = []
     for step in STEPS:
-        own = [(item, passage) for item, passage in passages if step_for(len(items[item].words)) == step]
-        if own:
-            scales.append(scale_for(step, own, terms, weights, basis))
-    return Search(items, terms, space, scales)
+        these = [(item, passage) for item, passage in passages if step_for(len(items[item].words)) == step]
+        scales.extend(scale_for(step, these[i:i + PASSAGES_TOGETHER], terms, weights, related)
+                      for i in range(0, len(these), PASSAGES_TOGETHER))
+    return Search(items, terms, scales)
 
 
 def scale_for(step: int, passages: list[tuple[int, np.ndarray]], terms: Terms, weights: np.ndarray,
-              basis: np.ndarray) -> Scale:
-    """Place passages in the latent space, scaled so that products with windows are cosines.
+              related: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Scale:
+    """What each word of a window adds to the cosine with each passage.
 
     All words of a window count as heavy as the passage's words on average.
     The cosine of a window that holds all of a passage is then the root of the
     share of the window that the passage fills, whatever the other words are.
     """
-    targets, most = [], np.zeros(len(weights))
-    for _, passage in passages:
+    same = np.zeros((len(weights), len(passages)), np.float32)
+    for i, (_, passage) in enumerate(passages):
         column, times = np.unique(terms.columns(passage)[1], return_counts=True)
         row = times * weights[column]
-        row *= math.sqrt(len(passage) / (2 * step)) / max(1e-6, row @ row)
-        targets.append(row @ basis[column])
-        most[column] = np.maximum(most[column], row * weights[column])
-    return Scale(step, np.array([item for item, _ in passages]), np.stack(targets, axis=1).astype(np.float32), most)
+        same[column, i] = row * weights[column] * math.sqrt(len(passage) / (2 * step)) / (row @ row)
+    adds = same.copy()
+    for word, term, likeness in zip(*related, strict=True):
+        np.maximum(adds[word], likeness * same[term], out=adds[word])
+    most = adds.max(axis=1)
+    used = most > 0
+    return Scale(step, np.array([item for item, _ in passages]), np.cumsum(used) - 1,
+                 np.concatenate([adds[used], np.zeros_like(adds[:1])]), most)
 
 
-def windows(scale: Scale, space: np.ndarray, at: np.ndarray, column: np.ndarray,
-            counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Latent vectors of the windows that may match, and the position of each one's first word.
+def windows(scale: Scale, at: np.ndarray, column: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cosines (window, passage) of the windows that may match, and the position of each one's first word.
 
-    ``at`` and ``column`` are the places of the benchmark's terms in the texts.
+    ``at`` and ``column`` are the places of the terms in the texts.
     Windows whose terms can't add up to ``COSINE`` for any passage are left out right away.
     """
     steps = -(-counts // scale.step)
@@ -254,46 +345,46 @@ def windows(scale: Scale, space: np.ndarray, at: np.ndarray, column: np.ndarray,
     row = np.cumsum(needed) - 1
     step = row[step_of[told]]
     place = np.arange(len(step)) - np.searchsorted(step, step)
-    terms = np.full((scale.step, row[-1] + 2), len(space) - 1)
-    terms[place, step] = column[told]
-    vectors = space[terms[0]]
+    terms = np.full((scale.step, row[-1] + 2), len(scale.adds) - 1)
+    terms[place, step] = scale.rows[column[told]]
+    sums = scale.adds[terms[0]]
     for line in terms[1:]:
-        vectors += space[line]
+        sums += scale.adds[line]
     following = np.append(within[1:] > 0, False)[likely]
-    return vectors[row[likely]] + vectors[row[likely + 1]] * following[:, None], starts[likely]
+    return sums[row[likely]] + sums[row[likely + 1]] * following[:, None], starts[likely]
 
 
-def shares(item: Item, region: list[int]) -> tuple[float, float]:
-    """The shares of the item's words and of its answer that the region holds in order."""
+def shares(item: Item, region: list[int]) -> tuple[float, float, float]:
+    """The shares of the item's words, of its words or related ones, and of its answer that the region holds in order."""
     size = len(item.words)
-    share = common_subsequence(item.words, region) / size
-    if share < PARAPHRASE:
-        return share, 0.0
+    alike = common_subsequence(item.words, region, item.related) / size
+    if alike < PARAPHRASE:
+        return 0.0, alike, 0.0
     if step_for(size) < STEPS[-1]:
         stretch = size + size // 4 + 1
         parts = [region[i:i + stretch] for i in range(max(1, len(region) - stretch + 1))]
     else:
         parts = [region]
-    both = [(common_subsequence(item.words, part) / size,
-             common_subsequence(item.answer, part) / len(item.answer) if item.answer else 0.0) for part in parts]
-    return max(both, key=lambda found: (is_copy(*found), found))
+    all_shares = [(common_subsequence(item.words, part) / size,
+                   common_subsequence(item.words, part, item.related) / size,
+                   common_subsequence(item.answer, part) / len(item.answer) if item.answer else 0.0) for part in parts]
+    return max(all_shares, key=lambda found: (is_copy(*found), found))
 
 
-def is_copy(share: float, answer: float) -> bool:
-    return share >= WHOLE or share >= PARAPHRASE and answer >= ANSWER
+def is_copy(share: float, alike: float, answer: float) -> bool:
+    return share >= WHOLE or alike >= PARAPHRASE and answer >= ANSWER
 
 
 def find_items(texts: list[str], search: Search) -> list[list[dict]]:
     """The items found in each text, with the cosine and the shares of the words and of the answer."""
     found: list[list[dict]] = [[] for _ in texts]
-    words, counts = hashed_words(texts)
+    words, counts = words_of(texts)
     if not len(words):
         return found
     ends = np.cumsum(counts)
     at, column = search.terms.columns(words)
     for scale in search.scales:
-        vectors, starts = windows(scale, search.space, at, column, counts)
-        cosines = vectors @ scale.targets
+        cosines, starts = windows(scale, at, column, counts)
         near, passage = np.nonzero(cosines >= COSINE)
         owner = np.searchsorted(ends, starts[near], side="right")
         done, last = set(), None
@@ -305,8 +396,8 @@ def find_items(texts: list[str], search: Search) -> list[list[dict]]:
             item, begin = search.items[place], int(starts[window])
             size = len(item.words)
             region = words[max(ends[text] - counts[text], begin - size):min(ends[text], begin + 2 * scale.step + size)]
-            share, answer = shares(item, region.tolist())
-            if is_copy(share, answer):
+            share, alike, answer = shares(item, region.tolist())
+            if is_copy(share, alike, answer):
                 done.add((text, place))
                 found[text].append({"item_id": item.item_id, "cosine": min(1.0, float(cosines[window, which])),
                                     "words_share": share, "answer_share": answer})

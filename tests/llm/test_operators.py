@@ -249,6 +249,24 @@ def test_items_of_words_that_most_documents_hold_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 1) for i in range(40) if i % 4]
 
 
+def test_paraphrases_in_words_that_the_documents_use_alike_are_found(spark):
+    rng = random.Random(8)
+    # A made-up language: every thing has two names, and words of its own that stand beside either name.
+    phrase = lambda thing, name: f"{rng.choice('abcd')}{thing} {name}{thing} {rng.choice('efgh')}{thing}"
+    teaching = [" ".join(phrase(rng.randrange(60), rng.choice(["car", "auto"])) for _ in range(60)) for _ in range(150)]
+    things = rng.sample(range(30), 12)
+    text = lambda name, shift=0: " ".join(f"the {name}{thing + shift}" for thing in things[:9]) + ". Answer: in old Rome"
+    item, paraphrase, other = text("car"), text("auto"), text("auto", 30)
+    rows = [(i, f"{teaching[i]} {found} {teaching[-i]}") for i, found in enumerate([item, paraphrase, other], 1)]
+    rows += [(10 + i, taught) for i, taught in enumerate(teaching)]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = contamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert sorted((r.doc_id, r.words_share > 0.6) for r in found) == [(1, True), (2, False)]
+    # Nothing tells that the names mean the same where no document but the paraphrase uses them.
+    alone = spark.createDataFrame(rows[1:2] + [(10, "the old town")], "doc_id long, text string")
+    assert contamination.find_contamination(alone, bench).count() == 0
+
+
 def test_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(50):
